@@ -1,0 +1,16 @@
+"""Text helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def strip_unicode(text: Column) -> Column:
+    """Remove leading and trailing Unicode white space (``trim`` only removes ASCII spaces)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def utf8_length(text: Column) -> Column:
+    """Number of bytes of the UTF-8 encoding."""
+    return F.octet_length(text).cast("bigint")
