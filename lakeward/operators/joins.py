@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# rows a dimension table may have and still be shipped whole to every task
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged so the
+    planner picks a shuffled join (with adaptive skew handling).
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once the bound is
+    passed; it is meant for configuration-sized tables such as host maps and rule lists.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
