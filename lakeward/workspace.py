@@ -41,10 +41,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return a DataFrame read from it.
-
-    Used by iterative jobs (searches, graph traversals) whose plans would otherwise grow
-    with every round, and before reusing a result whose recomputation would not be free.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return a
+    DataFrame that reads it.
+
+    Used by iterative jobs (searches, traversals) whose plans would otherwise grow with
+    every round, and before reusing a result whose recomputation is not free.  Writing a
+    table computes ``df`` once (``DataFrame.checkpoint`` would compute it a second time
+    unless cached) and survives the loss of executors, since the files sit on shared
+    storage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{_OUTPUT_FOLDER}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
