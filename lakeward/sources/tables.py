@@ -17,15 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger=None) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` as a stream of arriving files with the table's own schema.
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger=None,
+                 schema=None) -> DataFrame:
+    """Read table ``name`` as a stream of arriving Parquet files with a declared schema.
 
-    New files dropped into a table folder are picked up by later triggers; the schema is taken
-    from the current files once, never inferred per batch.
+    A table stored as a folder streams that folder; a table stored as one file streams the
+    files of ``data_dir`` with exactly that name.  The schema is the table's current one
+    (or ``schema``), fixed for the life of the stream, never inferred per batch.
     """
+    import os
+
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")

@@ -1,0 +1,96 @@
+"""Running medians over a stream, one state per key holding the key's whole history.
+
+There is no watermark: no value is ever evicted, so the exact median stays exact.  Each
+key's state is its values as a sorted multiset ``(values, counts)``; a micro-batch sorts
+the key's new rows by the order columns, rebuilds the two halves from the state, adds the
+rows one by one (emitting the median after each) and stores the merged multiset.  A row
+that arrives late counts when it arrives; earlier output is never revised.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from lakeward.operators.median import mean_of_two
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField("values", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.LongType()))]
+)
+
+
+class _Halves:
+    """Two heaps over a multiset: ``low`` (negated, the smaller half) and ``high``."""
+
+    def __init__(self, values, counts):
+        ordered = [v for v, c in zip(values, counts) for _ in range(c)]
+        half = (len(ordered) + 1) // 2
+        self.low = [-v for v in reversed(ordered[:half])]
+        self.high = ordered[half:]
+
+    def add(self, v):
+        if not self.low or v <= -self.low[0]:
+            heapq.heappush(self.low, -v)
+        else:
+            heapq.heappush(self.high, v)
+        if len(self.low) > len(self.high) + 1:
+            heapq.heappush(self.high, -heapq.heappop(self.low))
+        elif len(self.high) > len(self.low):
+            heapq.heappush(self.low, -heapq.heappop(self.high))
+
+    def median(self):
+        if not self.low:
+            return None
+        if len(self.low) > len(self.high):
+            return float(-self.low[0])
+        return mean_of_two(-self.low[0], self.high[0])
+
+
+def _per_key(value: str, order_by: list):
+    def step(key, batches, state):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        rows = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).sort_values(order_by, kind="mergesort")
+        values, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        halves = _Halves(values, counts)
+        added = Counter()
+        medians = []
+        for text in rows[value].tolist():
+            if text is not None and not (isinstance(text, float) and pd.isna(text)):
+                v = int(text)
+                halves.add(v)
+                added[v] += 1
+            medians.append(halves.median())
+        if added:
+            merged = Counter(dict(zip(values, counts)))
+            merged.update(added)
+            keys = sorted(merged)
+            state.update((keys, [merged[k] for k in keys]))
+        yield rows.assign(median=medians)
+
+    return step
+
+
+def running_median_stream(sdf: DataFrame, value: str, order_by, partition_by=()) -> DataFrame:
+    """The stream's rows with ``median``: the exact running median of ``value`` within the
+    row's ``partition_by`` key (one key for the whole stream when empty), in arrival order
+    across micro-batches and ``order_by`` order within one."""
+    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    keys = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    cols = [c for c in sdf.columns]
+    prepared = sdf.withColumn(value, F.col(value).cast("string"))
+    if not keys:
+        prepared = prepared.withColumn("_stream_key", F.lit(0))
+        keys = ["_stream_key"]
+    out_schema = T.StructType(prepared.schema.fields + [T.StructField("median", T.DoubleType())])
+    result = prepared.groupBy(*keys).applyInPandasWithState(
+        _per_key(value, order_by), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return result.select(*[F.col(c).cast("long").alias(c) if c == value else F.col(c) for c in cols], "median")
