@@ -185,7 +185,7 @@ def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFram
     spark = data.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels, radix, chunk = _plan_radix(n_max)
-    q = cut_lineage(questions.select("_grp", "m", "k", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("below")))
+    q = questions.select("_grp", "m", "k", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("below"))
     kids = list(range(radix))
     for level in range(levels):
         width = radix ** (levels - level - 1)

@@ -107,8 +107,10 @@ def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | No
         "_gk",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_oc"),
-    )
-    out = local.join(offsets, ["_pid", "_gk"])
-    return out.withColumn(index_col, F.col("_on") + F.col("_li")).withColumn(
-        count_col, F.col("_oc") + F.col("_lc")
+    ).where(F.col("_on") > 0)
+    # Only the first group of a slice can continue from earlier slices, so at most one
+    # offset row per slice is non-zero: a bound of ``n`` rows, safe to broadcast.
+    out = local.join(F.broadcast(offsets), ["_pid", "_gk"], "left")
+    return out.withColumn(index_col, F.coalesce(F.col("_on"), F.lit(0)) + F.col("_li")).withColumn(
+        count_col, F.coalesce(F.col("_oc"), F.lit(0)) + F.col("_lc")
     ).drop("_pid", "_li", "_lc", "_on", "_oc", "_gk")

@@ -59,6 +59,7 @@ PARSED_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
         T.StructField("fetched_url", T.StringType()),
+        T.StructField("src", T.StringType()),
         T.StructField("headline", T.StringType()),
         T.StructField("author", T.StringType()),
         T.StructField("published_text", T.StringType()),
@@ -113,7 +114,8 @@ def _parse_batches(profile: SiteProfile, want_fields: bool, want_links: bool):
                             if dst is not None:
                                 links.append({"dst": normalize_url(dst), "rule": rule.split("_")[0]})
                 out["links"].append(links)
-            yield pd.DataFrame({"fetch_id": pdf["fetch_id"], "fetched_url": pdf["url"], **out})
+            src = [normalize_url(u) for u in pdf["url"]] if want_links else [None] * len(pdf)
+            yield pd.DataFrame({"fetch_id": pdf["fetch_id"], "fetched_url": pdf["url"], "src": src, **out})
 
     return run
 
@@ -190,12 +192,14 @@ def extract_links(pages: DataFrame, profile: SiteProfile) -> DataFrame:
     scheme and host lower-cased, query parameters sorted); ``src`` is the normalised
     fetched address.
     """
-    parsed = parse_pages(successful(pages), profile, fields=False)
-    return parsed.select(
-        "fetch_id",
-        normalized_url(F.col("fetched_url")).alias("src"),
-        F.explode("links").alias("_l"),
-    ).select("fetch_id", "src", F.col("_l.dst").alias("dst"), F.col("_l.rule").alias("rule"))
+    return links_of(parse_pages(successful(pages), profile, fields=False))
+
+
+def links_of(parsed: DataFrame) -> DataFrame:
+    """The link edges of already parsed pages."""
+    return parsed.select("fetch_id", "src", F.explode("links").alias("_l")).select(
+        "fetch_id", "src", F.col("_l.dst").alias("dst"), F.col("_l.rule").alias("rule")
+    )
 
 
 @F.pandas_udf(T.StringType())
