@@ -37,3 +37,12 @@ def lookup_many(requests: DataFrame, table: DataFrame, key_col: str, record_cols
         F.col("_hit_key").isNotNull().alias("found"),
         *[F.col(c) for c in record_cols],
     )
+
+
+def lookup(table: DataFrame, keys, on: str, record_cols=None) -> DataFrame:
+    """Records by exact key: ``keys`` is one key value (rows of ``table``, none on a miss),
+    or a DataFrame -- batch or streaming -- of requests with an ``on`` column (every
+    request kept, with ``found``).  A streaming ``keys`` gives a stream-static join."""
+    if isinstance(keys, DataFrame):
+        return lookup_many(keys, table, on, record_cols)
+    return lookup_one(table, on, keys)

@@ -35,6 +35,25 @@ def read_wide_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.csv(path)
 
 
+def stream_wide_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV files arriving in ``folder`` as a stream, with a declared text schema
+    (streams never infer one); parsed like :func:`read_wide_csv`."""
+    return (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
+
+
+def text_schema(columns) -> T.StructType:
+    """All-text schema for the given column names."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
 def wide_roles(columns, entity=None, time=None, attributes=None):
     """Resolve the entity, time and attribute columns, checking them.
 
