@@ -167,6 +167,46 @@ def _scan_round(radix: int):
     return run
 
 
+OFFSET_SCHEMA = T.StructType(
+    [
+        T.StructField("_grp", T.StringType()),
+        T.StructField("node", T.LongType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("offs", T.ArrayType(T.LongType())),
+        T.StructField("pos", T.LongType()),
+        T.StructField("kind", T.IntegerType()),
+    ]
+)
+
+
+def _earlier_counts(radix: int):
+    """For one node: per chunk holding questions, the per-child counts of values in
+    strictly earlier chunks.  Input rows are ``(chunk, child, n)`` counts and
+    ``(chunk, null, null)`` question keys; a node has at most ``n / chunk`` chunks."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        data = pdf[pdf["child"].notna()]
+        asked = np.unique(pdf.loc[pdf["child"].isna(), "chunk"].to_numpy().astype(np.int64))
+        chunks = np.unique(np.concatenate([data["chunk"].to_numpy().astype(np.int64), asked]))
+        table = np.zeros((len(chunks), radix), dtype=np.int64)
+        rows = np.searchsorted(chunks, data["chunk"].to_numpy().astype(np.int64))
+        np.add.at(table, (rows, data["child"].to_numpy().astype(np.int64)), data["n"].to_numpy().astype(np.int64))
+        before = np.cumsum(table, axis=0) - table
+        at = np.searchsorted(chunks, asked)
+        return pd.DataFrame(
+            {
+                "_grp": pdf["_grp"].iloc[0],
+                "node": int(pdf["node"].iloc[0]),
+                "chunk": asked,
+                "offs": pd.Series([row.tolist() for row in before[at]], dtype=object),
+                "pos": -1,
+                "kind": -1,
+            }
+        )
+
+    return run
+
+
 QUESTION_SCHEMA = T.StructType(
     [
         T.StructField("_grp", T.StringType()),
@@ -186,7 +226,6 @@ def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFram
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels, radix, chunk = _plan_radix(n_max)
     q = questions.select("_grp", "m", "k", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("below"))
-    kids = list(range(radix))
     for level in range(levels):
         width = radix ** (levels - level - 1)
         d = data.select(
@@ -200,19 +239,11 @@ def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFram
             "_grp", (F.col("m") - 1).alias("pos"), F.lit(1).alias("kind"), "node", "m", "k", "below"
         ).withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk)))
         keys = asked.select("_grp", "node", "chunk").distinct()
-        per_chunk = d.groupBy("_grp", "node", "chunk").agg(
-            *[F.count(F.when(F.col("child") == c, 1)).alias(f"t{c}") for c in kids]
-        ).unionByName(keys, allowMissingColumns=True)
-        # a question chunk's offsets are the value counts of strictly earlier chunks: its key
-        # row sorts before the same chunk's count row
-        earlier = Window.partitionBy("_grp", "node").orderBy("chunk", F.col("t0").isNotNull()).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        offsets = per_chunk.select(
-            "_grp", "node", "chunk", "t0",
-            F.array(*[F.coalesce(F.sum(f"t{c}").over(earlier), F.lit(0)).cast("long") for c in kids]).alias("offs"),
-        ).where(F.col("t0").isNull()).select(
-            "_grp", "node", "chunk", "offs", F.lit(-1).cast("long").alias("pos"), F.lit(-1).alias("kind")
+        counts = d.groupBy("_grp", "node", "chunk", "child").agg(F.count(F.lit(1)).alias("n"))
+        offsets = (
+            counts.unionByName(keys, allowMissingColumns=True)
+            .groupBy("_grp", "node")
+            .applyInPandas(_earlier_counts(radix), OFFSET_SCHEMA)
         )
         u = d.unionByName(asked, allowMissingColumns=True).unionByName(offsets, allowMissingColumns=True)
         scanned = (
@@ -257,19 +288,29 @@ def _group_text(group_cols) -> "F.Column":
 
 
 def running_median(df: DataFrame, value: str, order_by, partition_by=(), out: str = "median",
-                   small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS) -> DataFrame:
+                   small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS, strategy: str = "auto") -> DataFrame:
     """Every row of ``df`` plus ``out``: the exact running median of ``value`` within its
     ``partition_by`` group in ``order_by`` order (which must be unique within a group).
 
-    Groups of at most ``small_group_rows`` rows run as one pandas task each; larger ones
-    (including the single group when ``partition_by`` is empty) run the distributed plan.
-    Only the list of large groups -- at most ``rows / small_group_rows`` of them -- is
-    broadcast.
+    ``strategy``:
+
+    * ``"auto"`` -- groups of at most ``small_group_rows`` rows run as one pandas task each;
+      larger ones (including the single group when ``partition_by`` is empty) run the
+      distributed plan.  Only the list of large groups -- at most
+      ``rows / small_group_rows`` of them -- is broadcast.
+    * ``"local"`` -- every group in one pandas task (for groups known to be bounded).
+    * ``"distributed"`` -- every group through the distributed plan.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     group_cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if strategy not in ("auto", "local", "distributed"):
+        raise ValueError(f"unknown strategy {strategy!r}")
     cols = df.columns
     keyed = df.withColumn("_grp", _group_text(group_cols))
+    if strategy == "local":
+        return _grouped(keyed, value, order_by, group_cols, out).select(*cols, out)
+    if strategy == "distributed" or small_group_rows <= 0:
+        return _distributed(keyed, value, [F.col(c) for c in order_by], group_cols, out).select(*cols, out)
     sizes = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"))
     large = broadcast_if_small(sizes.where(F.col("_n") > small_group_rows).select("_grp"))
     small_rows = keyed.join(large, "_grp", "left_anti")

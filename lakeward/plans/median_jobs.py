@@ -36,7 +36,7 @@ def running_median_hot_feed(spark: SparkSession, data_dir: str, feed: str = "fee
     so a feed holding a large share of the table never sits in one task.
     """
     rows = read_table(spark, data_dir, FEED, ["feed", "seq_no", "v"]).where(F.col("feed") == F.lit(feed))
-    return M.running_median(rows.select("seq_no", "v"), "v", ["seq_no"], small_group_rows=0).select(
+    return M.running_median(rows.select("seq_no", "v"), "v", ["seq_no"], strategy="distributed").select(
         "seq_no", "v", "median"
     )
 
