@@ -19,7 +19,7 @@ from lakeward.functions.html import compile_selector, first_attr, first_own_text
 from lakeward.functions.times import parse_iso_offset
 from lakeward.functions.urls import in_domains, normalize_url, resolve_url, url_host, url_path_query
 from lakeward.operators.joins import broadcast_if_small
-from lakeward.workspace import cut_lineage
+from lakeward.workspace import cut_lineage, new_output_dir
 
 
 @dataclass(frozen=True)
@@ -259,10 +259,13 @@ def reachable_pages(page_of_url: DataFrame, links: DataFrame, seed_fetch_ids: Da
 
     Depth 1 is the targets of ``seed`` links from the seed fetches; depth d+1 the targets of
     ``related`` links from the pages at depth d.  Only URLs with a stored page are reached,
-    each once at its smallest depth, until nothing new appears (cycles included).  Every
-    round joins the frontier's pages to their links and anti-joins the visited set; each
-    round's result is cut from the lineage so plans stay small however deep the crawl goes.
+    each once at its smallest depth, until nothing new appears (cycles included).  Each
+    round joins the frontier's pages to their links, anti-joins everything reached so far
+    and writes the new frontier as partition ``depth=d`` of one table under the shared
+    checkpoint folder: reading that table's folder is the visited set, so every round
+    writes only its own frontier and plans never grow with the depth.
     """
+    spark = page_of_url.sparkSession
     pages = cut_lineage(page_of_url.select("url", "fetch_id"))
     related = cut_lineage(
         links.where(F.col("rule") == "related")
@@ -270,28 +273,28 @@ def reachable_pages(page_of_url: DataFrame, links: DataFrame, seed_fetch_ids: Da
         .select("fetch_id", "dst")
         .distinct()
     )
-    first = (
+    table = new_output_dir(spark, "crawl_levels")
+    frontier = (
         links.where(F.col("rule") == "seed")
         .join(seed_fetch_ids.select("fetch_id"), "fetch_id", "left_semi")
         .select(F.col("dst").alias("url"))
         .distinct()
         .join(pages, "url")
-        .withColumn("depth", F.lit(1))
     )
-    frontier = cut_lineage(first)
-    visited = frontier
     depth = 1
-    while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
-        depth += 1
-        step = (
+    while True:
+        frontier.write.parquet(f"{table}/depth={depth}")
+        frontier = spark.read.parquet(f"{table}/depth={depth}")
+        if frontier.isEmpty() or (max_depth is not None and depth >= max_depth):
+            break
+        visited = spark.read.parquet(table).select("url")
+        frontier = (
             frontier.select("fetch_id")
             .join(related, "fetch_id")
             .select(F.col("dst").alias("url"))
             .distinct()
             .join(pages, "url")
-            .join(visited.select("url"), "url", "left_anti")
-            .withColumn("depth", F.lit(depth))
+            .join(visited, "url", "left_anti")
         )
-        frontier = cut_lineage(step)
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited.select("url", F.col("depth").cast("int"), "fetch_id")
+        depth += 1
+    return spark.read.parquet(table).select("url", F.col("depth").cast("int"), "fetch_id")
