@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,8 +27,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     files of ``data_dir`` with exactly that name.  The schema is the table's current one
     (or ``schema``), fixed for the life of the stream, never inferred per batch.
     """
-    import os
-
     path = table_path(data_dir, name)
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
