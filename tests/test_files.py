@@ -68,3 +68,28 @@ def test_failed_copy_does_not_stop_others(spark, scratch):
     got = {(s.rule_id, s.path): (s.status, s.error) for s in FL.copy_files(manifest, scratch).collect()}
     assert got[(1, "/in/a.txt")][0] == "failed" and got[(1, "/in/a.txt")][1]
     assert got[(2, "/in/a.txt")] == ("copied", None) and got[(2, "/in/b.txt")] == ("copied", None)
+
+
+def test_sync_batch_latest_version_and_conflicts(spark, scratch):
+    from lakeward.streaming import file_sync
+
+    t1, t2 = T0, T0 + dt.timedelta(hours=1)
+    rows = [("/in/a.txt", t1, 3, b"old"), ("/in/a.txt", t2, 3, b"new"), ("/in/a.txt", t2, 3, b"new"),
+            ("/in/s.txt", t1, 1, b"x"), ("/other/s.txt", t1, 1, b"y")]
+    batch = spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+    r = rules(spark, [(1, "/in", "s3://b", "k", "", r".*\.txt"), (2, "/other", "s3://b", "k", "", r"s\.txt")])
+    status_dir, target = f"{scratch}/status", f"{scratch}/objects"
+    file_sync._seed_status_table(spark, status_dir)
+    file_sync.sync_batch(batch, 0, r, target, status_dir)
+    got = {(s.rule_id, s.path, s.modification_time): s.status for s in file_sync.read_statuses(spark, status_dir).collect()}
+    assert got == {(1, "/in/a.txt", t1): "copied", (1, "/in/a.txt", t2): "copied",
+                   (1, "/in/s.txt", t1): "failed", (2, "/other/s.txt", t1): "failed"}
+    with open(f"{target}/b/k/a.txt", "rb") as f:
+        assert f.read() == b"new"
+    assert not os.path.exists(f"{target}/b/k/s.txt")
+    # a later batch with an older version does not overwrite the newer object
+    older = spark.createDataFrame([("/in/a.txt", T0 - dt.timedelta(hours=1), 3, b"oldest")],
+                                  "path string, modification_time timestamp, length long, content binary")
+    file_sync.sync_batch(older, 1, r, target, status_dir)
+    with open(f"{target}/b/k/a.txt", "rb") as f:
+        assert f.read() == b"new"
