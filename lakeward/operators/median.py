@@ -48,7 +48,7 @@ def mean_of_two(a, b):
 
 
 def running_medians(values) -> list:
-    """Reference running median over one ordered sequence (None adds nothing)."""
+    """Sequential running median of one ordered sequence with two heaps (None adds nothing)."""
     low, high, out = [], [], []
     for v in values:
         if v is not None and not (isinstance(v, float) and math.isnan(v)):

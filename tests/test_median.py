@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("values,expected", CASES)
-def test_reference_sequences(values, expected):
+def test_known_sequences(values, expected):
     assert M.running_medians(values) == expected
 
 
@@ -74,7 +74,7 @@ def _expected(rows, keyed):
 
 @pytest.mark.parametrize("small_group_rows", [1_000_000, 0])
 @pytest.mark.parametrize("keyed", [True, False])
-def test_plans_match_reference(spark, small_group_rows, keyed):
+def test_plans_match_two_heaps(spark, small_group_rows, keyed):
     rows = _random_rows(7)
     df = _frame(spark, rows)
     got = M.running_median(df, "v", "seq", ["g"] if keyed else [], small_group_rows=small_group_rows)
@@ -82,7 +82,7 @@ def test_plans_match_reference(spark, small_group_rows, keyed):
     assert got == _expected(rows, keyed)
 
 
-def test_exact_median_matches_reference(spark):
+def test_exact_median_matches_sorting(spark):
     rows = _random_rows(11)
     got = {r.g: (r.n_values, r.median) for r in M.exact_median(_frame(spark, rows), "v", ["g"]).collect()}
     for g in {r[1] for r in rows}:
