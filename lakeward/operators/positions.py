@@ -41,7 +41,7 @@ def _slice_numbers(group_cols: list, flag_col: str | None):
             run_id = np.cumsum(change)
             idx = np.arange(n)
             starts = pd.Series(idx).groupby(run_id).transform("min").to_numpy()
-            flags = pdf[flag_col].fillna(False).astype("int64").to_numpy() if flag_col else np.ones(n, "int64")
+            flags = pdf[flag_col].fillna(0).astype("int64").to_numpy() if flag_col else np.ones(n, "int64")
             csum = np.cumsum(flags)
             local_i = idx - starts
             local_c = csum - (csum - flags)[starts]
@@ -84,7 +84,8 @@ def group_key(group_cols) -> "F.Column":
 def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | None = None,
                 index_col: str = "_idx", count_col: str = "_cnt", partitions: int | None = None) -> DataFrame:
     """Adds ``index_col`` (0-based position of the row within its group by ``order``) and
-    ``count_col`` (rows with ``flag_col`` true at or before it, or the 1-based position).
+    ``count_col`` (the sum of ``flag_col`` -- a boolean or a non-negative integer weight --
+    over the rows at or before it; without ``flag_col`` the 1-based position).
 
     ``order`` must be unique within a group for positions to be deterministic.  The rows
     are range-partitioned on ``(group, order)``; each task numbers its slice in Arrow
@@ -94,7 +95,7 @@ def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    text, restore = integral_as_text(ranged)
+    text, restore = integral_as_text(ranged, keep=[flag_col] if flag_col else [])
     text = text.withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(text.schema.fields + [T.StructField("_li", T.LongType()), T.StructField("_lc", T.LongType())])
     local = restore(text.mapInPandas(_slice_numbers(list(group_cols), flag_col), schema)).withColumn(

@@ -1,0 +1,135 @@
+"""Exact running median of one unkeyed stream, without a single state holding all history.
+
+History is a histogram table ``(v, n)`` on shared storage, one partition per micro-batch.
+A batch adding ``B`` values to ``H`` earlier ones can only ever need earlier values whose
+rank lies in ``[a, b]``, with ``a = max(1, (H+B+1) div 2 - B)`` and
+``b = min(H, (H+B) div 2 + 1)``: every median it emits sits at a combined rank ``k``
+whose element has between ``k - B`` and ``k`` earlier values at or below it.  So each
+batch
+
+1. finds those ``b - a + 1`` values with a distributed weighted prefix sum over the
+   histogram (range-partitioned by value, never one task for the whole history),
+2. emits its medians in one task holding only the batch and that window: two heaps whose
+   halves also count the ``a - 1`` earlier values below the window and the ``H - b``
+   above it without holding them,
+3. appends its own histogram rows.
+
+Outputs and histogram rows are written per batch id with overwrite, so a batch replayed
+after a failure replaces its own files; the stream's checkpoint keeps the source offsets.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakeward.operators.median import mean_of_two
+from lakeward.operators.positions import integral_as_text, number_rows
+from lakeward.streaming.sinks import trigger_of
+
+HIST_SCHEMA = T.StructType([T.StructField("v", T.LongType()), T.StructField("n", T.LongType()),
+                            T.StructField("batch", T.LongType())])
+
+
+class WindowedHalves:
+    """Two heaps over (earlier values inside the rank window) plus this batch's values;
+    ``below``/``above`` count earlier values outside the window on each side."""
+
+    def __init__(self, window_values, below: int, above: int, history: int):
+        low_target = (history + 1) // 2 - below
+        self.low = [-v for v in window_values[:low_target]]
+        heapq.heapify(self.low)
+        self.high = list(window_values[low_target:])
+        heapq.heapify(self.high)
+        self.below, self.above = below, above
+
+    def _sizes(self):
+        return self.below + len(self.low), self.above + len(self.high)
+
+    def add(self, v: int) -> None:
+        if self.low and v <= -self.low[0]:
+            heapq.heappush(self.low, -v)
+        else:
+            heapq.heappush(self.high, v)
+        lo, hi = self._sizes()
+        if lo > hi + 1:
+            heapq.heappush(self.high, -heapq.heappop(self.low))
+        elif hi > lo:
+            heapq.heappush(self.low, -heapq.heappop(self.high))
+
+    def median(self):
+        lo, hi = self._sizes()
+        if lo + hi == 0:
+            return None
+        if lo > hi:
+            return float(-self.low[0])
+        return mean_of_two(-self.low[0], self.high[0])
+
+
+def _finish_batch(history: int, a: int, order_by: list, value: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        window = pdf[pdf["_kind"] == 0].sort_values("_wv")
+        values = [int(x) for x, c in zip(window["_wv"], window["_wc"]) for _ in range(int(c))]
+        below = max(a, 1) - 1
+        halves = WindowedHalves(values, below, history - below - len(values), history)
+        rows = pdf[pdf["_kind"] == 1].sort_values(order_by, kind="mergesort")
+        medians = []
+        for text in rows[value].tolist():
+            if text is not None and not (isinstance(text, float) and math.isnan(text)):
+                halves.add(int(text))
+            medians.append(halves.median())
+        return rows.drop(columns=["_kind", "_wv", "_wc", "_one"]).assign(median=medians)
+
+    return run
+
+
+def global_median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, hist_dir: str,
+                        out_dir: str) -> None:
+    """Emit the running medians of one micro-batch and record its histogram rows."""
+    spark = batch.sparkSession
+    hist = spark.read.schema(HIST_SCHEMA).parquet(hist_dir).where(F.col("batch") < batch_id)
+    hist = hist.groupBy("v").agg(F.sum("n").alias("n"))
+    history = hist.agg(F.sum("n")).collect()[0][0] or 0
+    added = batch.where(F.col(value).isNotNull()).count()
+    a = max(1, (history + added + 1) // 2 - added)
+    b = min(history, (history + added) // 2 + 1)
+    window = spark.createDataFrame([], "_wv long, _wc long")
+    if history > 0 and a <= b:
+        ranked = number_rows(hist, [], [F.col("v")], "n", "_i", "_upto")
+        window = ranked.where((F.col("_upto") >= a) & (F.col("_upto") - F.col("n") + 1 <= b)).select(
+            F.col("v").alias("_wv"),
+            (F.least(F.col("_upto"), F.lit(b)) - F.greatest(F.col("_upto") - F.col("n") + 1, F.lit(a)) + 1).alias("_wc"),
+        )
+    text_rows, restore = integral_as_text(batch, keep=order_by)
+    both = text_rows.withColumn("_kind", F.lit(1)).unionByName(
+        window.withColumn("_kind", F.lit(0)), allowMissingColumns=True
+    ).withColumn("_one", F.lit(0))
+    out_schema = T.StructType([f for f in text_rows.schema.fields] + [T.StructField("median", T.DoubleType())])
+    done = restore(both.groupBy("_one").applyInPandas(_finish_batch(history, a, order_by, value), out_schema))
+    done.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    delta = batch.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    delta.write.mode("overwrite").parquet(f"{hist_dir}/batch={batch_id}")
+
+
+def start_global_running_median(sdf: DataFrame, value: str, order_by, out_dir: str, hist_dir: str,
+                                checkpoint: str, every: str | None = None):
+    """Start the stream; each row is emitted once, on arrival, with the median so far."""
+    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    spark = sdf.sparkSession
+    spark.createDataFrame([], "v long, n long").write.mode("ignore").parquet(f"{hist_dir}/batch=-1")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        global_median_batch(batch, batch_id, value, order_by, hist_dir, out_dir)
+
+    return sdf.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger_of(every)).start()
+
+
+def read_global_medians(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All emitted rows."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    return spark.read.schema(full).parquet(out_dir).drop("batch")

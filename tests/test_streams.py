@@ -85,3 +85,32 @@ def test_folder_sync_restart(spark, sf001, scratch):
         if r.gzip:
             data = gzip.decompress(data)
         assert data == bytes(latest.loc[r.path, "content"])
+
+
+def test_global_median_many_batches(spark, scratch):
+    import random
+
+    import pyarrow as pa
+
+    from lakeward.operators.median import running_medians
+    from lakeward.streaming.global_median import read_global_medians, start_global_running_median
+
+    rnd = random.Random(3)
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+    seq, expected_values = 0, []
+    for part in range(5):
+        rows = []
+        for _ in range(rnd.choice([1, 40, 400])):
+            v = rnd.choice([None, rnd.randint(-3, 3), rnd.randint(-10**12, 10**12), 2**63 - 1, -(2**63)])
+            rows.append((seq, v))
+            expected_values.append(v)
+            seq += 1
+        table = pa.table({"seq_no": [r[0] for r in rows], "v": pa.array([r[1] for r in rows], pa.int64())})
+        pq.write_table(table, f"{folder}/part-{part}.parquet")
+    sdf = spark.readStream.schema("seq_no long, v long").option("maxFilesPerTrigger", 1).parquet(folder)
+    q = start_global_running_median(sdf, "v", ["seq_no"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp")
+    q.awaitTermination()
+    schema = spark.createDataFrame([], "seq_no long, v long, median double").schema
+    got = {r.seq_no: r.median for r in read_global_medians(spark, f"{scratch}/out", schema).collect()}
+    assert got == dict(enumerate(running_medians(expected_values)))
