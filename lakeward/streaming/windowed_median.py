@@ -1,6 +1,8 @@
-"""Exact running median of one unkeyed stream, without a single state holding all history.
+"""Exact running medians of a stream, per key or over the whole stream, without a state
+that holds a key's whole history in one task.
 
-History is a histogram table ``(v, n)`` on shared storage, one partition per micro-batch.
+History is a histogram table ``(keys, v, n)`` on shared storage, one partition per
+micro-batch.
 A batch adding ``B`` values to ``H`` earlier ones can only ever need earlier values whose
 rank lies in ``[a, b]``, with ``a = max(1, (H+B+1) div 2 - B)`` and
 ``b = min(H, (H+B) div 2 + 1)``: every median it emits sits at a combined rank ``k``
@@ -32,10 +34,6 @@ from lakeward.operators.median import mean_of_two
 from lakeward.operators.positions import integral_as_text, number_rows
 from lakeward.streaming.sinks import trigger_of
 
-HIST_SCHEMA = T.StructType([T.StructField("v", T.LongType()), T.StructField("n", T.LongType()),
-                            T.StructField("batch", T.LongType())])
-
-
 class WindowedHalves:
     """Two heaps over (earlier values inside the rank window) plus this batch's values;
     ``below``/``above`` count earlier values outside the window on each side."""
@@ -71,65 +69,102 @@ class WindowedHalves:
         return mean_of_two(-self.low[0], self.high[0])
 
 
-def _finish_batch(history: int, a: int, order_by: list, value: str):
+def _finish_batch(order_by: list, value: str, drop: list):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf[pdf["_kind"] == 1].sort_values(order_by, kind="mergesort")
+        history = int(rows["_h"].iloc[0]) if len(rows) else 0
+        a = int(rows["_a"].iloc[0]) if len(rows) else 1
         window = pdf[pdf["_kind"] == 0].sort_values("_wv")
         values = [int(x) for x, c in zip(window["_wv"], window["_wc"]) for _ in range(int(c))]
-        below = max(a, 1) - 1
+        below = a - 1
         halves = WindowedHalves(values, below, history - below - len(values), history)
-        rows = pdf[pdf["_kind"] == 1].sort_values(order_by, kind="mergesort")
         medians = []
         for text in rows[value].tolist():
             if text is not None and not (isinstance(text, float) and math.isnan(text)):
                 halves.add(int(text))
             medians.append(halves.median())
-        return rows.drop(columns=["_kind", "_wv", "_wc", "_one"]).assign(median=medians)
+        return rows.drop(columns=drop).assign(median=medians)
 
     return run
 
 
-def global_median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, hist_dir: str,
-                        out_dir: str) -> None:
-    """Emit the running medians of one micro-batch and record its histogram rows."""
+def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, hist_dir: str,
+                 out_dir: str) -> None:
+    """Emit the running medians of one micro-batch and record its histogram rows.
+
+    Per key present in the batch: ``H`` earlier values, ``B`` new ones, the rank window
+    ``[a, b]`` and the earlier values at those ranks (a weighted prefix sum over the key's
+    histogram, range-partitioned by key and value).  Each key then finishes in one pandas
+    group holding only its batch rows and its window.
+    """
     spark = batch.sparkSession
-    hist = spark.read.schema(HIST_SCHEMA).parquet(hist_dir).where(F.col("batch") < batch_id)
-    hist = hist.groupBy("v").agg(F.sum("n").alias("n"))
-    history = hist.agg(F.sum("n")).collect()[0][0] or 0
-    added = batch.where(F.col(value).isNotNull()).count()
-    a = max(1, (history + added + 1) // 2 - added)
-    b = min(history, (history + added) // 2 + 1)
-    window = spark.createDataFrame([], "_wv long, _wc long")
-    if history > 0 and a <= b:
-        ranked = number_rows(hist, [], [F.col("v")], "n", "_i", "_upto")
-        window = ranked.where((F.col("_upto") >= a) & (F.col("_upto") - F.col("n") + 1 <= b)).select(
-            F.col("v").alias("_wv"),
-            (F.least(F.col("_upto"), F.lit(b)) - F.greatest(F.col("_upto") - F.col("n") + 1, F.lit(a)) + 1).alias("_wc"),
-        )
-    text_rows, restore = integral_as_text(batch, keep=order_by)
+    kcols = list(keys) or ["_one"]
+    batch = batch.withColumn("_one", F.lit(0)) if not keys else batch
+    active = batch.select(*kcols).distinct()
+    hist = spark.read.schema(_hist_schema(batch, keys)).parquet(hist_dir).where(F.col("batch") < batch_id)
+    if not keys:
+        hist = hist.withColumn("_one", F.lit(0))
+    hist = hist.join(active, kcols, "left_semi").groupBy(*kcols, "v").agg(F.sum("n").alias("n"))
+    sizes = (
+        batch.groupBy(*kcols).agg(F.count(value).alias("_b"))
+        .join(hist.groupBy(*kcols).agg(F.sum("n").alias("_h")), kcols, "left")
+        .select(*kcols, "_b", F.coalesce("_h", F.lit(0)).cast("long").alias("_h"))
+    )
+    sizes = sizes.withColumn(
+        "_a", F.greatest(F.lit(1), F.floor((F.col("_h") + F.col("_b") + 1) / 2) - F.col("_b")).cast("long")
+    ).withColumn("_bb", F.least(F.col("_h"), F.floor((F.col("_h") + F.col("_b")) / 2) + 1).cast("long"))
+    ranked = number_rows(hist, kcols, [F.col("v")], "n", "_i", "_upto").join(sizes, kcols)
+    window = ranked.where(
+        (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
+    ).select(
+        *kcols,
+        F.col("v").alias("_wv"),
+        (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
+    )
+    text_rows, restore = integral_as_text(batch.join(sizes.select(*kcols, "_h", "_a"), kcols), keep=order_by + ["_h", "_a"])
     both = text_rows.withColumn("_kind", F.lit(1)).unionByName(
         window.withColumn("_kind", F.lit(0)), allowMissingColumns=True
-    ).withColumn("_one", F.lit(0))
-    out_schema = T.StructType([f for f in text_rows.schema.fields] + [T.StructField("median", T.DoubleType())])
-    done = restore(both.groupBy("_one").applyInPandas(_finish_batch(history, a, order_by, value), out_schema))
+    )
+    helper = ["_kind", "_wv", "_wc", "_h", "_a"] + ([] if keys else ["_one"])
+    out_fields = [f for f in text_rows.schema.fields if f.name not in helper]
+    out_schema = T.StructType(out_fields + [T.StructField("median", T.DoubleType())])
+    done = restore(both.groupBy(*kcols).applyInPandas(_finish_batch(order_by, value, helper), out_schema))
     done.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    delta = batch.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    delta = batch.where(F.col(value).isNotNull()).groupBy(*list(keys), F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
     delta.write.mode("overwrite").parquet(f"{hist_dir}/batch={batch_id}")
 
 
-def start_global_running_median(sdf: DataFrame, value: str, order_by, out_dir: str, hist_dir: str,
-                                checkpoint: str, every: str | None = None):
-    """Start the stream; each row is emitted once, on arrival, with the median so far."""
+def _hist_schema(batch: DataFrame, keys: list) -> T.StructType:
+    fields = [batch.schema[k] for k in keys]
+    return T.StructType(fields + [T.StructField("v", T.LongType()), T.StructField("n", T.LongType()),
+                                  T.StructField("batch", T.LongType())])
+
+
+def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, out_dir: str, hist_dir: str,
+                                  checkpoint: str, every: str | None = None):
+    """Start the stream; each row is emitted once, on arrival, with its key's median so far
+    (one sequence for the whole stream when ``keys`` is empty)."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+    keys = [keys] if isinstance(keys, str) else list(keys)
     spark = sdf.sparkSession
-    spark.createDataFrame([], "v long, n long").write.mode("ignore").parquet(f"{hist_dir}/batch=-1")
+    seed = T.StructType([f for f in _hist_schema(sdf, keys).fields if f.name != "batch"])
+    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/batch=-1")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        global_median_batch(batch, batch_id, value, order_by, hist_dir, out_dir)
+        median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir)
 
     return sdf.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger_of(every)).start()
 
 
-def read_global_medians(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+def start_global_running_median(sdf: DataFrame, value: str, order_by, out_dir: str, hist_dir: str,
+                                checkpoint: str, every: str | None = None):
+    """:func:`start_windowed_running_median` over the whole stream as one sequence."""
+    return start_windowed_running_median(sdf, value, order_by, [], out_dir, hist_dir, checkpoint, every)
+
+
+def read_medians(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """All emitted rows."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     return spark.read.schema(full).parquet(out_dir).drop("batch")

@@ -93,7 +93,7 @@ def test_global_median_many_batches(spark, scratch):
     import pyarrow as pa
 
     from lakeward.operators.median import running_medians
-    from lakeward.streaming.global_median import read_global_medians, start_global_running_median
+    from lakeward.streaming.windowed_median import read_medians, start_global_running_median
 
     rnd = random.Random(3)
     folder = f"{scratch}/feed"
@@ -108,9 +108,81 @@ def test_global_median_many_batches(spark, scratch):
             seq += 1
         table = pa.table({"seq_no": [r[0] for r in rows], "v": pa.array([r[1] for r in rows], pa.int64())})
         pq.write_table(table, f"{folder}/part-{part}.parquet")
+        os.utime(f"{folder}/part-{part}.parquet", (1_700_000_000 + part, 1_700_000_000 + part))
     sdf = spark.readStream.schema("seq_no long, v long").option("maxFilesPerTrigger", 1).parquet(folder)
     q = start_global_running_median(sdf, "v", ["seq_no"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp")
     q.awaitTermination()
     schema = spark.createDataFrame([], "seq_no long, v long, median double").schema
-    got = {r.seq_no: r.median for r in read_global_medians(spark, f"{scratch}/out", schema).collect()}
+    got = {r.seq_no: r.median for r in read_medians(spark, f"{scratch}/out", schema).collect()}
     assert got == dict(enumerate(running_medians(expected_values)))
+
+
+def _write_parts(folder, parts):
+    import pyarrow as pa
+
+    os.makedirs(folder)
+    for i, rows in enumerate(parts):
+        table = pa.table({
+            "seq_no": pa.array([r[0] for r in rows], pa.int64()),
+            "feed": pa.array([r[1] for r in rows], pa.string()),
+            "v": pa.array([r[2] for r in rows], pa.int64()),
+        })
+        pq.write_table(table, f"{folder}/part-{i}.parquet")
+        # files are picked up in modification-time order
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def _keyed_parts(seed):
+    import random
+
+    rnd = random.Random(seed)
+    parts, seq = [], 0
+    for _ in range(4):
+        rows = []
+        for _ in range(rnd.choice([5, 200])):
+            feed = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "A", "b"])
+            v = rnd.choice([None, rnd.randint(-5, 5), rnd.randint(-10**15, 10**15), 2**63 - 1])
+            rows.append((seq, feed, v))
+            seq += 1
+        parts.append(rows)
+    return parts
+
+
+def _keyed_expected(parts):
+    from lakeward.operators.median import running_medians
+
+    by_feed = {}
+    for rows in parts:
+        for seq, feed, v in rows:
+            by_feed.setdefault(feed, []).append((seq, v))
+    out = {}
+    for items in by_feed.values():
+        for (seq, _), m in zip(items, running_medians([v for _, v in items])):
+            out[seq] = m
+    return out
+
+
+def test_keyed_windowed_median_many_batches(spark, scratch):
+    from lakeward.streaming.windowed_median import read_medians, start_windowed_running_median
+
+    parts = _keyed_parts(5)
+    _write_parts(f"{scratch}/feed", parts)
+    sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
+    q = start_windowed_running_median(sdf, "v", ["seq_no"], ["feed"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp")
+    q.awaitTermination()
+    schema = spark.createDataFrame([], "seq_no long, feed string, v long, median double").schema
+    got = {r.seq_no: r.median for r in read_medians(spark, f"{scratch}/out", schema).collect()}
+    assert got == _keyed_expected(parts)
+
+
+def test_stateful_operator_many_batches(spark, scratch):
+    from lakeward.streaming.median_stream import running_median_stream
+
+    parts = _keyed_parts(9)
+    _write_parts(f"{scratch}/feed", parts)
+    sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
+    q = (running_median_stream(sdf, "v", ["seq_no"], ["feed"]).writeStream.format("parquet")
+         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(f"{scratch}/out"))
+    q.awaitTermination()
+    got = {r.seq_no: r.median for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == _keyed_expected(parts)
