@@ -1,8 +1,9 @@
 """Exact running medians of a stream, per key or over the whole stream, without a state
 that holds a key's whole history in one task.
 
-History is a histogram table ``(keys, v, n)`` on shared storage, one partition per
-micro-batch.
+History is a histogram table ``(keys, v, n)`` on shared storage: one delta partition per
+micro-batch, and every ``compact_every`` batches a snapshot aggregating everything so far,
+so a batch reads the latest snapshot plus the few deltas after it.
 A batch adding ``B`` values to ``H`` earlier ones can only ever need earlier values whose
 rank lies in ``[a, b]``, with ``a = max(1, (H+B+1) div 2 - B)`` and
 ``b = min(H, (H+B) div 2 + 1)``: every median it emits sits at a combined rank ``k``
@@ -89,7 +90,7 @@ def _finish_batch(order_by: list, value: str, drop: list):
 
 
 def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, hist_dir: str,
-                 out_dir: str) -> None:
+                 out_dir: str, compact_every: int = 64) -> None:
     """Emit the running medians of one micro-batch and record its histogram rows.
 
     Per key present in the batch: ``H`` earlier values, ``B`` new ones, the rank window
@@ -101,7 +102,7 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     kcols = list(keys) or ["_one"]
     batch = batch.withColumn("_one", F.lit(0)) if not keys else batch
     active = batch.select(*kcols).distinct()
-    hist = spark.read.schema(_hist_schema(batch, keys)).parquet(hist_dir).where(F.col("batch") < batch_id)
+    hist = _history(spark, hist_dir, batch_id, _hist_schema(batch, keys))
     if not keys:
         hist = hist.withColumn("_one", F.lit(0))
     hist = hist.join(active, kcols, "left_semi").groupBy(*kcols, "v").agg(F.sum("n").alias("n"))
@@ -133,7 +134,27 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     delta = batch.where(F.col(value).isNotNull()).groupBy(*list(keys), F.col(value).alias("v")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    delta.write.mode("overwrite").parquet(f"{hist_dir}/batch={batch_id}")
+    delta.write.mode("overwrite").parquet(f"{hist_dir}/deltas/batch={batch_id}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        everything = _history(spark, hist_dir, batch_id + 1, _hist_schema(batch, keys))
+        everything.groupBy(*list(keys), "v").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
+            f"{hist_dir}/snapshots/upto={batch_id}"
+        )
+
+
+def _history(spark: SparkSession, hist_dir: str, before: int, schema: T.StructType) -> DataFrame:
+    """Histogram rows of all batches before ``before``: the latest snapshot taken before it
+    plus the deltas written after that snapshot."""
+    fields = [f for f in schema.fields if f.name != "batch"]
+    snaps = spark.read.schema(T.StructType(fields + [T.StructField("upto", T.LongType())])).parquet(
+        f"{hist_dir}/snapshots"
+    )
+    upto = snaps.where(F.col("upto") < before).select("upto").distinct().agg(F.max("upto")).collect()[0][0]
+    upto = -1 if upto is None else upto
+    deltas = spark.read.schema(schema).parquet(f"{hist_dir}/deltas").where(
+        (F.col("batch") > upto) & (F.col("batch") < before)
+    )
+    return snaps.where(F.col("upto") == upto).drop("upto").unionByName(deltas.drop("batch"))
 
 
 def _hist_schema(batch: DataFrame, keys: list) -> T.StructType:
@@ -143,17 +164,18 @@ def _hist_schema(batch: DataFrame, keys: list) -> T.StructType:
 
 
 def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, out_dir: str, hist_dir: str,
-                                  checkpoint: str, every: str | None = None):
+                                  checkpoint: str, every: str | None = None, compact_every: int = 64):
     """Start the stream; each row is emitted once, on arrival, with its key's median so far
     (one sequence for the whole stream when ``keys`` is empty)."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = sdf.sparkSession
     seed = T.StructType([f for f in _hist_schema(sdf, keys).fields if f.name != "batch"])
-    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/batch=-1")
+    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/deltas/batch=-1")
+    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/snapshots/upto=-1")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir)
+        median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir, compact_every)
 
     return sdf.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger_of(every)).start()
 

@@ -108,10 +108,14 @@ def _close(a, b):
         (MJ.running_median_event_order, MJ.RUNNING_MEDIAN_EVENT_ORDER_SQL, "seq_no"),
     ],
 )
-def test_running_jobs_match_sql(spark, sf001, job, sql, key):
-    got = {r[key]: r["median"] for r in job(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_running_jobs_match_sql(spark, job, sql, key, scale):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{scale}"
+    got = {r[key]: r["median"] for r in job(spark, data_dir).collect()}
     position = 1 if sql.strip().startswith("SELECT feed") else 0
-    exp = {r[position]: r[-1] for r in duck(sf001, ["number_feed"], sql)}
+    exp = {r[position]: r[-1] for r in duck(data_dir, ["number_feed"], sql)}
     assert set(got) == set(exp)
     bad = [k for k in got if not _close(got[k], exp[k])]
     assert not bad, bad[:5]

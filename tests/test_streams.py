@@ -168,7 +168,8 @@ def test_keyed_windowed_median_many_batches(spark, scratch):
     parts = _keyed_parts(5)
     _write_parts(f"{scratch}/feed", parts)
     sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
-    q = start_windowed_running_median(sdf, "v", ["seq_no"], ["feed"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp")
+    q = start_windowed_running_median(sdf, "v", ["seq_no"], ["feed"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp",
+                                      compact_every=2)
     q.awaitTermination()
     schema = spark.createDataFrame([], "seq_no long, feed string, v long, median double").schema
     got = {r.seq_no: r.median for r in read_medians(spark, f"{scratch}/out", schema).collect()}
