@@ -207,14 +207,17 @@ def copy_files(manifest: DataFrame, target_root: str, partitions: int | None = N
     """Copy every manifest row to ``target_root/bucket/object_key``; lazily returns statuses.
 
     ``manifest`` has the plan's columns plus ``content`` and ``blocked`` (a reason not to
-    copy, or null).  Rows are spread by destination so one object is only ever written by
-    one task; the bytes travel inside executors, never through the driver.
+    copy, or null).  Each destination must come from one unblocked row (see
+    :func:`destination_conflicts`), so no object is written by two tasks.  The bytes travel
+    inside executors, never through the driver; ``partitions`` re-spreads the rows by
+    destination first when the manifest arrives in too few partitions.
     """
-    n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
-    spread = manifest.select(
+    rows = manifest.select(
         F.col("rule_id").cast("int"), "path", "length", "bucket", "object_key", "gzip", "content", "blocked"
-    ).repartition(int(n), "bucket", "object_key")
-    return spread.mapInPandas(_copy_batches(target_root), COPY_STATUS_SCHEMA)
+    )
+    if partitions:
+        rows = rows.repartition(int(partitions), "bucket", "object_key")
+    return rows.mapInPandas(_copy_batches(target_root), COPY_STATUS_SCHEMA)
 
 
 def with_content(plan: DataFrame, listing: DataFrame) -> DataFrame:
