@@ -102,7 +102,9 @@ def _plan_radix(n_max: int):
     radix = max(2, math.ceil(n_max ** (1.0 / levels)))
     while radix ** levels < n_max:
         radix += 1
-    chunk = max(4096, math.ceil(math.sqrt(n_max)))
+    # a node's offset table holds (n / chunk) x radix counts and a scan run up to ~chunk
+    # rows: sqrt(n * radix) balances the two
+    chunk = max(4096, math.ceil(math.sqrt(n_max * radix)))
     return levels, radix, chunk
 
 
