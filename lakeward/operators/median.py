@@ -37,6 +37,8 @@ from lakeward.workspace import cut_lineage
 
 DEFAULT_SMALL_GROUP_ROWS = 1_000_000
 MAX_RADIX = 256
+# smallest run of positions counted together in one radix round
+MIN_CHUNK_ROWS = 4096
 
 
 # ------------------------------------------------------------------ exact mean of two
@@ -104,7 +106,7 @@ def _plan_radix(n_max: int):
         radix += 1
     # a node's offset table holds (n / chunk) x radix counts and a scan run up to ~chunk
     # rows: sqrt(n * radix) balances the two
-    chunk = max(4096, math.ceil(math.sqrt(n_max * radix)))
+    chunk = max(MIN_CHUNK_ROWS, math.ceil(math.sqrt(n_max * radix)))
     return levels, radix, chunk
 
 

@@ -82,6 +82,14 @@ def test_plans_match_two_heaps(spark, small_group_rows, keyed):
     assert got == _expected(rows, keyed)
 
 
+def test_distributed_plan_across_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(M, "MIN_CHUNK_ROWS", 16)
+    monkeypatch.setattr(M, "MAX_RADIX", 8)
+    rows = _random_rows(13, n=1200)
+    got = M.running_median(_frame(spark, rows), "v", "seq", ["g"], strategy="distributed")
+    assert {r.seq: r.median for r in got.collect()} == _expected(rows, True)
+
+
 def test_exact_median_matches_sorting(spark):
     rows = _random_rows(11)
     got = {r.g: (r.n_values, r.median) for r in M.exact_median(_frame(spark, rows), "v", ["g"]).collect()}
