@@ -121,3 +121,17 @@ def test_html_reader_recovers():
     assert [first_own_text([e]) for e in select(root, "li")] == ["a", "b"]
     assert [e.tag for e in select(root, "div > p")] == ["p", "p"]
     assert first_own_text(select(root, ".k")) == "in"
+
+
+def test_depth_profile_is_consistent(spark, sf001):
+    from lakeward.plans import web_jobs as WJ
+
+    profile = WJ.crawl_depth_profile(spark, sf001).collect()
+    reached = WJ.crawl_reachable(spark, sf001).collect()
+    assert sum(r.pages for r in profile) == len(reached)
+    assert sum(r.articles for r in profile) == WJ.news_crawl_articles(spark, sf001).count()
+    by_depth = {}
+    for r in reached:
+        by_depth[r.depth] = by_depth.get(r.depth, 0) + 1
+    assert {r.depth: r.pages for r in profile} == by_depth
+    assert all(r.pages == r.articles + r.dropped for r in profile)
