@@ -267,6 +267,7 @@ def reachable_pages(page_of_url: DataFrame, links: DataFrame, seed_fetch_ids: Da
     """
     spark = page_of_url.sparkSession
     pages = cut_lineage(page_of_url.select("url", "fetch_id"))
+    links = cut_lineage(links.select("fetch_id", "dst", "rule"))
     related = cut_lineage(
         links.where(F.col("rule") == "related")
         .join(pages.select("fetch_id"), "fetch_id", "left_semi")

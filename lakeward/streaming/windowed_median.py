@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from lakeward.operators.median import mean_of_two
 from lakeward.operators.positions import integral_as_text, number_rows
 from lakeward.streaming.sinks import trigger_of
+from lakeward.workspace import cut_lineage
 
 class WindowedHalves:
     """Two heaps over (earlier values inside the rank window) plus this batch's values;
@@ -114,14 +115,19 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     sizes = sizes.withColumn(
         "_a", F.greatest(F.lit(1), F.floor((F.col("_h") + F.col("_b") + 1) / 2) - F.col("_b")).cast("long")
     ).withColumn("_bb", F.least(F.col("_h"), F.floor((F.col("_h") + F.col("_b")) / 2) + 1).cast("long"))
-    ranked = number_rows(hist, kcols, [F.col("v")], "n", "_i", "_upto").join(sizes, kcols)
-    window = ranked.where(
-        (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
-    ).select(
-        *kcols,
-        F.col("v").alias("_wv"),
-        (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
-    )
+    hist = cut_lineage(hist)
+    if hist.isEmpty():
+        # no history for these keys yet (a first batch): nothing to rank
+        window = hist.select(*kcols, F.col("v").alias("_wv"), F.col("n").alias("_wc"))
+    else:
+        ranked = number_rows(hist, kcols, [F.col("v")], "n", "_i", "_upto").join(sizes, kcols)
+        window = ranked.where(
+            (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
+        ).select(
+            *kcols,
+            F.col("v").alias("_wv"),
+            (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
+        )
     text_rows, restore = integral_as_text(batch.join(sizes.select(*kcols, "_h", "_a"), kcols), keep=order_by + ["_h", "_a"])
     both = text_rows.withColumn("_kind", F.lit(1)).unionByName(
         window.withColumn("_kind", F.lit(0)), allowMissingColumns=True
@@ -175,7 +181,12 @@ def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, ou
     spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/snapshots/upto=-1")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir, compact_every)
+        # one micro-batch is read several times; keep it for the batch's duration only
+        batch.persist()
+        try:
+            median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir, compact_every)
+        finally:
+            batch.unpersist()
 
     return sdf.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger_of(every)).start()
 
