@@ -27,7 +27,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,44 +171,32 @@ def _scan_round(radix: int):
     return run
 
 
-OFFSET_SCHEMA = T.StructType(
-    [
-        T.StructField("_grp", T.StringType()),
-        T.StructField("node", T.LongType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("offs", T.ArrayType(T.LongType())),
-        T.StructField("pos", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-    ]
-)
-
-
-def _earlier_counts(radix: int):
-    """For one node: per chunk holding questions, the per-child counts of values in
-    strictly earlier chunks.  Input rows are ``(chunk, child, n)`` counts and
-    ``(chunk, null, null)`` question keys; a node has at most ``n / chunk`` chunks."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        data = pdf[pdf["child"].notna()]
-        asked = np.unique(pdf.loc[pdf["child"].isna(), "chunk"].to_numpy().astype(np.int64))
-        chunks = np.unique(np.concatenate([data["chunk"].to_numpy().astype(np.int64), asked]))
-        table = np.zeros((len(chunks), radix), dtype=np.int64)
-        rows = np.searchsorted(chunks, data["chunk"].to_numpy().astype(np.int64))
-        np.add.at(table, (rows, data["child"].to_numpy().astype(np.int64)), data["n"].to_numpy().astype(np.int64))
-        before = np.cumsum(table, axis=0) - table
-        at = np.searchsorted(chunks, asked)
-        return pd.DataFrame(
-            {
-                "_grp": pdf["_grp"].iloc[0],
-                "node": int(pdf["node"].iloc[0]),
-                "chunk": asked,
-                "offs": pd.Series([row.tolist() for row in before[at]], dtype=object),
-                "pos": -1,
-                "kind": -1,
-            }
-        )
+def _chunk_offsets(values: DataFrame, keys: DataFrame, radix: int) -> DataFrame:
+    """Offset rows for the scan: for every ``(_grp, node, chunk)`` holding questions, the
+    per-child counts of values in the node's strictly earlier chunks.
 
-    return run
+    Each question chunk is expanded to one row per child (``radix`` rows, a parameter
+    bound); running sums over ``(_grp, node, child)`` ordered by chunk then give the
+    exclusive prefix at every question chunk, with the question row sorted before the
+    same chunk's count.  Window partitions hold one node's chunks for one child.
+    """
+    counts = values.groupBy("_grp", "node", "chunk", "child").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "q", F.lit(0)
+    )
+    asked = keys.select(
+        "_grp", "node", "chunk", F.explode(F.sequence(F.lit(0), F.lit(radix - 1))).alias("child")
+    ).withColumn("n", F.lit(0).cast("long")).withColumn("q", F.lit(1))
+    upto = Window.partitionBy("_grp", "node", "child").orderBy("chunk", F.col("q").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    before = counts.unionByName(asked).withColumn("earlier", F.sum("n").over(upto)).where(F.col("q") == 1)
+    per_chunk = before.groupBy("_grp", "node", "chunk").agg(
+        F.sort_array(F.collect_list(F.struct("child", "earlier"))).alias("_e")
+    )
+    return per_chunk.select(
+        "_grp", "node", "chunk", F.transform("_e", lambda e: e["earlier"].cast("long")).alias("offs"),
+        F.lit(-1).cast("long").alias("pos"), F.lit(-1).alias("kind"),
+    )
 
 
 QUESTION_SCHEMA = T.StructType(
@@ -243,12 +231,7 @@ def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFram
             "_grp", (F.col("m") - 1).alias("pos"), F.lit(1).alias("kind"), "node", "m", "k", "below"
         ).withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk)))
         keys = asked.select("_grp", "node", "chunk").distinct()
-        counts = d.groupBy("_grp", "node", "chunk", "child").agg(F.count(F.lit(1)).alias("n"))
-        offsets = (
-            counts.unionByName(keys, allowMissingColumns=True)
-            .groupBy("_grp", "node")
-            .applyInPandas(_earlier_counts(radix), OFFSET_SCHEMA)
-        )
+        offsets = _chunk_offsets(d, keys, radix)
         u = d.unionByName(asked, allowMissingColumns=True).unionByName(offsets, allowMissingColumns=True)
         scanned = (
             u.repartition(parts, "_grp", "node", "chunk")
