@@ -179,6 +179,17 @@ def extract_articles(pages: DataFrame, profile: SiteProfile, observation: Observ
     return rows.where(F.size("missing") == 0).drop("missing")
 
 
+def extraction_report(pages: DataFrame, profile: SiteProfile) -> DataFrame:
+    """One row: successful ``pages``, ``articles`` extracted and pages ``dropped`` for a
+    missing required field, from a single aggregate over the parsed pages."""
+    rows = article_rows(parse_pages(successful(pages), profile, links=False), profile)
+    return rows.agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count(F.when(F.size("missing") == 0, 1)).alias("articles"),
+        F.count(F.when(F.size("missing") > 0, 1)).alias("dropped"),
+    )
+
+
 def extraction_rejects(pages: DataFrame, profile: SiteProfile) -> DataFrame:
     """Successful pages that yield no article, with the required fields each lacks."""
     rows = article_rows(parse_pages(successful(pages), profile, links=False), profile)

@@ -135,3 +135,12 @@ def test_depth_profile_is_consistent(spark, sf001):
         by_depth[r.depth] = by_depth.get(r.depth, 0) + 1
     assert {r.depth: r.pages for r in profile} == by_depth
     assert all(r.pages == r.articles + r.dropped for r in profile)
+
+
+def test_extraction_report_matches(spark, sf001):
+    from lakeward.plans import web_jobs as WJ
+
+    report = W.extraction_report(WJ.fetches(spark, sf001), W.news_profile(WJ.SITE)).collect()[0]
+    assert report.articles == WJ.article_extract(spark, sf001).count()
+    assert report.dropped == WJ.article_extract_rejects(spark, sf001).count()
+    assert report.pages == report.articles + report.dropped
