@@ -90,6 +90,10 @@ def test_sync_batch_latest_version_and_conflicts(spark, scratch):
     # a later batch with an older version does not overwrite the newer object
     older = spark.createDataFrame([("/in/a.txt", T0 - dt.timedelta(hours=1), 3, b"oldest")],
                                   "path string, modification_time timestamp, length long, content binary")
-    file_sync.sync_batch(older, 1, r, target, status_dir)
+    file_sync.sync_batch(older, 1, r, target, status_dir, compact_every=1)
     with open(f"{target}/b/k/a.txt", "rb") as f:
         assert f.read() == b"new"
+    after = file_sync.read_statuses(spark, status_dir).collect()
+    assert len(after) == 5 and len({(s.rule_id, s.path, s.modification_time) for s in after}) == 5
+    file_sync.sync_batch(older, 2, r, target, status_dir)
+    assert file_sync.read_statuses(spark, status_dir).count() == 5
