@@ -144,3 +144,38 @@ def test_extraction_report_matches(spark, sf001):
     assert report.articles == WJ.article_extract(spark, sf001).count()
     assert report.dropped == WJ.article_extract_rejects(spark, sf001).count()
     assert report.pages == report.articles + report.dropped
+
+
+def test_extraction_agrees_with_plain_patterns(spark, sf001):
+    """Where the stored markup is regular enough for plain patterns, they give the same fields."""
+    import html as htmllib
+    import re
+
+    import pyarrow.parquet as pq
+
+    from lakeward.plans import web_jobs as WJ
+
+    pages = pq.read_table(f"{sf001}/crawled_pages.parquet").to_pandas()
+    got = {r.fetch_id: r for r in WJ.article_extract(spark, sf001).collect()}
+    checked = 0
+    for row in pages.itertuples():
+        if not 200 <= row.http_status <= 299:
+            continue
+        h = row.html
+        head = re.findall(r'<h1 class="content__headline">([^<]*)</h1>', h)
+        author = re.findall(r'<p class="byline"><span><a[^>]*><span>([^<]*)</span>', h)
+        path = re.findall(r'<html id="js-context" data-page-path="([^"]*)"', h)
+        when = re.findall(r'<p class="content__dateline"><time datetime="([^"]*)"', h)
+        box = re.findall(r'<div class="submeta__keywords">(.*?)</div>', h)
+        if not (len(head) == 1 and author and len(path) == 1 and len(when) == 1 and len(box) == 1):
+            continue
+        if "content__headline" in h.replace('<h1 class="content__headline">', "", 1):
+            continue
+        tags = [htmllib.unescape(t).strip() for t in re.findall(r'<a class="submeta__link"[^>]*>([^<]*)</a>', box[0])]
+        article = got[row.fetch_id]
+        assert article.headline == htmllib.unescape(head[0]).strip()
+        assert article.author == htmllib.unescape(author[0]).strip()
+        assert article.url == WJ.SITE + path[0].strip()
+        assert article.tags == tags
+        checked += 1
+    assert checked > 50
