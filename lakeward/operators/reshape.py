@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.functions.times import parse_utc_wall_time
+from lakeward.operators.distinct import distinct_estimate
 
 RESERVED = ("attribute", "value")
 
@@ -148,10 +149,10 @@ def attribute_profile(long: DataFrame) -> DataFrame:
 
 
 def attribute_distinct_estimate(long: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per attribute: HyperLogLog++ estimate of distinct non-null values (relative sd ``rsd``)."""
-    return long.groupBy("attribute").agg(
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")
-    )
+    """Per attribute: estimated distinct non-null values -- HyperLogLog++ (relative sd
+    ``rsd``) for large counts, exact below the threshold of
+    :func:`lakeward.operators.distinct.distinct_estimate`."""
+    return distinct_estimate(long, ["attribute"], "value", "approx_distinct", rsd)
 
 
 def latest_values(long: DataFrame, entity: str, time_text: str) -> DataFrame:

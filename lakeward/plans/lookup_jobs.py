@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.times import utc_date
+from lakeward.operators.distinct import distinct_estimate
 from lakeward.operators.lookup import lookup_many, lookup_one
 from lakeward.operators.ranking import top_k
 from lakeward.sources.tables import read_table
@@ -88,8 +89,8 @@ def top_requested_users(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 def requested_users_distinct_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Requests per UTC day and an estimate of the distinct keys requested that day."""
-    gets = read_table(spark, data_dir, GETS, ["userId", "requested_at"])
-    return gets.groupBy(utc_date(F.col("requested_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("userId", rsd).cast("bigint").alias("approx_users"),
+    gets = read_table(spark, data_dir, GETS, ["userId", "requested_at"]).withColumn(
+        "day", utc_date(F.col("requested_at"))
     )
+    return distinct_estimate(gets, ["day"], "userId", "approx_users", rsd,
+                             extra_aggs=[F.count(F.lit(1)).alias("requests")])

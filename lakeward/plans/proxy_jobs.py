@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.times import utc_date, utc_hour_start
 from lakeward.operators import proxy as P
+from lakeward.operators.distinct import distinct_estimate
 from lakeward.operators.ranking import top_k_per_group
 from lakeward.sources.tables import read_table
 from lakeward.workspace import new_output_dir
@@ -142,10 +143,9 @@ def proxy_top_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def proxy_clients_distinct_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Routed requests and estimated distinct clients per backend host and UTC day."""
     rows = routed_log(spark, data_dir, ["received_at", "client_addr", "raw"]).where(F.col("status") == "routed")
-    return rows.groupBy("dest_host", utc_date(F.col("received_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client_addr", rsd).cast("bigint").alias("approx_clients"),
-    )
+    rows = rows.withColumn("day", utc_date(F.col("received_at")))
+    return distinct_estimate(rows, ["dest_host", "day"], "client_addr", "approx_clients", rsd,
+                             extra_aggs=[F.count(F.lit(1)).alias("requests")])
 
 
 def proxy_rejected_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
