@@ -179,3 +179,18 @@ def test_extraction_agrees_with_plain_patterns(spark, sf001):
         assert article.tags == tags
         checked += 1
     assert checked > 50
+
+
+def test_profile_extract_headline_and_nav(spark):
+    from lakeward.plans import web_jobs as WJ
+
+    # invented pages with navigation and one without a heading
+    rows = [(1, "https://Ex.example.org/a/b?x=1", "<h1> Top &amp; more </h1><nav><a href='../c#f'>c</a>"
+                                                  "<a href='/d?b=2&a=1'>d</a><a>no href</a></nav><a href='/out'>out</a>"),
+            (2, "http://ex.example.org/", "<p>no heading</p>")]
+    pages = spark.createDataFrame(rows, "fetch_id long, url string, html string")
+    parsed = W.parse_pages(pages, W.headline_and_nav_profile())
+    got = {r.fetch_id: (r.headline, [l.dst for l in r.links]) for r in parsed.collect()}
+    assert got[1] == ("Top & more", ["https://ex.example.org/c", "https://ex.example.org/d?a=1&b=2"])
+    assert got[2] == (None, [])
+    assert WJ.page_profile_extract.__doc__
