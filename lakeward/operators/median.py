@@ -13,11 +13,14 @@ Two plans, chosen per group by size:
 * larger groups -- a hot key, or one unkeyed sequence -- are spread over the cluster.  Row
   ``m`` of a group needs the k-th smallest of its first ``m`` values.  Every value gets its
   rank among the group's values (a distributed sort), and all ``(m, k)`` questions are
-  answered together by a radix search over those ranks: each round narrows every question
-  to one of R sub-ranges, counting with running sums over ``(sub-range, position chunk)``
-  windows, so no task holds more than one chunk of one sub-range.  ``ceil(log_R n)``
-  rounds, each a constant number of shuffles, with the question set checkpointed between
-  rounds.
+  answered together by a radix search over those ranks.  Each round narrows every
+  question to one of R sub-ranges of its current node: value rows and questions of each
+  ``(group, node, position chunk)`` run are sorted by position and scanned in Arrow batches
+  keeping per-sub-range counts, and the counts of the node's earlier chunks arrive as one
+  offset row per run (running sums over ``(group, node, sub-range)`` windows).  No task
+  holds more than one run of about ``sqrt(n * R)`` rows; there are ``ceil(log_R n)``
+  rounds, each a constant number of shuffles, with the question set written to shared
+  storage between rounds.
 """
 
 from __future__ import annotations
