@@ -45,6 +45,7 @@ def parse_documents(docs: DataFrame, keep=()) -> DataFrame:
 
 
 def with_month(articles: DataFrame) -> DataFrame:
+    """Adds ``published_month``, the 'YYYY-MM' of the UTC date of ``published``."""
     return articles.withColumn("published_month", utc_month(F.col("published")))
 
 

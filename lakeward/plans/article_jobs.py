@@ -85,6 +85,7 @@ WHERE list_contains(tags, 'harbour-news')
 
 
 def documents(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """The stored documents as articles (published parsed), projected at the scan."""
     cols = list(keep) + ["url", "headline", "author", "published", "tags"]
     return A.parse_documents(read_table(spark, data_dir, DOCS, cols), keep)
 

@@ -84,10 +84,12 @@ FROM ({_ROUTED_SQL}) WHERE status IN ('oversize', 'malformed')
 
 
 def host_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host map resolved to one destination per origin."""
     return P.effective_host_map(read_table(spark, data_dir, ROUTES))
 
 
 def routed_log(spark: SparkSession, data_dir: str, columns=("request_id", "received_at", "client_addr", "raw")) -> DataFrame:
+    """The log projected to ``columns`` with every request's routing outcome added."""
     log = read_table(spark, data_dir, LOG, list(columns))
     return P.route_requests(log, host_map(spark, data_dir))
 

@@ -48,6 +48,7 @@ FROM timed WHERE rec_at IS NOT NULL GROUP BY device, attribute
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide sensor rows, every column text."""
     return read_table(spark, data_dir, WIDE_TABLE)
 
 
