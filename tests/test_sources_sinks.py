@@ -108,3 +108,14 @@ def test_wide_csv_stream(spark, scratch):
     q.awaitTermination()
     got = {tuple(r) for r in spark.sql("SELECT * FROM wide_csv_stream").collect()}
     assert got == {("e1", "a", "007", "t1"), ("e1", "b", "x,y", "t1"), ("e2", "a", None, "t2"), ("e2", "b", "-5", "t2")}
+
+
+def test_lookup_hot_key_split(spark, sf001):
+    from lakeward.operators.lookup import lookup_many
+    from lakeward.sources.tables import read_table
+
+    gets = read_table(spark, sf001, "user_gets", ["get_id", "userId"])
+    items = read_table(spark, sf001, "user_items")
+    plain = lookup_many(gets, items, "userId")
+    split = lookup_many(gets, items, "userId", broadcast_rows=0, hot_rows=50)
+    assert_same_rows(split.collect(), plain.collect())
