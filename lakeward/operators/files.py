@@ -44,6 +44,32 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
     )
 
 
+def stream_folder(spark: SparkSession, folder: str, recursive: bool = False,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files arriving in ``folder`` as a stream of listing rows
+    ``(path, modification_time, length, content)`` (the ``binaryFile`` stream source; each
+    path is seen once, so later edits of a file are not picked up again)."""
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("modificationTime", T.TimestampType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    )
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.regexp_replace("path", "^file:", "").alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def folder_of(path: Column) -> Column:
     """Text of a path before its last slash ('' when it has none)."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)

@@ -119,3 +119,37 @@ def test_lookup_hot_key_split(spark, sf001):
     plain = lookup_many(gets, items, "userId")
     split = lookup_many(gets, items, "userId", broadcast_rows=0, hot_rows=50)
     assert_same_rows(split.collect(), plain.collect())
+
+
+def test_folder_sync_from_disk_in_two_waves(spark, scratch):
+    from lakeward.streaming import file_sync
+
+    src = f"{scratch}/inbox"
+    os.makedirs(src)
+
+    def drop(name, body):
+        with open(f"{src}/{name}", "wb") as f:
+            f.write(body)
+
+    drop("a.txt", b"alpha")
+    drop("b.csv", b"not copied")
+    rules = FL.prepared_rules(spark.createDataFrame(
+        [(1, src, "s3://dst/", "t", ".gz", r".*\.txt$")],
+        "rule_id int, orig string, dest string, key string, compression string, filter string"))
+    kw = dict(target_root=f"{scratch}/objects", status_dir=f"{scratch}/status", checkpoint=f"{scratch}/cp", every=None)
+
+    def run():
+        q = file_sync.start_folder_sync(FL.stream_folder(spark, src), rules, **kw)
+        q.awaitTermination()
+
+    run()
+    drop("c.txt", b"gamma")
+    run()
+    import gzip
+
+    statuses = file_sync.read_statuses(spark, f"{scratch}/status").collect()
+    assert sorted(r.object_key for r in statuses) == ["t/a.txt.gz", "t/c.txt.gz"]
+    for name, body in [("a.txt", b"alpha"), ("c.txt", b"gamma")]:
+        with open(f"{scratch}/objects/dst/t/{name}.gz", "rb") as f:
+            assert gzip.decompress(f.read()) == body
+    assert sorted(os.listdir(src)) == ["a.txt", "b.csv", "c.txt"]
