@@ -187,3 +187,17 @@ def test_stateful_operator_many_batches(spark, scratch):
     q.awaitTermination()
     got = {r.seq_no: r.median for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == _keyed_expected(parts)
+
+
+def test_article_stream_reports_dropped_pages(spark, sf001, scratch):
+    query = stream_jobs.article_extract_stream(spark, sf001, store=f"{scratch}/out", checkpoint=f"{scratch}/cp",
+                                               every="1 second")
+    try:
+        query.processAllAvailable()
+        metrics = [p["observedMetrics"]["extract_batch"] for p in query.recentProgress
+                   if p.get("observedMetrics", {}).get("extract_batch")]
+    finally:
+        query.stop()
+    assert sum(m["pages"] for m in metrics) == web_jobs.article_extract(spark, sf001).count() + \
+        web_jobs.article_extract_rejects(spark, sf001).count()
+    assert sum(m["dropped"] for m in metrics) == web_jobs.article_extract_rejects(spark, sf001).count()
