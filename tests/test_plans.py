@@ -38,3 +38,19 @@ def test_malformed_bounds_fail_before_reading(spark, sf001):
         with pytest.raises(ValueError):
             article_jobs.articles_by_tag_and_date(spark, "/nonexistent", start=bad[0], end=bad[1])
     assert article_jobs.articles_by_tag_and_date(spark, sf001, start="2026-05-01", end="2026-04-01").count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from lakeward.plans import proxy_jobs
+
+    jobs = [article_jobs.articles_per_month, article_jobs.article_date_query_json, proxy_jobs.proxy_status_hourly,
+            lookup_jobs.lookup_hit_rate_daily, reshape_jobs.device_latest_attributes]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(map(repr, job(spark, sf001).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
