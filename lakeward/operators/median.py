@@ -256,11 +256,8 @@ def _distributed(rows: DataFrame, value: str, order_by: list, group_cols: list,
     if n_max == 0:
         return numbered.withColumn(out, F.lit(None).cast("double")).drop("_has", "_pos", "_m")
     ms = numbered.where(F.col("_has")).select("_grp", "_m")
-    questions = (
-        ms.select("_grp", F.col("_m").alias("m"), F.floor((F.col("_m") + 1) / 2).cast("long").alias("k"))
-        .unionByName(ms.select("_grp", F.col("_m").alias("m"), (F.floor(F.col("_m") / 2) + 1).cast("long").alias("k")))
-        .distinct()
-    )
+    ranks = F.array_distinct(F.array(F.floor((F.col("_m") + 1) / 2).cast("long"), (F.floor(F.col("_m") / 2) + 1).cast("long")))
+    questions = ms.select("_grp", F.col("_m").alias("m"), F.explode(ranks).alias("k"))
     picked = _radix_select(data, questions, n_max)
     med = picked.groupBy("_grp", "m").agg(
         (F.sum(F.col("v").cast("decimal(20,0)")) / F.count(F.lit(1))).cast("double").alias(out)
