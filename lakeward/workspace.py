@@ -29,12 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the folder named in ``spark.checkpoint.dir``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of job ``name`` under the shared root."""
     return f"{checkpoint_root(spark)}/{_OUTPUT_FOLDER}/{name}/{uuid.uuid4().hex}"
