@@ -90,6 +90,11 @@ def _finish_batch(order_by: list, value: str, drop: list):
     return run
 
 
+def _key_text(keys: list):
+    """The key as exact, null-safe text (JSON of the key columns), '' for one sequence."""
+    return F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+
+
 def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, hist_dir: str,
                  out_dir: str, compact_every: int = 64) -> None:
     """Emit the running medians of one micro-batch and record its histogram rows.
@@ -97,20 +102,18 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     Per key present in the batch: ``H`` earlier values, ``B`` new ones, the rank window
     ``[a, b]`` and the earlier values at those ranks (a weighted prefix sum over the key's
     histogram, range-partitioned by key and value).  Each key then finishes in one pandas
-    group holding only its batch rows and its window.
+    group holding only its batch rows and its window.  Keys travel as exact text, so a
+    null key is a key like any other.
     """
     spark = batch.sparkSession
-    kcols = list(keys) or ["_one"]
-    batch = batch.withColumn("_one", F.lit(0)) if not keys else batch
-    active = batch.select(*kcols).distinct()
-    hist = _history(spark, hist_dir, batch_id, _hist_schema(batch, keys))
-    if not keys:
-        hist = hist.withColumn("_one", F.lit(0))
-    hist = hist.join(active, kcols, "left_semi").groupBy(*kcols, "v").agg(F.sum("n").alias("n"))
+    batch = batch.withColumn("_k", _key_text(keys))
+    active = batch.select("_k").distinct()
+    hist = _history(spark, hist_dir, batch_id).join(active, "_k", "left_semi")
+    hist = hist.groupBy("_k", "v").agg(F.sum("n").alias("n"))
     sizes = (
-        batch.groupBy(*kcols).agg(F.count(value).alias("_b"))
-        .join(hist.groupBy(*kcols).agg(F.sum("n").alias("_h")), kcols, "left")
-        .select(*kcols, "_b", F.coalesce("_h", F.lit(0)).cast("long").alias("_h"))
+        batch.groupBy("_k").agg(F.count(value).alias("_b"))
+        .join(hist.groupBy("_k").agg(F.sum("n").alias("_h")), "_k", "left")
+        .select("_k", "_b", F.coalesce("_h", F.lit(0)).cast("long").alias("_h"))
     )
     sizes = sizes.withColumn(
         "_a", F.greatest(F.lit(1), F.floor((F.col("_h") + F.col("_b") + 1) / 2) - F.col("_b")).cast("long")
@@ -118,57 +121,57 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     hist = cut_lineage(hist)
     if hist.isEmpty():
         # no history for these keys yet (a first batch): nothing to rank
-        window = hist.select(*kcols, F.col("v").alias("_wv"), F.col("n").alias("_wc"))
+        window = hist.select("_k", F.col("v").alias("_wv"), F.col("n").alias("_wc"))
     else:
-        ranked = number_rows(hist, kcols, [F.col("v")], "n", "_i", "_upto").join(sizes, kcols)
+        ranked = number_rows(hist, ["_k"], [F.col("v")], "n", "_i", "_upto").join(sizes, "_k")
         window = ranked.where(
             (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
         ).select(
-            *kcols,
+            "_k",
             F.col("v").alias("_wv"),
             (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
         )
-    text_rows, restore = integral_as_text(batch.join(sizes.select(*kcols, "_h", "_a"), kcols), keep=order_by + ["_h", "_a"])
+    text_rows, restore = integral_as_text(batch.join(sizes.select("_k", "_h", "_a"), "_k"), keep=order_by + ["_h", "_a"])
     both = text_rows.withColumn("_kind", F.lit(1)).unionByName(
         window.withColumn("_kind", F.lit(0)), allowMissingColumns=True
     )
-    helper = ["_kind", "_wv", "_wc", "_h", "_a"] + ([] if keys else ["_one"])
+    helper = ["_k", "_kind", "_wv", "_wc", "_h", "_a"]
     out_fields = [f for f in text_rows.schema.fields if f.name not in helper]
     out_schema = T.StructType(out_fields + [T.StructField("median", T.DoubleType())])
-    done = restore(both.groupBy(*kcols).applyInPandas(_finish_batch(order_by, value, helper), out_schema))
+    done = restore(both.groupBy("_k").applyInPandas(_finish_batch(order_by, value, helper), out_schema))
     done.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    delta = batch.where(F.col(value).isNotNull()).groupBy(*list(keys), F.col(value).alias("v")).agg(
+    delta = batch.where(F.col(value).isNotNull()).groupBy("_k", F.col(value).alias("v")).agg(
         F.count(F.lit(1)).alias("n")
     )
     delta.write.mode("overwrite").parquet(f"{hist_dir}/deltas/batch={batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
-        everything = _history(spark, hist_dir, batch_id + 1, _hist_schema(batch, keys))
-        everything.groupBy(*list(keys), "v").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
+        everything = _history(spark, hist_dir, batch_id + 1)
+        everything.groupBy("_k", "v").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
             f"{hist_dir}/snapshots/upto={batch_id}"
         )
 
 
-def _history(spark: SparkSession, hist_dir: str, before: int, schema: T.StructType) -> DataFrame:
-    """Histogram rows of all batches before ``before``: the latest snapshot taken before it
-    plus the deltas written after that snapshot."""
-    fields = [f for f in schema.fields if f.name != "batch"]
-    snaps = spark.read.schema(T.StructType(fields + [T.StructField("upto", T.LongType())])).parquet(
+HIST_FIELDS = [
+    T.StructField("_k", T.StringType()),
+    T.StructField("v", T.LongType()),
+    T.StructField("n", T.LongType()),
+]
+
+
+def _history(spark: SparkSession, hist_dir: str, before: int) -> DataFrame:
+    """Histogram rows ``(_k, v, n)`` of all batches before ``before``: the latest snapshot
+    taken before it plus the deltas written after that snapshot."""
+    snaps = spark.read.schema(T.StructType(HIST_FIELDS + [T.StructField("upto", T.LongType())])).parquet(
         f"{hist_dir}/snapshots"
     )
     upto = snaps.where(F.col("upto") < before).select("upto").distinct().agg(F.max("upto")).collect()[0][0]
     upto = -1 if upto is None else upto
-    deltas = spark.read.schema(schema).parquet(f"{hist_dir}/deltas").where(
-        (F.col("batch") > upto) & (F.col("batch") < before)
-    )
+    deltas = spark.read.schema(T.StructType(HIST_FIELDS + [T.StructField("batch", T.LongType())])).parquet(
+        f"{hist_dir}/deltas"
+    ).where((F.col("batch") > upto) & (F.col("batch") < before))
     return snaps.where(F.col("upto") == upto).drop("upto").unionByName(deltas.drop("batch"))
 
 
-def _hist_schema(batch: DataFrame, keys: list) -> T.StructType:
-    fields = [batch.schema[k] for k in keys]
-    return T.StructType(fields + [T.StructField("v", T.LongType()), T.StructField("n", T.LongType()),
-                                  T.StructField("batch", T.LongType())])
-
-
 def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, out_dir: str, hist_dir: str,
                                   checkpoint: str, every: str | None = None, compact_every: int = 64):
     """Start the stream; each row is emitted once, on arrival, with its key's median so far
@@ -176,7 +179,7 @@ def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, ou
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = sdf.sparkSession
-    seed = T.StructType([f for f in _hist_schema(sdf, keys).fields if f.name != "batch"])
+    seed = T.StructType(HIST_FIELDS)
     spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/deltas/batch=-1")
     spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/snapshots/upto=-1")
 

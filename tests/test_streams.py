@@ -201,3 +201,16 @@ def test_article_stream_reports_dropped_pages(spark, sf001, scratch):
     assert sum(m["pages"] for m in metrics) == web_jobs.article_extract(spark, sf001).count() + \
         web_jobs.article_extract_rejects(spark, sf001).count()
     assert sum(m["dropped"] for m in metrics) == web_jobs.article_extract_rejects(spark, sf001).count()
+
+
+def test_windowed_median_null_key(spark, scratch):
+    from lakeward.streaming.windowed_median import read_medians, start_windowed_running_median
+
+    parts = [[(0, None, 5), (1, "x", 1), (2, None, 3)], [(3, None, 4), (4, "x", None), (5, None, 10)]]
+    _write_parts(f"{scratch}/feed", parts)
+    sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
+    q = start_windowed_running_median(sdf, "v", ["seq_no"], ["feed"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp")
+    q.awaitTermination()
+    schema = spark.createDataFrame([], "seq_no long, feed string, v long, median double").schema
+    got = {r.seq_no: r.median for r in read_medians(spark, f"{scratch}/out", schema).collect()}
+    assert got == {0: 5.0, 1: 1.0, 2: 4.0, 3: 4.0, 4: 1.0, 5: 4.5}
