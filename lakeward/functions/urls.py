@@ -23,6 +23,36 @@ def url_path_query(url: Column) -> Column:
     return F.when(url.rlike(_URL_PARTS), F.regexp_extract(url, _URL_PARTS, 3))
 
 
+# RFC 3986 appendix B: scheme, authority, path, query, fragment
+_RFC3986 = r"^(?:([^:/?#]+):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
+
+
+def normalized_url(url: Column) -> Column:
+    """Identity of a URL for crawling, as a column expression: fragment dropped, scheme and
+    host (the authority after any ``user@``) lower-cased, query parameters sorted by their
+    ``name=value`` text; path and port kept.  Same rule as :func:`normalize_url`."""
+    scheme = F.regexp_extract(url, _RFC3986, 1)
+    authority = F.regexp_extract(url, _RFC3986, 2)
+    has_authority = url.rlike(r"^(?:[^:/?#]+:)?//")
+    path = F.regexp_extract(url, _RFC3986, 3)
+    query = F.regexp_extract(url, _RFC3986, 4)
+    host_part = F.when(
+        F.instr(authority, "@") > 0,
+        F.concat(F.regexp_extract(authority, r"^(.*)@([^@]*)$", 1), F.lit("@"),
+                 F.lower(F.regexp_extract(authority, r"^(.*)@([^@]*)$", 2))),
+    ).otherwise(F.lower(authority))
+    sorted_query = F.array_join(F.array_sort(F.split(query, "&", -1)), "&")
+    return F.when(
+        url.isNotNull(),
+        F.concat(
+            F.when(scheme != "", F.concat(F.lower(scheme), F.lit(":"))).otherwise(F.lit("")),
+            F.when(has_authority, F.concat(F.lit("//"), host_part)).otherwise(F.lit("")),
+            path,
+            F.when(query != "", F.concat(F.lit("?"), sorted_query)).otherwise(F.lit("")),
+        ),
+    )
+
+
 def in_domains(host: Column, domains) -> Column:
     """True when the lower-cased host equals one of ``domains`` or is a subdomain of one."""
     h = F.lower(host)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lakeward.functions.html import compile_selector, first_attr, first_own_text, parse_html, select
 from lakeward.functions.times import parse_iso_offset
-from lakeward.functions.urls import in_domains, normalize_url, resolve_url, url_host, url_path_query
+from lakeward.functions.urls import in_domains, normalized_url, resolve_url, url_host, url_path_query
 from lakeward.operators.joins import broadcast_if_small
 from lakeward.workspace import cut_lineage, new_output_dir
 
@@ -59,7 +59,6 @@ PARSED_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
         T.StructField("fetched_url", T.StringType()),
-        T.StructField("src", T.StringType()),
         T.StructField("headline", T.StringType()),
         T.StructField("author", T.StringType()),
         T.StructField("published_text", T.StringType()),
@@ -112,10 +111,9 @@ def _parse_batches(profile: SiteProfile, want_fields: bool, want_links: bool):
                                 continue
                             dst = resolve_url(url, href)
                             if dst is not None:
-                                links.append({"dst": normalize_url(dst), "rule": rule.split("_")[0]})
+                                links.append({"dst": dst, "rule": rule.split("_")[0]})
                 out["links"].append(links)
-            src = [normalize_url(u) for u in pdf["url"]] if want_links else [None] * len(pdf)
-            yield pd.DataFrame({"fetch_id": pdf["fetch_id"], "fetched_url": pdf["url"], "src": src, **out})
+            yield pd.DataFrame({"fetch_id": pdf["fetch_id"], "fetched_url": pdf["url"], **out})
 
     return run
 
@@ -207,18 +205,15 @@ def extract_links(pages: DataFrame, profile: SiteProfile) -> DataFrame:
 
 
 def links_of(parsed: DataFrame) -> DataFrame:
-    """The link edges of already parsed pages."""
-    return parsed.select("fetch_id", "src", F.explode("links").alias("_l")).select(
-        "fetch_id", "src", F.col("_l.dst").alias("dst"), F.col("_l.rule").alias("rule")
+    """The link edges of already parsed pages, both ends normalised in the JVM."""
+    return parsed.select("fetch_id", "fetched_url", F.explode("links").alias("_l")).select(
+        "fetch_id",
+        normalized_url(F.col("fetched_url")).alias("src"),
+        normalized_url(F.col("_l.dst")).alias("dst"),
+        F.col("_l.rule").alias("rule"),
     )
 
 
-@F.pandas_udf(T.StringType())
-def normalized_url(urls: pd.Series) -> pd.Series:
-    """Vectorised :func:`lakeward.functions.urls.normalize_url`."""
-    return urls.map(normalize_url)
-
-
 def filter_domains(df: DataFrame, url_col: str, domains) -> DataFrame:
     """Rows whose URL host equals an allowed domain or is a subdomain of one."""
     return df.where(in_domains(url_host(F.col(url_col)), list(domains)))

@@ -190,7 +190,20 @@ def test_profile_extract_headline_and_nav(spark):
             (2, "http://ex.example.org/", "<p>no heading</p>")]
     pages = spark.createDataFrame(rows, "fetch_id long, url string, html string")
     parsed = W.parse_pages(pages, W.headline_and_nav_profile())
-    got = {r.fetch_id: (r.headline, [l.dst for l in r.links]) for r in parsed.collect()}
-    assert got[1] == ("Top & more", ["https://ex.example.org/c", "https://ex.example.org/d?a=1&b=2"])
-    assert got[2] == (None, [])
+    heads = {r.fetch_id: r.headline for r in parsed.collect()}
+    links = sorted((r.fetch_id, r.dst) for r in W.links_of(parsed).collect())
+    assert heads == {1: "Top & more", 2: None}
+    assert links == [(1, "https://ex.example.org/c"), (1, "https://ex.example.org/d?a=1&b=2")]
     assert WJ.page_profile_extract.__doc__
+
+
+def test_column_normalisation_matches_python(spark, sf001):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from lakeward.functions.urls import normalize_url, normalized_url
+
+    urls = list(pq.read_table(f"{sf001}/crawled_pages.parquet").to_pandas().url)
+    urls += ["HTTPS://User@Ex.COM:8080/P?b=2&a=1#f", "mailto:x@Y.com", "a?", "/rel?z&y", "http://h/?&b&a", "", "http://h#"]
+    rows = spark.createDataFrame([(u,) for u in urls], "u string").select("u", normalized_url(F.col("u")).alias("n"))
+    assert all(r.n == normalize_url(r.u) for r in rows.collect())
