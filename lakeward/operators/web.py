@@ -290,9 +290,11 @@ def reachable_pages(page_of_url: DataFrame, links: DataFrame, seed_fetch_ids: Da
     )
     depth = 1
     while True:
-        frontier.write.parquet(f"{table}/depth={depth}")
+        # the write reports how many URLs it added, so no extra job checks for an empty round
+        written = Observation(f"crawl_depth_{depth}")
+        frontier.observe(written, F.count(F.lit(1)).alias("urls")).write.parquet(f"{table}/depth={depth}")
         frontier = spark.read.parquet(f"{table}/depth={depth}")
-        if frontier.isEmpty() or (max_depth is not None and depth >= max_depth):
+        if written.get["urls"] == 0 or (max_depth is not None and depth >= max_depth):
             break
         visited = spark.read.parquet(table).select("url")
         frontier = (
