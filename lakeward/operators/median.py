@@ -248,10 +248,10 @@ def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFram
 
 def _distributed(rows: DataFrame, value: str, order_by: list, group_cols: list, out: str) -> DataFrame:
     flagged = rows.withColumn("_has", F.col(value).isNotNull())
-    numbered = cut_lineage(number_rows(flagged, group_cols, order_by, "_has", "_pos", "_m"))
+    numbered = number_rows(flagged, group_cols, order_by, "_has", "_pos", "_m")
     values = numbered.where(F.col("_has")).select("_grp", *group_cols, (F.col("_m") - 1).alias("j"), F.col(value).alias("v"))
     ranked = number_rows(values, group_cols, [F.col("v"), F.col("j")], None, "g", "_r")
-    data = cut_lineage(ranked.select("_grp", "j", "g", "v"))
+    data = ranked.select("_grp", "j", "g", "v")
     n_max = data.groupBy("_grp").count().agg(F.max("count")).collect()[0][0] or 0
     if n_max == 0:
         return numbered.withColumn(out, F.lit(None).cast("double")).drop("_has", "_pos", "_m")

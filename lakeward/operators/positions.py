@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeward.workspace import cut_lineage
+
 
 def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
     both_null = (a.isna() & b.isna()).to_numpy()
@@ -89,18 +91,20 @@ def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | No
 
     ``order`` must be unique within a group for positions to be deterministic.  The rows
     are range-partitioned on ``(group, order)``; each task numbers its slice in Arrow
-    batches and per-slice totals (one row per task and group) become offsets.
+    batches and per-slice totals (one row per task and group) become offsets.  The
+    numbered slices are written to the shared checkpoint folder once, so reading the
+    result again is a scan plus a broadcast join.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
     text, restore = integral_as_text(ranged, keep=[flag_col] if flag_col else [])
-    text = text.withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(text.schema.fields + [T.StructField("_li", T.LongType()), T.StructField("_lc", T.LongType())])
-    local = restore(text.mapInPandas(_slice_numbers(list(group_cols), flag_col), schema)).withColumn(
-        "_gk", group_key(group_cols)
-    )
+    # The slices are written once: slice ids and local numbers then come from one range
+    # exchange, whose sampled bounds a second evaluation would not be guaranteed to repeat.
+    local = cut_lineage(restore(text.mapInPandas(_slice_numbers(list(group_cols), flag_col), schema)))
+    local = local.withColumn("_gk", group_key(group_cols))
     totals = local.groupBy("_pid", "_gk").agg((F.max("_li") + 1).alias("_n"), F.max("_lc").alias("_c"))
     w = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
