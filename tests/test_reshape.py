@@ -84,3 +84,13 @@ def test_distinct_estimate_within_bound(spark, sf001):
     exact = {r[0]: r[4] for r in R.attribute_value_profile(spark, sf001).collect()}
     for attribute, est in R.attribute_distinct_approx(spark, sf001).collect():
         assert abs(est - exact[attribute]) <= 0.05 * exact[attribute]
+
+
+def test_job_level_errors(spark, sf001, scratch):
+    for bad in (["temp_c", "nope"], ["device"], ["recorded_at"]):
+        with pytest.raises(ValueError):
+            R.wide_to_long_selected(spark, sf001, attributes=bad)
+    out = f"{scratch}/long"
+    R.wide_csv_to_long_csv(spark, sf001, out_dir=out)
+    with pytest.raises(Exception):
+        R.wide_csv_to_long_csv(spark, sf001, out_dir=out)
