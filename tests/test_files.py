@@ -10,6 +10,7 @@ T0 = dt.datetime(2026, 3, 1)
 
 
 def listing(spark, names, folder="/in"):
+    # invented listing rows: each file's content is its own name
     rows = [(f"{folder}/{n}", T0, len(n), n.encode()) for n in names]
     return spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
 

@@ -81,6 +81,7 @@ def test_lookup_dispatch(spark):
 def test_folder_listing_and_copy(spark, scratch):
     src = f"{scratch}/inbox"
     os.makedirs(src)
+    # invented files, one of them binary
     for name, body in [("a.txt", b"alpha"), ("b.log", b"\x00\x01binary"), ("c.csv", b"x,y")]:
         with open(f"{src}/{name}", "wb") as f:
             f.write(body)
