@@ -147,3 +147,13 @@ def test_final_and_approx(spark, sf001):
         n = len(s)
         ranks = [i + 1 for i, x in enumerate(s) if x == r.approx_median]
         assert any(abs(rk - n / 2) <= 0.01 * n + 1 for rk in ranks)
+
+
+def test_mixed_small_and_large_groups(spark):
+    import random as rnd_mod
+
+    rnd = rnd_mod.Random(21)
+    rows = [(i, "big" if i % 7 else "small", rnd.choice([None, rnd.randint(-50, 50)])) for i in range(700)]
+    df = _frame(spark, rows)
+    got = M.running_median(df, "v", "seq", ["g"], small_group_rows=300)
+    assert {r.seq: r.median for r in got.collect()} == _expected(rows, True)
