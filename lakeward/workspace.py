@@ -48,3 +48,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/{_OUTPUT_FOLDER}/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Tables that one run of a job writes under the shared folder and reads again.
+
+    ``write`` computes a DataFrame once and returns one that reads the stored rows;
+    ``discard`` removes tables that this object wrote and that nothing reads any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = new_output_dir(spark, job)
+        self._tables: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{name}-{len(self._tables)}"
+        df.write.parquet(path)
+        self._tables[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, *names: str) -> None:
+        for name in names:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._tables.pop(name))
+            conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+            path.getFileSystem(conf).delete(path, True)
