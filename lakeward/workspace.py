@@ -61,9 +61,11 @@ class Scratch:
         self._spark = spark
         self._root = new_output_dir(spark, job)
         self._tables: dict[str, str] = {}
+        self._written = 0
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self._root}/{name}-{len(self._tables)}"
+        self._written += 1
+        path = f"{self._root}/{self._written}-{name}"
         df.write.parquet(path)
         self._tables[name] = path
         return self._spark.read.schema(df.schema).parquet(path)
