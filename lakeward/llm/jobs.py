@@ -9,7 +9,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import decontamination, exact_copies, languages, packing, quality, secrets, similar_documents
+from lakeward.llm import (
+    decontamination,
+    exact_copies,
+    languages,
+    packing,
+    pseudonyms,
+    quality,
+    repeated_lines,
+    secrets,
+    similar_documents,
+)
 from lakeward.sources.tables import read_table
 
 
@@ -87,3 +97,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.predict_languages(docs, models).select(
         "doc_id", (_part_of(F.col("doc_id"), 4) == 2).alias("held_out"), F.coalesce("lang", F.lit("und")).alias("lang_pred"),
         "score", (F.col("cross_entropy") > F.get(F.map_values(F.map_filter(most, lambda k, _: k == F.col("lang"))), F.lit(0))).alias("unusual"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents, with its group of near-equal lines and whether it stays."""
+    return repeated_lines.repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"replace this key") -> DataFrame:
+    """Every document's text with pseudonyms for the personal data in it."""
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents", ["doc_id", "text"]), key)

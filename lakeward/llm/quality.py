@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +80,8 @@ def train_quality(labelled: DataFrame, max_texts: int = 12_000, epochs: int = 3,
     drawn = rows.withColumn("drawn", F.xxhash64("text", "label")).orderBy("drawn").limit(max_texts)
     model = drawn.select("text", "label").mapInArrow(_extract, "label double, numbers binary").repartition(1).mapInArrow(
         _train(epochs, alpha, beta, l1, l2), "weights binary, offset double").first()
+    if model is None:
+        return np.zeros(1 << BITS, np.float32), 0.0
     return np.frombuffer(model.weights, np.float32), model.offset
 
 
@@ -101,3 +104,20 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame
     is, from 0 to 1.  A text without words, or null, gets the score of the offset alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(_score(shared), "doc_id long, score double")
+
+
+def _accept(shared, least: float):
+    score = _score(shared)
+
+    def run(batches):
+        for batch in batches:
+            ids = pa.nulls(len(batch), pa.int64())
+            scores = next(score([pa.record_batch({"doc_id": ids, "text": batch.column("text")})])).column("score")
+            yield batch.filter(pa.compute.greater_equal(scores, least))
+
+    return run
+
+
+def without_low_quality(docs: DataFrame, model: tuple[np.ndarray, float], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``least`` or more."""
+    return docs.mapInArrow(_accept(docs.sparkSession.sparkContext.broadcast(model), least), docs.schema)
