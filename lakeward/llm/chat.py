@@ -72,7 +72,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     kept = later.join(system, "conv_id").join(first_window, "conv_id").where("window > first").drop("first")
     turn = F.struct("before", "again", "role", F.expr(escaped("role")).alias("name"), F.expr(escaped("text")).alias("body"))
     windows = own.unionByName(past).unionByName(kept).groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(turn)).alias("turns"), F.count_if(F.col("again")).alias("n_repeated"), F.count("*").alias("n"))
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if(F.col("again")).alias("n_repeated"), F.count("*").alias("n"))
     written = f"concat('{BEGIN}', t.name, '{BODY}', t.body, '{END}')"
     return windows.where("n > n_repeated").select(
         "conv_id", "window", F.expr(f"array_join(transform(turns, t -> {written}), '')").alias("text"), "n_repeated",
@@ -97,7 +97,7 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     read = read.select("conv_id", "chars", F.size("turns").alias("n"), F.struct("window", F.expr(
         f"array_join(transform(turns, t -> concat({unescaped(role)}, '\n', {unescaped(body)}, '\n')), '')").alias("said"), "target").alias("part"))
     whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
-                                        F.array_sort(F.collect_list("part")).alias("parts"))
+                                        F.sort_array(F.collect_list("part")).alias("parts"))
     said, target = ("array_join(transform(parts, p -> p.{}), '')".format(c) for c in ("said", "target"))
     return whole.select("conv_id", "n_turns", F.expr(f"sha2({said}, 256)").alias("turns_sha256"),
                         F.expr(f"cast(char_length({target}) AS long)").alias("loss_chars"),

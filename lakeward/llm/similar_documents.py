@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import scan
 from lakeward.llm.graph import components, pairs_across, pairs_through_centres
+from lakeward.llm.sharing import keys_of_several
 from lakeward.workspace import Scratch
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Token orders whose prefixes a pair must share.
 ORDERS = 3
-#: Shingles gathered by a task before it sends them on, and compared at once by the next.
-_SEND, _COMPARE = 1 << 20, 1 << 22
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -49,103 +48,25 @@ def _describe(batches):
                                "set_id": pa.array(names, pa.int64())})
 
 
-def _deal(parts: int):
-    """Every distinct set's tokens, dealt to ``parts`` ranges of the token space."""
-
-    def send(tokens: list, names: list):
-        sizes = [len(t) for t in tokens]
-        every, owner = np.concatenate(tokens), np.repeat(np.array(names, np.int64), sizes)
-        part = ((every >> np.uint64(40)) % np.uint64(parts)).astype(np.uint16)
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(parts + 1))
-        every, owner = every[order], owner[order]
-        rows = {"part": [], "tokens": [], "names": [], "sizes": []}
-        for k in np.flatnonzero(np.diff(edges)).tolist():
-            own = owner[edges[k] : edges[k + 1]]
-            change = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            rows["part"].append(k)
-            rows["tokens"].append(every[edges[k] : edges[k + 1]].tobytes())
-            rows["names"].append(own[change].tobytes())
-            rows["sizes"].append(np.diff(np.append(change, len(own))).astype(np.uint32).tobytes())
-        return pa.record_batch({"part": pa.array(rows["part"], pa.int32()),
-                                **{k: pa.array(rows[k], pa.binary()) for k in ("tokens", "names", "sizes")}})
-
-    def run(batches):
-        tokens, names, held, told = [], [], 0, set()
-        for batch in batches:
-            for one in _sets(batch.column("text")):
-                name = xxhash.xxh3_64_intdigest(one.tobytes()) - (1 << 63)
-                if len(one) == 0 or name in told:
-                    continue
-                told.add(name)
-                tokens.append(one)
-                names.append(name)
-                held += len(one)
-                if held >= _SEND:
-                    yield send(tokens, names)
-                    tokens, names, held, told = [], [], 0, set()
-        if tokens:
-            yield send(tokens, names)
-
-    return run
-
-
-def _read_dealt(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    tokens, owners, held = [], [], 0
+def _distinct_sets(batches):
+    """Every set that a batch has, once."""
     for batch in batches:
-        for every, names, sizes in zip(*(batch.column(k).to_pylist() for k in ("tokens", "names", "sizes")), strict=True):
-            tokens.append(np.frombuffer(every, np.uint64))
-            owners.append(np.repeat(np.frombuffer(names, np.int64), np.frombuffer(sizes, np.uint32)))
-            held += len(tokens[-1])
-            if held >= _COMPARE:
-                yield np.concatenate(tokens), np.concatenate(owners)
-                tokens, owners, held = [], [], 0
-    if tokens:
-        yield np.concatenate(tokens), np.concatenate(owners)
-
-
-def _shared(batches):
-    """``(token, set_id)`` of the tokens that more than one set holds.
-
-    Remembers each token once, with its first holder, so that memory follows the distinct
-    tokens of the task's ranges and not how often a common token occurs.
-    """
-    seen, holder, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
-    for tokens, owners in _read_dealt(batches):
-        order = np.argsort(tokens)
-        tokens, owners = tokens[order], owners[order]
-        starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-        counts = np.diff(np.append(starts, len(tokens)))
-        distinct, lead = tokens[starts], owners[starts]
-        several = np.logical_or.reduceat(owners != np.repeat(lead, counts), starts)
-        at = np.searchsorted(seen, distinct)
-        known = np.zeros(len(distinct), bool)
-        inside = at < len(seen)
-        known[inside] = seen[at[inside]] == distinct[inside]
-        old = at[known]
-        share = several.copy()
-        share[known] |= told[old] | (holder[old] != lead[known])
-        late = old[share[known] & ~told[old]]
-        rows = np.repeat(share, counts)
-        yield pa.record_batch({"token": np.concatenate([tokens[rows], seen[late]]).view(np.int64),
-                               "set_id": np.concatenate([owners[rows], holder[late]])})
-        told[old[share[known]]] = True
-        new = ~known
-        seen, holder, told = (np.concatenate(x) for x in (
-            (seen, distinct[new]), (holder, lead[new]), (told, share[new])))
-        order = np.argsort(seen, kind="stable")
-        seen, holder, told = seen[order], holder[order], told[order]
+        told = set()
+        for one in _sets(batch.column("text")):
+            name = xxhash.xxh3_64_intdigest(one.tobytes()) - (1 << 63)
+            if len(one) and name not in told:
+                told.add(name)
+                yield one, np.full(len(one), name)
 
 
 def _shared_token_sets(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``(id, n, tokens)``: each distinct set's size and those of its tokens that other sets
     hold too, as ``(holders, token)``, rarest first."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInArrow(_deal(min(8 * parts, 1 << 15)), "part int, tokens binary, names binary, sizes binary")
-    shared = scratch.write("shared", dealt.repartition(parts, "part").mapInArrow(_shared, "token long, set_id long"))
+    shared = scratch.write("shared", keys_of_several(texts, _distinct_sets).select(
+        F.col("key").alias("token"), F.col("id").alias("set_id")))
     holders = shared.groupBy("token").agg(F.count("*").alias("holders"))
     tokens = shared.join(holders, "token").groupBy("set_id").agg(
-        F.array_sort(F.collect_set(F.struct("holders", "token"))).alias("tokens"))
+        F.sort_array(F.collect_set(F.struct("holders", "token"))).alias("tokens"))
     sizes = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"))
     return scratch.write("sets", tokens.join(sizes, "set_id").select(F.col("set_id").alias("id"), "n", "tokens"))
 
@@ -161,7 +82,7 @@ def _posts(sets: DataFrame) -> DataFrame:
     alone = F.col("n") - F.size("tokens")
     room = F.greatest(F.lit(0), F.col("n") - F.expr(f"({SIMILAR_PERCENT} * n + 99) div 100") + 1 - alone).cast("int")
     orders = ["transform(tokens, t -> t.token)"] + [
-        f"""transform(array_sort(transform(tokens, t -> struct(
+        f"""transform(sort_array(transform(tokens, t -> struct(
                 length(bin(t.holders)) AS doubling, xxhash64(t.token, {k}) AS drawn, t.token AS token))), t -> t.token)"""
         for k in range(1, ORDERS)
     ]
