@@ -58,16 +58,21 @@ def pairs_across(posts: DataFrame, found: DataFrame) -> DataFrame:
     """The candidate pairs ``(key, a, b)`` that can still join two components: both ids
     share the key and ``found`` (``(id, root)``) has them in different components.
 
-    Within a component no pair is formed, so a large group of similar items that is already
-    connected costs no more than its posts.
+    Where the posts have a ``size`` and the ``largest`` size of a partner, both must suit each
+    other.  Within a component no pair is formed, so a large group of similar items that is
+    already connected costs no more than its posts.
     """
-    placed = posts.join(found, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    if "size" not in posts.columns:
+        posts = posts.withColumns({"size": F.lit(0), "largest": F.lit(0)})
+    placed = posts.join(found, "id", "left").select("key", "id", "size", "largest", F.coalesce("root", "id").alias("root"))
+    smallest = posts.groupBy("key").agg(F.min("size").alias("least"))
+    placed = placed.join(smallest, "key").where("least <= largest").drop("least")
     open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     placed = placed.join(open_keys.select("key"), "key", "left_semi")
-    groups = placed.select("key", "root").distinct()
-    other = groups.select("key", F.col("root").alias("root_b"))
-    facing = groups.join(other, "key").where("root < root_b")
-    first = placed.select("key", "root", F.col("id").alias("x"))
-    second = placed.select("key", F.col("root").alias("root_b"), F.col("id").alias("y"))
-    return facing.join(first, ["key", "root"]).join(second, ["key", "root_b"]).select(
+    groups = placed.groupBy("key", "root").agg(F.min("size").alias("size"), F.max("largest").alias("largest"))
+    other = groups.select("key", F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("largest").alias("largest_b"))
+    facing = groups.join(other, "key").where("root < root_b and size <= largest_b and size_b <= largest").select("key", "root", "root_b")
+    first = placed.select("key", "root", F.col("id").alias("x"), "size", "largest")
+    second = placed.select("key", F.col("root").alias("root_b"), F.col("id").alias("y"), F.col("size").alias("size_y"), F.col("largest").alias("largest_y"))
+    return facing.join(first, ["key", "root"]).join(second, ["key", "root_b"]).where("size <= largest_y and size_y <= largest").select(
         "key", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))

@@ -72,12 +72,14 @@ def _shared_token_sets(texts: DataFrame, sets: DataFrame, scratch: Scratch) -> D
 
 
 def _posts(sets: DataFrame) -> DataFrame:
-    """``(key, id, rank)``: the shared tokens in each set's prefix, under every order.
+    """``(key, id, rank, size, largest)``: the shared tokens in each set's prefix, under every order.
 
     A set of n tokens shares at least 0.8 n of them with any similar set, so one of the first
     n - ceil(0.8 n) + 1 is shared.  Tokens that no other set holds take the first places.
     The first order is by exact number of holders; the others draw a new order within each
     doubling of that number.  The set with the fewest tokens of its own ranks first.
+    ``largest`` is the size of the largest set that can still be similar when this token is the
+    first shared one.
     """
     alone = F.col("n") - F.size("tokens")
     room = F.greatest(F.lit(0), F.col("n") - F.expr(f"({SIMILAR_PERCENT} * n + 99) div 100") + 1 - alone).cast("int")
@@ -86,10 +88,11 @@ def _posts(sets: DataFrame) -> DataFrame:
                 length(bin(t.holders)) AS doubling, xxhash64(t.token, {k}) AS drawn, t.token AS token))), t -> t.token)"""
         for k in range(1, ORDERS)
     ]
-    keys = [F.expr(f"transform(slice({tokens}, 1, room), t -> struct({k} AS turn, t AS token))")
+    keys = [F.expr(f"""transform(slice({tokens}, 1, room), (t, i) -> struct(struct({k} AS turn, t AS token) AS key,
+                (100 + {SIMILAR_PERCENT}) * (size(tokens) - i) div {SIMILAR_PERCENT} - n AS largest))""")
             for k, tokens in enumerate(orders)]
     return sets.withColumn("room", room).where("room > 0").select(
-        F.explode(F.concat(*keys)).alias("key"), "id", alone.alias("rank"))
+        F.explode(F.concat(*keys)).alias("post"), "id", alone.alias("rank"), F.col("n").alias("size")).select("post.*", "id", "rank", "size")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
