@@ -1,155 +1,83 @@
 """Fuzzy line deduplication: of all lines that are nearly the same, one stays.
 
-A line's features are its shingles of eight bytes, one from each character on.  Their
-MinHash signature has the smallest hash in each of 32 bins of the hash space.  Lines that
-agree in a band of the signature are candidates, an exact Jaccard similarity decides, and
+A line's features are the eight-character shingles that begin at its words, or at each
+character in scripts without spaces.  Their smallest hashes are its MinHash signature.  Lines
+with three hashes in a row in common are candidates, an exact Jaccard similarity decides, and
 union-find groups the lines that links connect.
+
+Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm import scan
 from lakeward.llm.graph import components, pairs_across, pairs_through_centres
-from lakeward.llm.sharing import keys_of_several
 from lakeward.workspace import Scratch
 
 SIMILAR_PERCENT = 80
-SHINGLE_BYTES = 8
-BINS = 32
-#: Neighbouring bins that make up one band.
-BAND = 3
-_NONE = np.uint64((1 << 64) - 1)
-_VALUES = scan.byte_values(fold_case=False)
-
-
-class _Lines(NamedTuple):
-    """The lines of some documents, trimmed and in lower case, each document's first line, and
-    a hash of each line: 0 for those without a letter or digit."""
-
-    texts: pa.Array
-    first: np.ndarray
-    ids: np.ndarray
-
-
-def _lines(column: pa.Array) -> _Lines:
-    lists = pc.split_pattern(column.fill_null(""), "\n")
-    texts = pc.utf8_lower(pc.utf8_trim_whitespace(lists.flatten()))
-    ids = [np.zeros(0, np.uint64)]
-    for _, data, offsets in scan.text_slices(texts):
-        own = np.zeros(len(offsets) - 1, np.uint64)
-        own[np.diff(offsets) > 0] = scan.words(data, offsets, np.ones(len(data), bool), _VALUES).hashes
-        worded = np.concatenate([[0], np.cumsum(scan.ALPHANUMERIC[data])])[offsets]
-        own[np.diff(worded) == 0] = 0
-        ids.append(own)
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return _Lines(texts, offsets - offsets[0], np.concatenate(ids).view(np.int64))
-
-
-def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every shingle as a number, and the line it is from.  A shorter line is one shingle."""
-    padded = np.concatenate([data, np.zeros(2 * SHINGLE_BYTES, np.uint8)])
-    at_each = np.lib.stride_tricks.as_strided(padded.view(np.uint8), (len(data), SHINGLE_BYTES), (1, 1))
-    sizes = np.diff(offsets)
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    whole = np.arange(len(data)) + SHINGLE_BYTES <= np.repeat(offsets[1:], sizes)
-    whole &= (data & 0xC0) != 0x80
-    found, line = np.ascontiguousarray(at_each[whole]).view("<u8").ravel(), line[whole]
-    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE_BYTES))
-    if len(short):
-        mask = (np.uint64(1) << (np.uint64(8) * sizes[short].astype(np.uint64))) - np.uint64(1)
-        found = np.concatenate([found, np.ascontiguousarray(at_each[offsets[short]]).view("<u8").ravel() & mask])
-        line = np.concatenate([line, short])
-    return found, line
-
-
-def _bands(batches):
-    """Every line's bands as hashes, with the line's id."""
-    for batch in batches:
-        lines = _lines(batch.column("text"))
-        for row, data, offsets in scan.text_slices(lines.texts):
-            found, line = _shingles(data, offsets)
-            hashes = scan.mixed(found + np.uint64(1))
-            least = np.full((len(offsets) - 1) * BINS, _NONE)
-            np.minimum.at(least, line * BINS + (hashes & np.uint64(BINS - 1)).astype(np.int64), hashes)
-            least = least.reshape(-1, BINS)
-            ids = lines.ids[row : row + len(least)]
-            least, ids = least[ids != 0], ids[ids != 0]
-            for _ in range(BINS):  # an empty bin takes over the next one's hash
-                empty = least == _NONE
-                if not empty.any():
-                    break
-                least[empty] = np.roll(least, -1, axis=1)[empty]
-            bands = BINS // BAND
-            keys = np.zeros((len(least), bands), np.uint64)
-            for k in range(BAND):
-                keys = scan.mixed(keys + least[:, k : bands * BAND : BAND]) + np.arange(bands, dtype=np.uint64)
-            yield keys.ravel(), np.repeat(ids, bands)
-
-
-def _places(batches):
-    for batch in batches:
-        lines = _lines(batch.column("text"))
-        sizes = np.diff(lines.first)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row)), "id": lines.ids,
-                               "line_no": np.arange(len(row)) - lines.first[row]})
-
-
-def _texts(batches):
-    for batch in batches:
-        lines = _lines(batch.column("text"))
-        yield pa.record_batch({"id": lines.ids, "line": lines.texts})
-
-
-def _sets(batches):
-    for batch in batches:
-        sets = []
-        for _, data, offsets in scan.text_slices(batch.column("line")):
-            found, line = _shingles(data, offsets)
-            order = np.argsort(line, kind="stable")
-            edges = np.searchsorted(line[order], np.arange(len(offsets)))
-            found = found[order].view(np.int64)
-            sets += [np.unique(found[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.record_batch({"id": batch.column("id"), "shingles": pa.array(sets, pa.list_(pa.int64()))})
+#: A signature has this many of a line's smallest hashes.
+SIGNATURE = 32
+#: A band starts at each hash of a signature with fewer than these, else at every third by value.
+FEW = 16
+
+_HASHES = r"""array_distinct(transform(regexp_extract_all(line,
+    r'(?s)(?=([0-9a-z\x{80}-\x{10FFFF}].{0,7}))(?:[\x{2E80}-\x{FFFF}]|[0-9a-z\x{80}-\x{2E7F}\x{10000}-\x{10FFFF}]++)', 1),
+    s -> xxhash64(s)))"""
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line, id)`` with lines trimmed and in lower case; null has no lines."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+        "doc_id", "line_no", F.lower(F.trim("line")).alias("line")).withColumn("id", F.xxhash64("line"))
+
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """``(key, id)``: the hashes under which each line meets its candidates."""
+    keys = f"""filter(transform(least, (x, i) -> if(size(least) < {FEW} OR x % 3 = 0,
+        xxhash64(x, get(least, i + 1), get(least, i + 2)), null)), k -> k IS NOT NULL)"""
+    return lines.select("id", F.expr(f"slice(sort_array({_HASHES}), 1, {SIGNATURE})").alias("least")).select(
+        F.explode(F.expr(keys)).alias("key"), "id")
+
+
+def _shared(bands: DataFrame) -> DataFrame:
+    """The bands that more than one line has, each line once."""
+    several = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    return bands.join(several.select("key"), "key", "left_semi").distinct().withColumn("rank", F.lit(0))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
+    first = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha"))
+    second = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
+    both = F.size(F.array_intersect("ha", "hb"))
     return pairs.select("a", "b").join(first, "a").join(second, "b").where(
-        100 * both >= SIMILAR_PERCENT * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+        100 * both >= SIMILAR_PERCENT * (F.size("ha") + F.size("hb") - both)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, group_id, kept)`` for every line of ``docs`` (``doc_id``, ``text``).
 
-    Case and outer white space do not count.  Lines of a group are equal, or linked by
-    similarities of at least 0.8; the first by ``doc_id`` and ``line_no`` stays.  Lines
-    without a letter or digit always stay, as do lines that resemble no other.  A null text
-    is an empty line.  Rows that repeat a ``doc_id`` share the verdict on each line number.
+    Case and outer spaces do not count.  Lines of a group are equal, or linked by similarities
+    of at least 0.8; the first by ``doc_id`` and ``line_no`` stays.  Lines without a letter
+    or digit always stay, as do lines that resemble no other.  Null texts have no lines.  Rows
+    that repeat a ``doc_id`` share the verdict on each line number.
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
-    docs = docs.select("doc_id", "text")
-    shared = scratch.write("bands", keys_of_several(docs.select("text"), _bands).distinct().withColumn("rank", F.lit(0)))
-    sets = scratch.write("sets", docs.select("text").mapInArrow(_texts, "id long, line string").join(
-        shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>"))
+    lines = _lines(docs.select("doc_id", "text"))
+    shared = scratch.write("shared", _shared(scratch.write("bands", _bands(lines))))
+    scratch.discard("bands")
+    sets = scratch.write("sets", lines.select("id", "line").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(
+        ["id"]).select("id", F.expr(_HASHES).alias("hashes")))
     close = scratch.write("links", _similar(pairs_through_centres(shared), sets))
     found = components(close, scratch)
     more = scratch.write("more", _similar(pairs_across(shared, found).select("a", "b").distinct(), sets))
     if not more.isEmpty():
         found = components(close.unionByName(more), scratch)
-    places = scratch.write("places", docs.mapInArrow(_places, "doc_id long, id long, line_no long"))
+    worded = F.col("line").rlike(r"[0-9a-z\x{80}-\x{10FFFF}]").alias("worded")
+    places = scratch.write("places", lines.select("doc_id", "line_no", "id", worded))
     place = F.struct("doc_id", "line_no")
-    equal = places.where("id <> 0").groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(found, "id", "left")
+    equal = places.where("worded").groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(found, "id", "left")
     groups = equal.where("root is not null").groupBy("root").agg(F.min("first").alias("lowest"))
     named = equal.where("root is not null or n > 1").join(groups, "root", "left").select(
         "id", F.coalesce("lowest", "first").alias("lowest"), F.coalesce("root", "id").alias("group_id"))
