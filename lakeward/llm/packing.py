@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
 import zlib
 
 import numpy as np
@@ -26,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 DIMENSIONS, LEVELS = 4, 12
 #: Token ids that a worker remembers for words it has seen.
-_REMEMBERED = 8 << 20
+_REMEMBERED = 6 << 20
 _VALUES, _EXACT = scan.byte_values(fold_case=True), scan.byte_values(fold_case=False)
 
 
@@ -74,8 +73,8 @@ def _place(batches):
 
 
 class _WordTokens:
-    """Token ids of texts whose tokeniser drops white space, so that what white space
-    separates can be tokenised once and remembered."""
+    """Token ids of texts whose tokeniser drops white space and case, so that each word can be
+    tokenised once and remembered, in sorted arrays of hashes."""
 
     def __init__(self, path: str):
         self._whole = Tokenizer.from_file(path)
@@ -86,57 +85,64 @@ class _WordTokens:
         self._forget()
 
     def _forget(self):
-        self._parts: dict[str, list[int]] = {}
-        self._slots: dict[int, int] = {}
-        self._ids, self._starts, self._used, self._known = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0, 0
-
-    def _learn(self, hashes: list[int], chunks: list[str]) -> None:
-        split = []
-        for chunk in chunks:
-            core = chunk.rstrip(".,;:!?")
-            low = core.lower()
-            plain = core.isalpha() and (core.isascii() or (unicodedata.is_normalized("NFC", core) and "Σ" not in core and "İ" not in core))
-            split.append((low, chunk[len(core) :], True) if plain else (chunk, "", False))
-        for tokenizer, wanted in ((self._letters, {a for a, _, plain in split if plain}),
-                                  (self._whole, {a for a, _, plain in split if not plain} | {b for _, b, _ in split if b})):
-            new = [x for x in wanted if x not in self._parts]
-            for x, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self._parts[x] = found.ids
-        lists = [self._parts[a] + self._parts[b] if b else self._parts[a] for a, b, _ in split]
-        sizes = np.array([len(x) for x in lists])
-        flat = np.fromiter((i for x in lists for i in x), np.uint32, sizes.sum())
-        while self._used + len(flat) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while self._known + len(lists) + 1 > len(self._starts):
-            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-        self._ids[self._used : self._used + len(flat)] = flat
-        self._starts[self._known + 1 : self._known + len(lists) + 1] = self._used + np.cumsum(sizes)
-        self._slots.update(zip(hashes, range(self._known, self._known + len(lists)), strict=True))
-        self._used, self._known = self._used + len(flat), self._known + len(lists)
+        self._hashes, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        low = [w.lower() for w in words]
+        plain = np.array([w.isascii() and w.isalpha() for w in words], bool)
+        found: list = [None] * len(words)
+        for tokenizer, source, rows in ((self._letters, low, np.flatnonzero(plain)), (self._whole, words, np.flatnonzero(~plain))):
+            for k, one in zip(rows.tolist(), tokenizer.encode_batch_fast([source[k] for k in rows], add_special_tokens=False), strict=True):
+                found[k] = one.ids
+        sizes = np.array([len(x) for x in found], np.int64)
+        at = np.searchsorted(self._hashes, hashes)
+        self._starts = np.insert(self._starts, at, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes, self._hashes = np.insert(self._sizes, at, sizes), np.insert(self._hashes, at, hashes)
+        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
 
     def texts(self, column: pa.Array):
         """The ids of each text."""
         for _, data, offsets in scan.text_slices(column):
-            if self._used > _REMEMBERED:
+            if len(self._ids) > _REMEMBERED:
                 self._forget()
-            found = scan.words(data, offsets, scan.NOT_SPACE[data], _EXACT)
-            distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-            names = distinct.tolist()
-            new = [k for k, h in enumerate(names) if h not in self._slots]
             raw = data.tobytes()
-            spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True) if new else ()
-            if new:
-                self._learn([names[k] for k in new], [raw[a:b].decode() for a, b in spans])
-            slot = np.fromiter((self._slots[h] for h in names), np.int64, len(names))[which]
-            starts = self._starts[slot]
-            sizes = self._starts[slot + 1] - starts
+            starts, ends = _words_and_stops(data, offsets)
+            # marks like <|endoftext|> are tokens of their own in one spelling only
+            hashes = scan.range_hashes(data, starts, ends, _EXACT if b"<|" in raw else _VALUES) if len(starts) else np.zeros(0, np.uint64)
+            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            at = np.searchsorted(self._hashes, distinct)
+            new = np.ones(len(distinct), bool)
+            new[at < len(self._hashes)] = self._hashes[at[at < len(self._hashes)]] != distinct[at < len(self._hashes)]
+            if new.any():
+                spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+                self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+            slot = np.searchsorted(self._hashes, distinct)[which]
+            sizes = self._sizes[slot]
             before = np.concatenate([[0], np.cumsum(sizes)])
-            ids = self._ids[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])]
-            edges = before[found.first].tolist()
+            ids = self._ids[np.repeat(self._starts[slot] - before[:-1], sizes) + np.arange(before[-1])]
+            edges = before[np.searchsorted(starts, offsets)].tolist()
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 yield ids[low:high]
 
 
+def _words_and_stops(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of what white space separates; stops that close a word after an ASCII letter are
+    a range of their own, as every tokeniser that splits words from symbols has it."""
+    found = scan.words(data, offsets, scan.NOT_SPACE[data], _VALUES)
+    if not len(found.starts):
+        return found.starts, found.ends
+    last = np.maximum.accumulate(np.where(_STOPS[data], -1, np.arange(len(data))))[found.ends - 1]
+    split = (last >= found.starts) & (last < found.ends - 1) & _LETTERS[data[last]]
+    starts = np.sort(np.concatenate([found.starts, last[split] + 1]))
+    ends = np.sort(np.concatenate([found.ends, last[split] + 1]))
+    return starts, ends
+
+
+_STOPS, _LETTERS = np.zeros(256, bool), scan.byte_set((0x41, 0x5A), (0x61, 0x7A))
+_STOPS[list(b".,;:!?")] = True
+
+
 @functools.cache
 def _word_tokens(path: str) -> _WordTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

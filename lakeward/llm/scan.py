@@ -80,6 +80,14 @@ def _power(which: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[which][:n]
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each range, the same wherever they are; no range may be empty."""
+    parts = values[data] * _power("up", _BASE, len(data))
+    total = np.cumsum(parts, dtype=np.uint64)
+    hashes = (total[ends - 1] - total[starts] + parts[starts]) * _power("down", _BASE_INVERSE, len(data))[starts]
+    return mixed(hashes + _STEP)
+
+
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, values: np.ndarray) -> Words:
     """Maximal runs of bytes for which ``inside`` (one mask entry per byte of ``data``) holds,
     never across rows.  ``values`` gives each byte's part in the hash of its word."""
@@ -93,10 +101,7 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, values: np.
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    parts = values[data] * _power("up", _BASE, n)
-    total = np.cumsum(parts, dtype=np.uint64)
-    hashes = (total[ends - 1] - total[starts] + parts[starts]) * _power("down", _BASE_INVERSE, n)[starts]
-    return Words(starts, ends, mixed(hashes + _STEP), np.searchsorted(starts, offsets))
+    return Words(starts, ends, range_hashes(data, starts, ends, values), np.searchsorted(starts, offsets))
 
 
 def ngrams(hashes: np.ndarray, first: np.ndarray, n: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
