@@ -41,17 +41,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "longest_match")
 
 
-def labelled_for_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, label)`` of the labelled documents that a quality model may learn from: two
-    thirds of them; the last third measures it."""
-    known = labels.where((_part_of(F.col("doc_id"), 3) != 1) & F.col("quality").isNotNull())
-    return docs.select("doc_id", "text").join(known.select("doc_id", F.col("quality").alias("label")), "doc_id").select("text", "label")
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """The labels that a quality model may learn from: two thirds; the last third measures it."""
+    return labels.where(_part_of(F.col("doc_id"), 3) != 1).select("doc_id", F.col("quality").alias("label"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model trained on the labelled ones."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    model = quality.train_quality(labelled_for_quality(docs, read_table(spark, data_dir, "labels")))
+    model = quality.train_quality(docs, quality_labels(read_table(spark, data_dir, "labels")))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", (_part_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

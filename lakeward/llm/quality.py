@@ -69,15 +69,19 @@ def _train(epochs: int, alpha: float, beta: float, l1: float, l2: float):
     return run
 
 
-def train_quality(labelled: DataFrame, max_texts: int = 12_000, epochs: int = 3, alpha: float = 0.5,
+def train_quality(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, epochs: int = 3, alpha: float = 0.5,
                   beta: float = 1.0, l1: float = 0.02, l2: float = 0.5) -> tuple[np.ndarray, float]:
-    """Weights and offset from ``labelled`` (``text``, ``label`` 0 or 1).
+    """Weights and offset from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``,
+    ``label`` 0 or 1).
 
-    Training is sequential, so it gets at most ``max_texts`` texts, drawn by the hash of their
-    content; a smaller table is used whole.  Rows without a label are left out.
+    Training is sequential, so it gets at most ``max_texts`` labels, drawn by the hash of their
+    ids; fewer are used whole.  Rows without a label are left out, and without any label every
+    text scores one half.
     """
-    rows = labelled.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("double").alias("label"))
-    drawn = rows.withColumn("drawn", F.xxhash64("text", "label")).orderBy("drawn").limit(max_texts)
+    known = labels.where("label is not null").select("doc_id", F.col("label").cast("double").alias("label"))
+    # so many ids and labels at most, which is what makes them safe to broadcast
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_texts)
+    drawn = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
     model = drawn.select("text", "label").mapInArrow(_extract, "label double, numbers binary").repartition(1).mapInArrow(
         _train(epochs, alpha, beta, l1, l2), "weights binary, offset double").first()
     if model is None:
