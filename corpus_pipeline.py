@@ -18,7 +18,7 @@ from lakeward.workspace import Scratch
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones accepts."""
-    model = quality.train_quality(jobs.labelled_for_quality(docs, read_table(spark, data_dir, "labels")))
+    model = quality.train_quality(docs, jobs.quality_labels(read_table(spark, data_dir, "labels")))
     return quality.without_low_quality(docs, model)
 
 
