@@ -124,6 +124,14 @@ class _TreeBuilder(HTMLParser):
         else:
             kids.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Marked sections of unknown kinds are skipped like comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     def handle_comment(self, data):
         self.stack[-1].children.append(_TextBreak())
 

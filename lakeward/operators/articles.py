@@ -9,6 +9,7 @@ The store adds ``published_month`` ('YYYY-MM' of the UTC date), its partition co
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ ARTICLE_SCHEMA = T.StructType(
     ]
 )
 STORE_SCHEMA = T.StructType(ARTICLE_SCHEMA.fields + [T.StructField("published_month", T.StringType())])
+STORE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORE_SCHEMA.fields)
 
 
 def parse_documents(docs: DataFrame, keep=()) -> DataFrame:
@@ -57,15 +59,16 @@ def rows_to_store(articles: DataFrame) -> DataFrame:
     return with_month(articles.select(*ARTICLE_FIELDS)).where(~all_null)
 
 
-def append_articles(articles: DataFrame, path: str) -> DataFrame:
-    """Append articles to the store at ``path``, partitioned by ``published_month``.
+def append_articles(articles: DataFrame, path: str, load: str | None = None) -> DataFrame:
+    """Add articles to the store at ``path`` as one load, partitioned by ``published_month``.
 
-    There is no upsert: loading the same rows twice stores them twice.  Returns the rows
-    of this load (not re-read from the store).
+    There is no upsert: loading the same rows twice stores them twice.  Every load has a
+    folder of its own; repeating a named ``load`` replaces it, which makes a replayed
+    stream batch harmless.  Returns the rows as stored.
     """
-    rows = rows_to_store(articles)
-    rows.write.mode("append").partitionBy("published_month").parquet(path)
-    return rows
+    folder = f"{path}/load={load or 'batch-' + uuid.uuid4().hex}"
+    rows_to_store(articles).write.mode("overwrite").partitionBy("published_month").parquet(folder)
+    return articles.sparkSession.read.schema(STORE_SCHEMA).parquet(folder)
 
 
 def read_articles(spark: SparkSession, path: str, keep_partitions: bool = False) -> DataFrame:

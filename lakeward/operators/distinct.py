@@ -1,42 +1,16 @@
-"""Distinct counts per group that stay within a relative error bound at every size.
-
-A HyperLogLog++ sketch (``approx_count_distinct``) has a relative standard error of about
-``rsd`` for large counts, but at small counts two values sharing a register lose one of
-them, so 7 of 8 is already 12% off.  Groups whose estimate falls below ``exact_below``
-are therefore counted exactly -- distinct ``(group, value)`` pairs, pre-aggregated on the
-map side, then counted per group -- and only larger groups keep the sketch's estimate.
-"""
+"""Estimated distinct counts per group, in one pass that sends one sketch per group and task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_EXACT_BELOW = 10_000
+#: The sketch has 2**16 buckets: about 0.4% standard error, exact for small groups.
+LOG_BUCKETS = 16
 
 
-def distinct_estimate(df: DataFrame, group: list, value: Column | str, out: str, rsd: float = 0.01,
-                      exact_below: int = DEFAULT_EXACT_BELOW, extra_aggs=()) -> DataFrame:
-    """Per group: ``out``, the number of distinct non-null ``value``s (exact below
-    ``exact_below``, HyperLogLog++ above), plus any ``extra_aggs`` computed in the same pass."""
-    value = F.col(value) if isinstance(value, str) else value
-    rows = df.select(*[F.col(g) for g in group], value.alias("_value"))
-    sketch = rows.groupBy(*group).agg(*extra_aggs, F.approx_count_distinct("_value", rsd).alias("_est"))
-    small = sketch.where(F.col("_est") < exact_below).select(*group)
-    exact = (
-        rows.where(F.col("_value").isNotNull())
-        .join(small, group, "left_semi")
-        .select(*group, "_value")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(exact, group, "left")
-    return joined.select(
-        *group,
-        *[F.col(c) for c in joined.columns if c not in group and c not in ("_est", "_exact")],
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est"))
-        .cast("bigint")
-        .alias(out),
-    )
+def distinct_estimate(df: DataFrame, group: list, value: Column | str, out: str, extra_aggs=()) -> DataFrame:
+    """Per group, a null one included: ``out``, about how many distinct non-null ``value``s it
+    has, after any ``extra_aggs`` computed in the same pass."""
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, LOG_BUCKETS)), F.lit(0))
+    return df.groupBy(*group).agg(*extra_aggs, estimate.cast("bigint").alias(out))

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.joins import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -122,17 +121,13 @@ def match_files(files: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (rule, file) where the file sits directly in ``orig`` and its name matches.
 
     ``files`` is a listing of current files; ``rules`` the output of :func:`prepared_rules`.
-    The rule list is joined by broadcast when its size is within bound (a folder holding
-    most files then causes no skew); matching runs in the JVM with ``regexp_like`` on
-    ``^(?:filter)``, only for rules whose pattern compiles.
+    The filter is used as it is and its first match must begin the name; rules whose pattern
+    does not compile match nothing.
     """
     f = files.withColumn("_folder", folder_of(F.col("path"))).withColumn("name", name_of(F.col("path")))
-    r = broadcast_if_small(rules.where(F.col("filter_valid")))
+    r = rules.where(F.col("filter_valid"))
     joined = f.join(r, f["_folder"] == r["orig"])
-    matched = F.when(
-        F.col("filter_valid"),
-        F.regexp_like(F.col("name"), F.concat(F.lit("^(?:"), F.col("filter"), F.lit(")"))),
-    )
+    matched = F.when(F.col("filter_valid"), F.regexp_instr(F.col("name"), F.col("filter")) == 1)
     return joined.where(F.coalesce(matched, F.lit(False))).drop("_folder")
 
 

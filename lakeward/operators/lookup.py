@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 
 def lookup_one(table: DataFrame, key_col: str, key) -> DataFrame:
     """The rows whose ``key_col`` equals ``key``; none for a missing or null key.
@@ -24,42 +22,21 @@ def lookup_one(table: DataFrame, key_col: str, key) -> DataFrame:
     return table.where(F.col(key_col) == F.lit(str(key)))
 
 
-DEFAULT_HOT_ROWS = 1_000_000
-
-
-def lookup_many(requests: DataFrame, table: DataFrame, key_col: str, record_cols=None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def lookup_many(requests: DataFrame, table: DataFrame, key_col: str, record_cols=None) -> DataFrame:
     """Every request row with ``found`` and the matching record's columns (null on a miss).
 
-    ``table``'s key must be unique for one row per request.  A record table of at most
-    ``broadcast_rows`` rows is broadcast.  A larger one is joined by shuffle, except for
-    hot keys -- keys requested more than ``hot_rows`` times, so at most
-    ``rows / hot_rows`` of them -- whose requests join a broadcast of just their records:
-    a key holding a third of all requests never lands in one reduce task.  A streaming
-    ``requests`` joins the static table directly (stream-static join).
+    ``table``'s key must be unique for one row per request.  Requests without a key go
+    around the join, so that they never meet in one task; a key with very many requests is
+    split by adaptive execution.  A streaming ``requests`` gives a stream-static join.
     """
     record_cols = [c for c in (record_cols or table.columns) if c != key_col]
     right = table.select(F.col(key_col).alias("_hit_key"), *record_cols)
-
-    def join(left, rec):
-        return left.join(rec, left[key_col] == rec["_hit_key"], "left")
-
-    if requests.isStreaming:
-        joined = join(requests, right)
-    elif right.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        joined = join(requests, F.broadcast(right))
-    else:
-        hot = requests.groupBy(key_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-        hot = broadcast_if_small(hot.select(F.col(key_col).alias("_hot")))
-        hot_records = F.broadcast(right.join(hot, right["_hit_key"] == hot["_hot"], "left_semi"))
-        hot_part = join(requests.join(hot, requests[key_col] == hot["_hot"], "left_semi"), hot_records)
-        cold_part = join(requests.join(hot, requests[key_col] == hot["_hot"], "left_anti"), right)
-        joined = hot_part.unionByName(cold_part)
-    return joined.select(
-        *[F.col(c) for c in requests.columns],
-        F.col("_hit_key").isNotNull().alias("found"),
-        *[F.col(c) for c in record_cols],
-    )
+    keyed = requests.where(F.col(key_col).isNotNull())
+    joined = keyed.join(right, keyed[key_col] == right["_hit_key"], "left").select(
+        *[keyed[c] for c in requests.columns], F.col("_hit_key").isNotNull().alias("found"), *[right[c] for c in record_cols])
+    missing = requests.where(F.col(key_col).isNull()).select(
+        *requests.columns, F.lit(False).alias("found"), *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in record_cols])
+    return joined.union(missing)
 
 
 def lookup(table: DataFrame, keys, on: str, record_cols=None) -> DataFrame:

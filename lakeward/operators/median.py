@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.joins import broadcast_if_small
 from lakeward.operators.positions import integral_as_text, number_rows
 from lakeward.workspace import cut_lineage
 
@@ -299,7 +298,7 @@ def running_median(df: DataFrame, value: str, order_by, partition_by=(), out: st
     if strategy == "distributed" or small_group_rows <= 0:
         return _distributed(keyed, value, [F.col(c) for c in order_by], group_cols, out).select(*cols, out)
     sizes = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"))
-    large = broadcast_if_small(sizes.where(F.col("_n") > small_group_rows).select("_grp"))
+    large = sizes.where(F.col("_n") > small_group_rows).select("_grp")
     small_rows = keyed.join(large, "_grp", "left_anti")
     big_rows = keyed.join(large, "_grp", "left_semi")
     part_small = _grouped(small_rows, value, order_by, group_cols, out).select(*cols, out)
@@ -331,10 +330,11 @@ def exact_median(df: DataFrame, value: str, partition_by=(), out: str = "median"
     return groups.join(picked, "_grp", "left").select(*group_cols, "n_values", out)
 
 
-def approx_median(df: DataFrame, value: str, partition_by=(), accuracy: int = 10_000, out: str = "approx_median") -> DataFrame:
-    """Per group: ``n_values`` and a value whose rank is within ``n / accuracy`` of the middle
-    (Greenwald-Khanna sketch, merged map-side; one actual value, never an average)."""
+def approx_median(df: DataFrame, value: str, partition_by=(), size: int = 1024, out: str = "approx_median") -> DataFrame:
+    """Per group: ``n_values`` and one of its values, never an average, whose rank is close to
+    the middle: within about 0.4% of the group for a sketch of ``size`` 1024."""
     group_cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    return df.groupBy(*group_cols).agg(
-        F.count(value).alias("n_values"), F.percentile_approx(value, 0.5, accuracy).alias(out)
-    )
+    sketches = df.groupBy(*group_cols).agg(
+        F.count(value).alias("n_values"), F.kll_sketch_agg_bigint(F.col(value).cast("long"), F.lit(size)).alias("_sketch"))
+    middle = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_bigint("_sketch", F.lit(0.5)))
+    return sketches.select(*group_cols, "n_values", middle.alias(out))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.joins import broadcast_if_small
 
 # a request above this many UTF-8 bytes is not routed
 MAX_REQUEST_BYTES = 81_920
@@ -70,15 +69,12 @@ def route_requests(log: DataFrame, host_map: DataFrame, raw: str = "raw",
                    max_bytes: int = MAX_REQUEST_BYTES) -> DataFrame:
     """Every log row plus ``url, hostport, dest_host, dest_port, status``.
 
-    ``host_map`` is the output of :func:`effective_host_map`.  It is joined by broadcast
-    when its size is within bound, so a host that takes most of the traffic causes no
-    skewed shuffle; a larger map falls back to a shuffled join.
+    ``host_map`` is the output of :func:`effective_host_map`.  Spark broadcasts it
+    while its size allows, and splits the partitions of busy hosts beyond that.
     """
     parsed = parse_requests(log, raw, max_bytes)
-    m = broadcast_if_small(
-        host_map.select(F.col("orig_hostport").alias("_orig"), F.col("dest_host").alias("_dh"),
+    m = host_map.select(F.col("orig_hostport").alias("_orig"), F.col("dest_host").alias("_dh"),
                         F.col("dest_port").alias("_dp"))
-    )
     joined = parsed.join(m, parsed["hostport"] == m["_orig"], "left")
     routed = F.col("_orig").isNotNull()
     status = F.when(F.col("_parse") != "ok", F.col("_parse")).when(routed, F.lit("routed")).otherwise(F.lit("unmapped"))

@@ -148,11 +148,9 @@ def attribute_profile(long: DataFrame) -> DataFrame:
     )
 
 
-def attribute_distinct_estimate(long: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per attribute: estimated distinct non-null values -- HyperLogLog++ (relative sd
-    ``rsd``) for large counts, exact below the threshold of
-    :func:`lakeward.operators.distinct.distinct_estimate`."""
-    return distinct_estimate(long, ["attribute"], "value", "approx_distinct", rsd)
+def attribute_distinct_estimate(long: DataFrame) -> DataFrame:
+    """Per attribute: the estimated number of distinct non-null values."""
+    return distinct_estimate(long, ["attribute"], "value", "approx_distinct")
 
 
 def latest_values(long: DataFrame, entity: str, time_text: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from lakeward.functions.html import compile_selector, first_attr, first_own_text, parse_html, select
 from lakeward.functions.times import parse_iso_offset
 from lakeward.functions.urls import in_domains, normalized_url, resolve_url, url_host, url_path_query
-from lakeward.operators.joins import broadcast_if_small
 from lakeward.workspace import cut_lineage, new_output_dir
 
 
@@ -225,14 +224,13 @@ def filter_robots(df: DataFrame, rules: DataFrame, url_col: str = "dst") -> Data
     ``rules`` is ``(host, path_prefix, allow)``.  Rules apply when the lower-cased hosts are
     equal and the prefix starts the URL's path and query (case-sensitive, literal).  The
     longest applying prefix decides, allow wins a tie, and no applying rule means allowed.
-    Rules are grouped into one small array per host and joined by broadcast when their
-    size is within bound; a host holding most links then causes no skewed shuffle.
+    Rules are grouped into one small array per host , which Spark broadcasts while its
+    size allows.
     """
     per_host = rules.groupBy(F.lower("host").alias("_rh")).agg(
         F.collect_list(F.struct(F.length("path_prefix").alias("n"), F.col("allow").alias("allow"),
                                 F.col("path_prefix").alias("prefix"))).alias("_rules")
     )
-    per_host = broadcast_if_small(per_host)
     keyed = df.withColumn("_h", F.lower(url_host(F.col(url_col)))).withColumn(
         "_pq", F.coalesce(url_path_query(F.col(url_col)), F.lit(""))
     )

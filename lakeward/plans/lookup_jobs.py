@@ -87,10 +87,10 @@ def top_requested_users(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     )
 
 
-def requested_users_distinct_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def requested_users_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day and an estimate of the distinct keys requested that day."""
     gets = read_table(spark, data_dir, GETS, ["userId", "requested_at"]).withColumn(
         "day", utc_date(F.col("requested_at"))
     )
-    return distinct_estimate(gets, ["day"], "userId", "approx_users", rsd,
+    return distinct_estimate(gets, ["day"], "userId", "approx_users",
                              extra_aggs=[F.count(F.lit(1)).alias("requests")])

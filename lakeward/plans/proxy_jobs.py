@@ -142,11 +142,11 @@ def proxy_top_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return ranked.select("dest_host", "rank", "url", "requests")
 
 
-def proxy_clients_distinct_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def proxy_clients_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed requests and estimated distinct clients per backend host and UTC day."""
     rows = routed_log(spark, data_dir, ["received_at", "client_addr", "raw"]).where(F.col("status") == "routed")
     rows = rows.withColumn("day", utc_date(F.col("received_at")))
-    return distinct_estimate(rows, ["dest_host", "day"], "client_addr", "approx_clients", rsd,
+    return distinct_estimate(rows, ["dest_host", "day"], "client_addr", "approx_clients",
                              extra_aggs=[F.count(F.lit(1)).alias("requests")])
 
 

@@ -74,9 +74,9 @@ def attribute_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.attribute_profile(reshape.to_long(wide_table(spark, data_dir)))
 
 
-def attribute_distinct_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values per attribute (HyperLogLog++, about 1% standard error)."""
-    return reshape.attribute_distinct_estimate(reshape.to_long(wide_table(spark, data_dir)), rsd)
+def attribute_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per attribute (a HyperLogLog sketch, below 1% standard error)."""
+    return reshape.attribute_distinct_estimate(reshape.to_long(wide_table(spark, data_dir)))
 
 
 def device_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,8 @@ def _finish_batch(order_by: list, value: str, drop: list):
         rows = pdf[pdf["_kind"] == 1].sort_values(order_by, kind="mergesort")
         history = int(rows["_h"].iloc[0]) if len(rows) else 0
         a = int(rows["_a"].iloc[0]) if len(rows) else 1
-        window = pdf[pdf["_kind"] == 0].sort_values("_wv")
-        values = [int(x) for x, c in zip(window["_wv"], window["_wc"]) for _ in range(int(c))]
+        window = pdf[pdf["_kind"] == 0]
+        values = sorted(int(x) for x, c in zip(window["_wv"], window["_wc"]) for _ in range(int(c)))
         below = a - 1
         halves = WindowedHalves(values, below, history - below - len(values), history)
         medians = []
@@ -121,14 +121,14 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
     hist = cut_lineage(hist)
     if hist.isEmpty():
         # no history for these keys yet (a first batch): nothing to rank
-        window = hist.select("_k", F.col("v").alias("_wv"), F.col("n").alias("_wc"))
+        window = hist.select("_k", F.col("v").cast("string").alias("_wv"), F.col("n").alias("_wc"))
     else:
         ranked = number_rows(hist, ["_k"], [F.col("v")], "n", "_i", "_upto").join(sizes, "_k")
         window = ranked.where(
             (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
         ).select(
             "_k",
-            F.col("v").alias("_wv"),
+            F.col("v").cast("string").alias("_wv"),
             (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
         )
     text_rows, restore = integral_as_text(batch.join(sizes.select("_k", "_h", "_a"), "_k"), keep=order_by + ["_h", "_a"])

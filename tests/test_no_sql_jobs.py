@@ -97,14 +97,13 @@ def test_rule_validation(spark, sf001):
         assert r.matched_files == matched.get(rule_id, 0)
 
 
-def test_distinct_estimate_both_paths(spark):
+def test_distinct_estimate_by_group(spark):
     from pyspark.sql import functions as F
 
     from lakeward.operators.distinct import distinct_estimate
 
-    rows = [("small", str(i % 3)) for i in range(30)] + [("big", str(i)) for i in range(5000)] + [("none", None)]
+    rows = [("small", str(i % 3)) for i in range(30)] + [("big", str(i)) for i in range(5000)] + [("none", None), (None, "a"), (None, "b")]
     df = spark.createDataFrame(rows, "g string, v string")
-    got = {r.g: (r.n, r.rows) for r in distinct_estimate(df, ["g"], "v", "n", exact_below=100,
-                                                          extra_aggs=[F.count(F.lit(1)).alias("rows")]).collect()}
-    assert got["small"] == (3, 30) and got["none"] == (0, 1)
+    got = {r.g: (r.n, r.rows) for r in distinct_estimate(df, ["g"], "v", "n", extra_aggs=[F.count(F.lit(1)).alias("rows")]).collect()}
+    assert got["small"] == (3, 30) and got["none"] == (0, 1) and got[None] == (2, 2)
     assert got["big"][1] == 5000 and abs(got["big"][0] - 5000) <= 0.05 * 5000

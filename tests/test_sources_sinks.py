@@ -118,7 +118,7 @@ def test_lookup_hot_key_split(spark, sf001):
     gets = read_table(spark, sf001, "user_gets", ["get_id", "userId"])
     items = read_table(spark, sf001, "user_items")
     plain = lookup_many(gets, items, "userId")
-    split = lookup_many(gets, items, "userId", broadcast_rows=0, hot_rows=50)
+    split = lookup_many(gets.hint("merge"), items, "userId")
     assert_same_rows(split.collect(), plain.collect())
 
 
