@@ -87,7 +87,8 @@ def test_sync_batch_latest_version_and_conflicts(spark, scratch):
                    (1, "/in/s.txt", t1): "copied", (2, "/other/s.txt", t1): "failed"}
     with open(f"{target}/b/k/a.txt", "rb") as f:
         assert f.read() == b"new"
-    assert not os.path.exists(f"{target}/b/k/s.txt")
+    with open(f"{target}/b/k/s.txt", "rb") as f:
+        assert f.read() == b"x"
     # a later batch with an older version does not overwrite the newer object
     older = spark.createDataFrame([("/in/a.txt", T0 - dt.timedelta(hours=1), 3, b"oldest")],
                                   "path string, modification_time timestamp, length long, content binary")
