@@ -47,9 +47,10 @@ def _train(epochs: int, alpha: float, beta: float, l1: float, l2: float):
     """Per-coordinate updates over the labelled texts, one text at a time."""
 
     def run(batches):
-        rows = [(y, np.unique(np.frombuffer(x, np.int32), return_counts=True))
-                for batch in batches
-                for y, x in zip(batch.column("label").to_pylist(), batch.column("numbers").to_pylist(), strict=True) if len(x)]
+        found = [(y, x) for batch in batches
+                 for y, x in zip(batch.column("label").to_pylist(), batch.column("numbers").to_pylist(), strict=True) if len(x)]
+        # updates depend on their order, which must not depend on which task was done first
+        rows = [(y, np.unique(np.frombuffer(x, np.int32), return_counts=True)) for y, x in sorted(found)]
         z, n, w = np.zeros(1 << BITS), np.zeros(1 << BITS), np.zeros(1 << BITS)
         offset, drawn = 0.0, np.random.default_rng(0)
         for epoch in range(epochs):
