@@ -6,21 +6,13 @@ middle values for an even count (computed exactly, then rounded once to a double
 values near the ``bigint`` limits cannot overflow).  A null value adds nothing and the
 row gets the median so far, or null before the first value.
 
-Two plans, chosen per group by size:
-
-* bounded groups (at most ``small_group_rows`` rows) are finished in one pass each with
-  ``applyInPandas``: sort, then two heaps;
-* larger groups -- a hot key, or one unkeyed sequence -- are spread over the cluster.  Row
-  ``m`` of a group needs the k-th smallest of its first ``m`` values.  Every value gets its
-  rank among the group's values (a distributed sort), and all ``(m, k)`` questions are
-  answered together by a radix search over those ranks.  Each round narrows every
-  question to one of R sub-ranges of its current node: value rows and questions of each
-  ``(group, node, position chunk)`` run are sorted by position and scanned in Arrow batches
-  keeping per-sub-range counts, and the counts of the node's earlier chunks arrive as one
-  offset row per run (running sums over ``(group, node, sub-range)`` windows).  No task
-  holds more than one run of about ``sqrt(n * R)`` rows; there are ``ceil(log_R n)``
-  rounds, each a constant number of shuffles, with the question set written to shared
-  storage between rounds.
+Each sequence is cut into blocks of consecutive rows.  A block that adds ``b`` values to
+``h`` earlier ones can only need the earlier values of the ranks ``[a, z]``, with
+``a = max(1, (h+b+1) div 2 - b)`` and ``z = min(h, (h+b) div 2 + 1)``: at most ``b + 2`` of
+them.  They are found through bins of neighbouring values: counts per block and bin, summed
+over the earlier blocks, tell which bins hold those ranks.  A task then holds one block and
+its few bins.  A short sequence is simply one block without earlier values, and a stream's
+history is a block before the first.
 """
 
 from __future__ import annotations
@@ -28,7 +20,6 @@ from __future__ import annotations
 import heapq
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,13 +28,14 @@ from pyspark.sql import types as T
 from lakeward.operators.positions import integral_as_text, number_rows
 from lakeward.workspace import cut_lineage
 
-DEFAULT_SMALL_GROUP_ROWS = 1_000_000
-MAX_RADIX = 256
-# smallest run of positions counted together in one radix round
-MIN_CHUNK_ROWS = 4096
+#: Rows of a block at least.  Very long sequences get longer blocks, so that the counts per
+#: block and bin stay fewer than the rows.
+BLOCK_ROWS = 1 << 14
+#: Tasks over which the values of one bin, or of one key, are spread in a join.
+SPREAD = 16
 
 
-# ------------------------------------------------------------------ exact mean of two
+# ------------------------------------------------------------------ within one block
 
 
 def mean_of_two(a, b):
@@ -51,289 +43,172 @@ def mean_of_two(a, b):
     return (int(a) + int(b)) / 2
 
 
-def running_medians(values) -> list:
-    """Sequential running median of one ordered sequence with two heaps (None adds nothing)."""
-    low, high, out = [], [], []
-    for v in values:
-        if v is not None and not (isinstance(v, float) and math.isnan(v)):
-            v = int(v)
-            if not low or v <= -low[0]:
-                heapq.heappush(low, -v)
-            else:
-                heapq.heappush(high, v)
-            if len(low) > len(high) + 1:
-                heapq.heappush(high, -heapq.heappop(low))
-            elif len(high) > len(low):
-                heapq.heappush(low, -heapq.heappop(high))
-        if not low:
-            out.append(None)
-        elif len(low) > len(high):
-            out.append(float(-low[0]))
-        else:
-            out.append(mean_of_two(-low[0], high[0]))
-    return out
+class Halves:
+    """The lower and upper half of all values so far, as two heaps.
 
+    Of ``history`` earlier values only those in ``window`` (sorted) are held; ``below`` and
+    ``above`` count the others on each side.
+    """
 
-# ------------------------------------------------------------------ bounded groups
+    def __init__(self, window=(), below: int = 0, above: int = 0, history: int = 0):
+        lower = (history + 1) // 2 - below
+        self.low = [-v for v in window[:lower]]
+        heapq.heapify(self.low)
+        self.high = list(window[lower:])
+        self.below, self.above = below, above
 
+    def _sizes(self):
+        return self.below + len(self.low), self.above + len(self.high)
+
+    def add(self, v: int) -> None:
+        if self.low and v <= -self.low[0]:
+            heapq.heappush(self.low, -v)
+        else:
+            heapq.heappush(self.high, v)
+        low, high = self._sizes()
+        if low > high + 1:
+            heapq.heappush(self.high, -heapq.heappop(self.low))
+        elif high > low:
+            heapq.heappush(self.low, -heapq.heappop(self.high))
+
+    def median(self):
+        low, high = self._sizes()
+        if low + high == 0:
+            return None
+        return float(-self.low[0]) if low > high else mean_of_two(-self.low[0], self.high[0])
+
+
+def running_medians(values, halves: Halves | None = None) -> list:
+    """The running median of one ordered sequence, after what ``halves`` holds (None adds nothing)."""
+    halves = halves or Halves()
+    out = []
+    for v in values:
+        if v is not None:
+            halves.add(int(v))
+        out.append(halves.median())
+    return out
 
-def _grouped(df: DataFrame, value: str, order_by: list, group_cols: list, out: str) -> DataFrame:
-    """One pandas task per (bounded) group: sort, then two heaps.
 
-    A nullable ``bigint`` becomes float64 in pandas and loses precision beyond 2**53, so
-    integral columns other than the order keys cross into Python as exact text and are
-    cast back afterwards.
-    """
-    df = df.drop("_grp")
-    if not group_cols:
-        df = df.withColumn("_one", F.lit(0))
-    df, restore = integral_as_text(df, keep=order_by)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_by, kind="mergesort")
-        vals = [None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v) for v in pdf[value].tolist()]
-        return pdf.assign(**{out: running_medians(vals)})
-
-    return restore(df.groupBy(*(group_cols or ["_one"])).applyInPandas(per_group, schema))
-
-
-# ------------------------------------------------------------------ large groups
-
-
-def _plan_radix(n_max: int):
-    levels = max(1, math.ceil(math.log(max(n_max, 2)) / math.log(MAX_RADIX)))
-    radix = max(2, math.ceil(n_max ** (1.0 / levels)))
-    while radix ** levels < n_max:
-        radix += 1
-    # a node's offset table holds (n / chunk) x radix counts and a scan run up to ~chunk
-    # rows: sqrt(n * radix) balances the two
-    chunk = max(MIN_CHUNK_ROWS, math.ceil(math.sqrt(n_max * radix)))
-    return levels, radix, chunk
-
-
-def _same_run(pdf: pd.DataFrame, cols) -> np.ndarray:
-    n = len(pdf)
-    change = np.zeros(n, dtype=bool)
-    for c in cols:
-        a = pdf[c].to_numpy()
-        change[1:] |= a[1:] != a[:-1]
-    return change
-
-
-def _scan_round(radix: int):
-    """Per sorted partition: running per-child counts inside each ``(_grp, node, chunk)``
-    run, read off at every question row.  A run starts with one offset row holding the
-    counts of the node's earlier chunks; value rows add one to their child."""
-
-    def run(batches):
-        carry_key, carry = None, np.zeros(radix, dtype=np.int64)
-        kids = np.arange(radix)
-        keys = ["_grp", "node", "chunk"]
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            change = _same_run(pdf, keys)
-            continues = carry_key is not None and tuple(pdf[c].iloc[0] for c in keys) == carry_key
-            change[0] = not continues
-            kind = pdf["kind"].to_numpy()
-            adds = np.zeros((n, radix), dtype=np.int64)
-            values = np.nonzero(kind == 0)[0]
-            adds[values, pdf["child"].to_numpy()[values].astype(np.int64)] = 1
-            for i in np.nonzero(kind == -1)[0]:
-                adds[i] = np.asarray(pdf["offs"].iloc[i], dtype=np.int64)
-            cs = np.cumsum(adds, axis=0)
-            starts = np.maximum.accumulate(np.where(change, np.arange(n), 0))
-            counts = cs - (cs[starts] - adds[starts])
-            if continues:
-                counts[starts == 0] += carry
-            carry_key = tuple(pdf[c].iloc[-1] for c in keys)
-            carry = counts[-1].copy()
-            asked = np.nonzero(kind == 1)[0]
-            if len(asked) == 0:
-                continue
-            q = pdf.iloc[asked]
-            have = counts[asked]
-            below = q["below"].to_numpy().astype(np.int64)
-            k = q["k"].to_numpy().astype(np.int64)
-            cum = below[:, None] + np.cumsum(have, axis=1)
-            child = np.minimum((cum < k[:, None]).sum(axis=1), radix - 1)
-            new_below = below + (have * (kids[None, :] < child[:, None])).sum(axis=1)
-            yield pd.DataFrame(
-                {
-                    "_grp": q["_grp"].to_numpy(),
-                    "m": q["m"].to_numpy(),
-                    "k": k,
-                    "node": q["node"].to_numpy().astype(np.int64) * radix + child,
-                    "below": new_below,
-                }
-            )
+def _earlier_halves(earlier: pd.DataFrame, added: int) -> Halves:
+    """The state before a block that adds ``added`` values; ``earlier`` holds its bins' values."""
+    if earlier.empty:
+        return Halves()
+    history, rank = int(earlier["_h"].iloc[0]), int(earlier["_below"].min())
+    first = max(1, (history + added + 1) // 2 - added)
+    last = min(history, (history + added) // 2 + 1)
+    window: list[int] = []
+    for v, n in sorted(zip(map(int, earlier["_v"]), map(int, earlier["_n"]), strict=True)):
+        window += [v] * (min(rank + n, last) - max(rank + 1, first) + 1)
+        rank += n
+    return Halves(window, first - 1, history - first + 1 - len(window), history)
+
+
+def _finish_block(value: str, out: str):
+    def run(rows: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_pos")
+        values = [None if pd.isna(v) else int(v) for v in rows[value]]
+        halves = _earlier_halves(earlier, sum(v is not None for v in values))
+        medians = pd.Series(running_medians(values, halves), index=rows.index, dtype="float64")
+        return rows.drop(columns=["_grp", "_block", "_pos"]).assign(**{out: medians})
 
     return run
 
 
-def _chunk_offsets(values: DataFrame, keys: DataFrame, radix: int) -> DataFrame:
-    """Offset rows for the scan: for every ``(_grp, node, chunk)`` holding questions, the
-    per-child counts of values in the node's strictly earlier chunks.
-
-    Each question chunk is expanded to one row per child (``radix`` rows, a parameter
-    bound); running sums over ``(_grp, node, child)`` ordered by chunk then give the
-    exclusive prefix at every question chunk, with the question row sorted before the
-    same chunk's count.  Window partitions hold one node's chunks for one child.
-    """
-    counts = values.groupBy("_grp", "node", "chunk", "child").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "q", F.lit(0)
-    )
-    asked = keys.select(
-        "_grp", "node", "chunk", F.explode(F.sequence(F.lit(0), F.lit(radix - 1))).alias("child")
-    ).withColumn("n", F.lit(0).cast("long")).withColumn("q", F.lit(1))
-    upto = Window.partitionBy("_grp", "node", "child").orderBy("chunk", F.col("q").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    before = counts.unionByName(asked).withColumn("earlier", F.sum("n").over(upto)).where(F.col("q") == 1)
-    per_chunk = before.groupBy("_grp", "node", "chunk").agg(
-        F.sort_array(F.collect_list(F.struct("child", "earlier"))).alias("_e")
-    )
-    return per_chunk.select(
-        "_grp", "node", "chunk", F.transform("_e", lambda e: e["earlier"].cast("long")).alias("offs"),
-        F.lit(-1).cast("long").alias("pos"), F.lit(-1).alias("kind"),
-    )
-
-
-QUESTION_SCHEMA = T.StructType(
-    [
-        T.StructField("_grp", T.StringType()),
-        T.StructField("m", T.LongType()),
-        T.StructField("k", T.LongType()),
-        T.StructField("node", T.LongType()),
-        T.StructField("below", T.LongType()),
-    ]
-)
-
-
-def _radix_select(data: DataFrame, questions: DataFrame, n_max: int) -> DataFrame:
-    """For each question ``(_grp, m, k)``: the value of rank ``k`` (1-based) among the
-    group's first ``m`` values.  ``data`` is ``(_grp, j, g, v)``: ``j`` the value's position
-    among the group's values, ``g`` its 0-based rank by value."""
-    spark = data.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    levels, radix, chunk = _plan_radix(n_max)
-    q = questions.select("_grp", "m", "k", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("below"))
-    for level in range(levels):
-        width = radix ** (levels - level - 1)
-        d = data.select(
-            "_grp",
-            F.col("j").alias("pos"),
-            F.lit(0).alias("kind"),
-            F.floor(F.col("g") / F.lit(width * radix)).cast("long").alias("node"),
-            F.pmod(F.floor(F.col("g") / F.lit(width)), F.lit(radix)).cast("int").alias("child"),
-        ).withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk)))
-        asked = q.select(
-            "_grp", (F.col("m") - 1).alias("pos"), F.lit(1).alias("kind"), "node", "m", "k", "below"
-        ).withColumn("chunk", F.floor(F.col("pos") / F.lit(chunk)))
-        keys = asked.select("_grp", "node", "chunk").distinct()
-        offsets = _chunk_offsets(d, keys, radix)
-        u = d.unionByName(asked, allowMissingColumns=True).unionByName(offsets, allowMissingColumns=True)
-        scanned = (
-            u.repartition(parts, "_grp", "node", "chunk")
-            .sortWithinPartitions("_grp", "node", "chunk", "pos", "kind")
-            .mapInPandas(_scan_round(radix), QUESTION_SCHEMA)
-        )
-        q = cut_lineage(scanned)
-    found = q.join(data.select("_grp", F.col("g").alias("node"), "v"), ["_grp", "node"])
-    return found.select("_grp", "m", "k", "v")
-
-
-def _distributed(rows: DataFrame, value: str, order_by: list, group_cols: list, out: str) -> DataFrame:
-    flagged = rows.withColumn("_has", F.col(value).isNotNull())
-    numbered = number_rows(flagged, group_cols, order_by, "_has", "_pos", "_m")
-    values = numbered.where(F.col("_has")).select("_grp", *group_cols, (F.col("_m") - 1).alias("j"), F.col(value).alias("v"))
-    ranked = number_rows(values, group_cols, [F.col("v"), F.col("j")], None, "g", "_r")
-    data = ranked.select("_grp", "j", "g", "v")
-    n_max = data.groupBy("_grp").count().agg(F.max("count")).collect()[0][0] or 0
-    if n_max == 0:
-        return numbered.withColumn(out, F.lit(None).cast("double")).drop("_has", "_pos", "_m")
-    ms = numbered.where(F.col("_has")).select("_grp", "_m")
-    ranks = F.array_distinct(F.array(F.floor((F.col("_m") + 1) / 2).cast("long"), (F.floor(F.col("_m") / 2) + 1).cast("long")))
-    questions = ms.select("_grp", F.col("_m").alias("m"), F.explode(ranks).alias("k"))
-    picked = _radix_select(data, questions, n_max)
-    med = picked.groupBy("_grp", "m").agg(
-        (F.sum(F.col("v").cast("decimal(20,0)")) / F.count(F.lit(1))).cast("double").alias(out)
-    )
-    joined = numbered.join(med, (numbered["_grp"] == med["_grp"]) & (numbered["_m"] == med["m"]), "left")
-    return joined.select(*[numbered[c] for c in numbered.columns], med[out]).drop("_has", "_pos", "_m")
+# ------------------------------------------------------------------ between blocks
+
+
+def _spread_join(large: DataFrame, small: DataFrame, keys: list, index: str) -> DataFrame:
+    """Inner join in which the rows of one key in ``large`` are dealt to several tasks."""
+    dealt = large.withColumn("_deal", F.col(index) % SPREAD)
+    copies = small.withColumn("_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return dealt.join(copies, [*keys, "_deal"]).drop("_deal")
+
+
+def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, size: int, store) -> DataFrame:
+    """``(_grp, _block, _v, _n, _below, _h)``: for each block with earlier values, those of the
+    bins that its medians can reach, the number of values below these bins and of all."""
+    counts = rows.where("_has").groupBy("_grp", "_block", F.col(value).cast("long").alias("_v")).agg(
+        F.count("*").alias("_n"))
+    items = counts
+    if history is not None:
+        items = counts.unionByName(history.select("_grp", F.lit(-1).cast("long").alias("_block"), "_v", "_n"))
+    ends = rows.groupBy("_grp").agg(F.max("_block").alias("_last"))
+    # nothing comes after a last block; short sequences drop out here
+    items = items.join(ends, "_grp").where("_block < _last")
+    ranked = number_rows(items, ["_grp"], [F.col("_v"), F.col("_block")], "_n", "_i", "_upto", store=store).select(
+        "_grp", F.expr(f"_i div {size}").alias("_bin"), F.col("_block").alias("_from"), "_last", "_v", "_n", "_i")
+    cells = ranked.groupBy("_grp", "_bin", "_from", "_last").agg(F.sum("_n").alias("_n"))
+    onward = Window.partitionBy("_grp", "_bin").orderBy("_from")
+    held = cells.select("_grp", "_bin", F.sum("_n").over(onward).alias("_held"), F.sequence(
+        F.col("_from") + 1, F.coalesce(F.lead("_from").over(onward), "_last")).alias("_blocks"))
+    block = Window.partitionBy("_grp", "_block")
+    bins = held.select("_grp", "_bin", "_held", F.explode("_blocks").alias("_block")).select(
+        "*", F.sum("_held").over(block.orderBy("_bin")).alias("_upto"), F.sum("_held").over(block).alias("_h"))
+    added = rows.groupBy("_grp", "_block").agg(F.count(value).alias("_b"))
+    reached = bins.join(added, ["_grp", "_block"]).where(
+        "_upto >= greatest(1, (_h + _b + 1) div 2 - _b) AND _upto - _held < least(_h, (_h + _b) div 2 + 1)")
+    reached = reached.select("_grp", "_block", "_bin", (F.col("_upto") - F.col("_held")).alias("_below"), "_h")
+    return _spread_join(ranked, reached, ["_grp", "_bin"], "_i").where("_from < _block").select(
+        "_grp", "_block", F.col("_v").cast("string").alias("_v"), "_n", "_below", "_h")
 
 
 # ------------------------------------------------------------------ public
 
 
-def _group_text(group_cols) -> "F.Column":
+def group_text(group_cols) -> "F.Column":
     """The group as exact, null-safe text (JSON of the key columns), or '' without keys."""
     return F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
 
 
+def _names(columns) -> list:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def running_median(df: DataFrame, value: str, order_by, partition_by=(), out: str = "median",
-                   small_group_rows: int = DEFAULT_SMALL_GROUP_ROWS, strategy: str = "auto") -> DataFrame:
+                   block_rows: int = BLOCK_ROWS, history: DataFrame | None = None, store=cut_lineage) -> DataFrame:
     """Every row of ``df`` plus ``out``: the exact running median of ``value`` within its
     ``partition_by`` group in ``order_by`` order (which must be unique within a group).
 
-    ``strategy``:
-
-    * ``"auto"`` -- groups of at most ``small_group_rows`` rows run as one pandas task each;
-      larger ones (including the single group when ``partition_by`` is empty) run the
-      distributed plan.  Only the list of large groups -- at most
-      ``rows / small_group_rows`` of them -- is broadcast.
-    * ``"local"`` -- every group in one pandas task (for groups known to be bounded).
-    * ``"distributed"`` -- every group through the distributed plan.
+    ``history`` holds values that came before all rows, as ``(_grp, _v, _n)``: the group's
+    :func:`group_text`, a value and how often it came.  ``store`` writes an intermediate table
+    and returns it read back.
     """
-    order_by = [order_by] if isinstance(order_by, str) else list(order_by)
-    group_cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    if strategy not in ("auto", "local", "distributed"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    cols = df.columns
-    keyed = df.withColumn("_grp", _group_text(group_cols))
-    if strategy == "local":
-        return _grouped(keyed, value, order_by, group_cols, out).select(*cols, out)
-    if strategy == "distributed" or small_group_rows <= 0:
-        return _distributed(keyed, value, [F.col(c) for c in order_by], group_cols, out).select(*cols, out)
-    sizes = keyed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > small_group_rows).select("_grp")
-    small_rows = keyed.join(large, "_grp", "left_anti")
-    big_rows = keyed.join(large, "_grp", "left_semi")
-    part_small = _grouped(small_rows, value, order_by, group_cols, out).select(*cols, out)
-    if large.limit(1).count() == 0:
-        return part_small
-    part_big = _distributed(big_rows, value, [F.col(c) for c in order_by], group_cols, out).select(*cols, out)
-    return part_small.unionByName(part_big)
+    keyed = df.withColumn("_grp", group_text(_names(partition_by))).withColumn("_has", F.col(value).isNotNull())
+    rows = number_rows(keyed, ["_grp"], [F.col(c) for c in _names(order_by)], "_has", "_pos", "_m", store=store)
+    longest = rows.agg(F.max("_pos")).first()[0] or 0
+    size = max(block_rows, 2 * math.isqrt(longest))
+    rows = rows.withColumn("_block", F.expr(f"_pos div {size}"))
+    earlier = _earlier_values(rows, value, history, size, store)
+    text, _ = integral_as_text(rows.select(*df.columns, "_grp", "_block", "_pos"), keep=["_block", "_pos"])
+    schema = T.StructType([text.schema[c] for c in df.columns] + [T.StructField(out, T.DoubleType())])
+    blocks = text.groupBy("_grp", "_block").cogroup(earlier.groupBy("_grp", "_block"))
+    done = blocks.applyInPandas(_finish_block(value, out), schema)
+    return done.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields], out)
 
 
 def exact_median(df: DataFrame, value: str, partition_by=(), out: str = "median") -> DataFrame:
     """Per group: ``n_values`` (non-null values) and the exact median of ``value``.
 
-    The values are ranked within their group by a distributed sort; the median is then
-    the value at rank ``(n+1) div 2`` and ``n div 2 + 1`` -- no group is ever collected.
+    Equal values are counted first.  A distributed sort of the distinct ones gives each the
+    ranks that it covers, and those at the middle ranks make the median: no group is ever
+    collected, however long it is or often a value repeats.
     """
-    group_cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    keyed = df.withColumn("_grp", _group_text(group_cols))
+    group_cols = _names(partition_by)
+    keyed = df.withColumn("_grp", group_text(group_cols))
     groups = keyed.groupBy("_grp", *group_cols).agg(F.count(value).alias("n_values"))
-    vals = keyed.where(F.col(value).isNotNull()).select("_grp", *group_cols, F.col(value).alias("v"))
-    ranked = number_rows(vals, group_cols, [F.col("v")], None, "g", "_r").select("_grp", "g", "v")
-    wanted = groups.where(F.col("n_values") > 0).select(
-        "_grp", F.explode(F.array_distinct(F.array(
-            F.floor((F.col("n_values") - 1) / 2).cast("long"), F.floor(F.col("n_values") / 2).cast("long")
-        ))).alias("g")
-    )
-    picked = ranked.join(wanted, ["_grp", "g"]).groupBy("_grp").agg(
-        (F.sum(F.col("v").cast("decimal(20,0)")) / F.count(F.lit(1))).cast("double").alias(out)
-    )
-    return groups.join(picked, "_grp", "left").select(*group_cols, "n_values", out)
+    counts = keyed.where(F.col(value).isNotNull()).groupBy("_grp", F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
+    ranked = number_rows(counts, ["_grp"], [F.col("_v")], "_n", "_i", "_upto")
+    middle = _spread_join(ranked, groups.select("_grp", "n_values"), ["_grp"], "_i").where(
+        "_upto >= (n_values + 1) div 2 AND _upto - _n < n_values div 2 + 1")
+    low, high = (f("_v").cast("decimal(20,0)") for f in (F.min, F.max))
+    medians = middle.groupBy("_grp").agg(((low + high) / 2).cast("double").alias(out))
+    return groups.join(medians, "_grp", "left").select(*group_cols, "n_values", out)
 
 
 def approx_median(df: DataFrame, value: str, partition_by=(), size: int = 1024, out: str = "approx_median") -> DataFrame:
     """Per group: ``n_values`` and one of its values, never an average, whose rank is close to
     the middle: within about 0.4% of the group for a sketch of ``size`` 1024."""
-    group_cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    group_cols = _names(partition_by)
     sketches = df.groupBy(*group_cols).agg(
         F.count(value).alias("n_values"), F.kll_sketch_agg_bigint(F.col(value).cast("long"), F.lit(size)).alias("_sketch"))
     middle = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_bigint("_sketch", F.lit(0.5)))

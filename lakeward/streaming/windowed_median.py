@@ -3,19 +3,10 @@ that holds a key's whole history in one task.
 
 History is a histogram table ``(keys, v, n)`` on shared storage: one delta partition per
 micro-batch, and every ``compact_every`` batches a snapshot aggregating everything so far,
-so a batch reads the latest snapshot plus the few deltas after it.
-A batch adding ``B`` values to ``H`` earlier ones can only ever need earlier values whose
-rank lies in ``[a, b]``, with ``a = max(1, (H+B+1) div 2 - B)`` and
-``b = min(H, (H+B) div 2 + 1)``: every median it emits sits at a combined rank ``k``
-whose element has between ``k - B`` and ``k`` earlier values at or below it.  So each
-batch
-
-1. finds those ``b - a + 1`` values with a distributed weighted prefix sum over the
-   histogram (range-partitioned by value, never one task for the whole history),
-2. emits its medians in one task holding only the batch and that window: two heaps whose
-   halves also count the ``a - 1`` earlier values below the window and the ``H - b``
-   above it without holding them,
-3. appends its own histogram rows.
+so a batch reads the latest snapshot plus the few deltas after it.  A micro-batch is then
+an ordinary running median whose sequences begin with that history: it is cut into blocks,
+and each block's task holds only the earlier values that its medians can reach
+(:mod:`lakeward.operators.median`).
 
 Outputs and histogram rows are written per batch id with overwrite, so a batch replayed
 after a failure replaces its own files; the stream's checkpoint keeps the source offsets.
@@ -23,124 +14,27 @@ after a failure replaces its own files; the stream's checkpoint keeps the source
 
 from __future__ import annotations
 
-import heapq
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.median import mean_of_two
-from lakeward.operators.positions import integral_as_text, number_rows
+from lakeward.operators.median import BLOCK_ROWS, group_text, running_median
 from lakeward.streaming.sinks import trigger_of
-from lakeward.workspace import cut_lineage
-
-class WindowedHalves:
-    """Two heaps over (earlier values inside the rank window) plus this batch's values;
-    ``below``/``above`` count earlier values outside the window on each side."""
-
-    def __init__(self, window_values, below: int, above: int, history: int):
-        low_target = (history + 1) // 2 - below
-        self.low = [-v for v in window_values[:low_target]]
-        heapq.heapify(self.low)
-        self.high = list(window_values[low_target:])
-        heapq.heapify(self.high)
-        self.below, self.above = below, above
-
-    def _sizes(self):
-        return self.below + len(self.low), self.above + len(self.high)
-
-    def add(self, v: int) -> None:
-        if self.low and v <= -self.low[0]:
-            heapq.heappush(self.low, -v)
-        else:
-            heapq.heappush(self.high, v)
-        lo, hi = self._sizes()
-        if lo > hi + 1:
-            heapq.heappush(self.high, -heapq.heappop(self.low))
-        elif hi > lo:
-            heapq.heappush(self.low, -heapq.heappop(self.high))
-
-    def median(self):
-        lo, hi = self._sizes()
-        if lo + hi == 0:
-            return None
-        if lo > hi:
-            return float(-self.low[0])
-        return mean_of_two(-self.low[0], self.high[0])
-
-
-def _finish_batch(order_by: list, value: str, drop: list):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf[pdf["_kind"] == 1].sort_values(order_by, kind="mergesort")
-        history = int(rows["_h"].iloc[0]) if len(rows) else 0
-        a = int(rows["_a"].iloc[0]) if len(rows) else 1
-        window = pdf[pdf["_kind"] == 0]
-        values = sorted(int(x) for x, c in zip(window["_wv"], window["_wc"]) for _ in range(int(c)))
-        below = a - 1
-        halves = WindowedHalves(values, below, history - below - len(values), history)
-        medians = []
-        for text in rows[value].tolist():
-            if text is not None and not (isinstance(text, float) and math.isnan(text)):
-                halves.add(int(text))
-            medians.append(halves.median())
-        return rows.drop(columns=drop).assign(median=medians)
-
-    return run
-
-
-def _key_text(keys: list):
-    """The key as exact, null-safe text (JSON of the key columns), '' for one sequence."""
-    return F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+from lakeward.workspace import Scratch
 
 
 def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, hist_dir: str,
-                 out_dir: str, compact_every: int = 64) -> None:
-    """Emit the running medians of one micro-batch and record its histogram rows.
-
-    Per key present in the batch: ``H`` earlier values, ``B`` new ones, the rank window
-    ``[a, b]`` and the earlier values at those ranks (a weighted prefix sum over the key's
-    histogram, range-partitioned by key and value).  Each key then finishes in one pandas
-    group holding only its batch rows and its window.  Keys travel as exact text, so a
-    null key is a key like any other.
-    """
+                 out_dir: str, compact_every: int = 64, block_rows: int = BLOCK_ROWS) -> None:
+    """Emit the running medians of one micro-batch and record its histogram rows."""
     spark = batch.sparkSession
-    batch = batch.withColumn("_k", _key_text(keys))
-    active = batch.select("_k").distinct()
-    hist = _history(spark, hist_dir, batch_id).join(active, "_k", "left_semi")
-    hist = hist.groupBy("_k", "v").agg(F.sum("n").alias("n"))
-    sizes = (
-        batch.groupBy("_k").agg(F.count(value).alias("_b"))
-        .join(hist.groupBy("_k").agg(F.sum("n").alias("_h")), "_k", "left")
-        .select("_k", "_b", F.coalesce("_h", F.lit(0)).cast("long").alias("_h"))
-    )
-    sizes = sizes.withColumn(
-        "_a", F.greatest(F.lit(1), F.floor((F.col("_h") + F.col("_b") + 1) / 2) - F.col("_b")).cast("long")
-    ).withColumn("_bb", F.least(F.col("_h"), F.floor((F.col("_h") + F.col("_b")) / 2) + 1).cast("long"))
-    hist = cut_lineage(hist)
-    if hist.isEmpty():
-        # no history for these keys yet (a first batch): nothing to rank
-        window = hist.select("_k", F.col("v").cast("string").alias("_wv"), F.col("n").alias("_wc"))
-    else:
-        ranked = number_rows(hist, ["_k"], [F.col("v")], "n", "_i", "_upto").join(sizes, "_k")
-        window = ranked.where(
-            (F.col("_upto") >= F.col("_a")) & (F.col("_upto") - F.col("n") + 1 <= F.col("_bb"))
-        ).select(
-            "_k",
-            F.col("v").cast("string").alias("_wv"),
-            (F.least(F.col("_upto"), F.col("_bb")) - F.greatest(F.col("_upto") - F.col("n") + 1, F.col("_a")) + 1).alias("_wc"),
-        )
-    text_rows, restore = integral_as_text(batch.join(sizes.select("_k", "_h", "_a"), "_k"), keep=order_by + ["_h", "_a"])
-    both = text_rows.withColumn("_kind", F.lit(1)).unionByName(
-        window.withColumn("_kind", F.lit(0)), allowMissingColumns=True
-    )
-    helper = ["_k", "_kind", "_wv", "_wc", "_h", "_a"]
-    out_fields = [f for f in text_rows.schema.fields if f.name not in helper]
-    out_schema = T.StructType(out_fields + [T.StructField("median", T.DoubleType())])
-    done = restore(both.groupBy("_k").applyInPandas(_finish_batch(order_by, value, helper), out_schema))
+    scratch = Scratch(spark, "median-batch")
+    keyed = batch.withColumn("_k", group_text(keys))
+    history = _history(spark, hist_dir, batch_id).join(keyed.select("_k").distinct(), "_k", "left_semi")
+    history = history.groupBy(F.col("_k").alias("_grp"), F.col("v").alias("_v")).agg(F.sum("n").alias("_n"))
+    done = running_median(batch, value, order_by, keys, block_rows=block_rows, history=history,
+                          store=lambda df: scratch.write("numbered", df))
     done.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    delta = batch.where(F.col(value).isNotNull()).groupBy("_k", F.col(value).alias("v")).agg(
+    delta = keyed.where(F.col(value).isNotNull()).groupBy("_k", F.col(value).alias("v")).agg(
         F.count(F.lit(1)).alias("n")
     )
     delta.write.mode("overwrite").parquet(f"{hist_dir}/deltas/batch={batch_id}")
@@ -149,6 +43,7 @@ def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, ke
         everything.groupBy("_k", "v").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
             f"{hist_dir}/snapshots/upto={batch_id}"
         )
+    scratch.clear()
 
 
 HIST_FIELDS = [

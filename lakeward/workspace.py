@@ -47,7 +47,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{_OUTPUT_FOLDER}/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Scratch:
@@ -72,6 +72,13 @@ class Scratch:
 
     def discard(self, *names: str) -> None:
         for name in names:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._tables.pop(name))
-            conf = self._spark.sparkContext._jsc.hadoopConfiguration()
-            path.getFileSystem(conf).delete(path, True)
+            self._delete(self._tables.pop(name))
+
+    def clear(self) -> None:
+        """Remove all tables of this run."""
+        self._tables.clear()
+        self._delete(self._root)
+
+    def _delete(self, folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

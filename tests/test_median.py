@@ -2,6 +2,7 @@ import math
 import random
 import statistics
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,24 +73,37 @@ def _expected(rows, keyed):
     return out
 
 
-@pytest.mark.parametrize("small_group_rows", [1_000_000, 0])
+@pytest.mark.parametrize("block_rows", [1_000_000, 100])
 @pytest.mark.parametrize("keyed", [True, False])
-def test_plans_match_two_heaps(spark, small_group_rows, keyed):
+def test_blocks_match_two_heaps(spark, block_rows, keyed):
     rows = _random_rows(7)
     df = _frame(spark, rows)
-    got = M.running_median(df, "v", "seq", ["g"] if keyed else [], small_group_rows=small_group_rows)
+    got = M.running_median(df, "v", "seq", ["g"] if keyed else [], block_rows=block_rows)
     got = {r.seq: r.median for r in got.collect()}
     assert got == _expected(rows, keyed)
 
 
-def test_distributed_plan_across_many_chunks(spark, monkeypatch):
-    monkeypatch.setattr(M, "MIN_CHUNK_ROWS", 16)
-    monkeypatch.setattr(M, "MAX_RADIX", 8)
+def test_short_blocks(spark):
     rows = _random_rows(13, n=1200)
-    got = M.running_median(_frame(spark, rows), "v", "seq", ["g"], strategy="distributed")
+    got = M.running_median(_frame(spark, rows), "v", "seq", ["g"], block_rows=1)
     assert {r.seq: r.median for r in got.collect()} == _expected(rows, True)
 
 
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5), st.integers(-(2**63), 2**63 - 1)), max_size=60), st.integers(0, 60))
+@settings(max_examples=200, deadline=None)
+def test_block_needs_only_the_middle_of_what_came_before(values, cut):
+    earlier = sorted(v for v in values[:cut] if v is not None)
+    bins = pd.DataFrame({"_v": [str(v) for v in earlier], "_n": 1, "_below": 0, "_h": len(earlier)})
+    halves = M._earlier_halves(bins, sum(v is not None for v in values[cut:]))
+    assert len(halves.low) + len(halves.high) <= len(values) - min(cut, len(values)) + 2
+    assert M.running_medians(values[cut:], halves) == brute(values)[cut:]
+
+
+def test_no_rows(spark):
+    assert M.running_median(_frame(spark, []), "v", "seq", ["g"]).collect() == []
+    assert M.exact_median(_frame(spark, []), "v", ["g"]).collect() == []
+
+
 def test_exact_median_matches_sorting(spark):
     rows = _random_rows(11)
     got = {r.g: (r.n_values, r.median) for r in M.exact_median(_frame(spark, rows), "v", ["g"]).collect()}
@@ -149,11 +163,21 @@ def test_final_and_approx(spark, sf001):
         assert any(abs(rk - n / 2) <= 0.01 * n + 1 for rk in ranks)
 
 
-def test_mixed_small_and_large_groups(spark):
+def test_groups_of_one_and_of_many_blocks(spark):
     import random as rnd_mod
 
     rnd = rnd_mod.Random(21)
     rows = [(i, "big" if i % 7 else "small", rnd.choice([None, rnd.randint(-50, 50)])) for i in range(700)]
     df = _frame(spark, rows)
-    got = M.running_median(df, "v", "seq", ["g"], small_group_rows=300)
+    got = M.running_median(df, "v", "seq", ["g"], block_rows=60)
     assert {r.seq: r.median for r in got.collect()} == _expected(rows, True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checkpoints_match_sql(spark, scale):
+    from tests.conftest import data_root
+    from tests.helpers import assert_same_rows
+
+    data_dir = f"{data_root()}/{scale}"
+    got = MJ.feed_running_median_checkpoints(spark, data_dir).collect()
+    assert_same_rows(got, duck(data_dir, ["number_feed"], MJ.FEED_RUNNING_MEDIAN_CHECKPOINTS_SQL))
