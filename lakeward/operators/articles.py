@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,3 +145,18 @@ def tag_counts(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("articles"),
         F.sum("n").cast("bigint").alias("occurrences"),
     )
+
+
+def revisions(fetched: DataFrame) -> DataFrame:
+    """The fetches at which an article was new or had changed since the fetch before, numbered
+    per ``url``; ``changed`` lists the fields that differ, none for the first.
+
+    ``fetched`` has the article fields, ``fetch_id`` and ``fetched_at``.
+    """
+    fields = ["headline", "author", "published", "tags"]
+    order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    before = fetched.withColumn("_before", F.lag(F.struct(*fields)).over(order))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in fields]
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    kept = before.withColumn("changed", changed).where("_before IS NULL OR size(changed) > 0")
+    return kept.select("url", F.row_number().over(order).alias("revision"), "fetch_id", "fetched_at", "changed", *fields)

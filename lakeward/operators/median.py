@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.positions import integral_as_text, number_rows
+from lakeward.operators.positions import PLACE_BITS, integral_as_text, number_rows, sorted_slices
 from lakeward.workspace import cut_lineage
 
 #: Rows of a block at least.  Very long sequences get longer blocks, so that the counts per
@@ -105,11 +105,11 @@ def _earlier_halves(earlier: pd.DataFrame, added: int) -> Halves:
 
 def _finish_block(value: str, out: str):
     def run(rows: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_pos")
-        values = [None if pd.isna(v) else int(v) for v in rows[value]]
+        rows = rows.sort_values("_id")
+        values = [None if v is None or v != v else int(v) for v in rows[value]]
         halves = _earlier_halves(earlier, sum(v is not None for v in values))
         medians = pd.Series(running_medians(values, halves), index=rows.index, dtype="float64")
-        return rows.drop(columns=["_grp", "_block", "_pos"]).assign(**{out: medians})
+        return rows.drop(columns=["_grp", "_block", "_id"]).assign(**{out: medians})
 
     return run
 
@@ -124,19 +124,18 @@ def _spread_join(large: DataFrame, small: DataFrame, keys: list, index: str) ->
     return dealt.join(copies, [*keys, "_deal"]).drop("_deal")
 
 
-def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, size: int, store) -> DataFrame:
+def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, bits: int, store) -> DataFrame:
     """``(_grp, _block, _v, _n, _below, _h)``: for each block with earlier values, those of the
     bins that its medians can reach, the number of values below these bins and of all."""
     counts = rows.where("_has").groupBy("_grp", "_block", F.col(value).cast("long").alias("_v")).agg(
         F.count("*").alias("_n"))
-    items = counts
     if history is not None:
-        items = counts.unionByName(history.select("_grp", F.lit(-1).cast("long").alias("_block"), "_v", "_n"))
-    ends = rows.groupBy("_grp").agg(F.max("_block").alias("_last"))
+        counts = counts.unionByName(history.select("_grp", F.lit(None).cast("long").alias("_block"), "_v", "_n"))
+    ends = rows.groupBy("_grp").agg((F.min("_block") - 1).alias("_before"), F.max("_block").alias("_last"))
     # nothing comes after a last block; short sequences drop out here
-    items = items.join(ends, "_grp").where("_block < _last")
-    ranked = number_rows(items, ["_grp"], [F.col("_v"), F.col("_block")], "_n", "_i", "_upto", store=store).select(
-        "_grp", F.expr(f"_i div {size}").alias("_bin"), F.col("_block").alias("_from"), "_last", "_v", "_n", "_i")
+    items = counts.join(ends, "_grp").select(
+        "_grp", F.coalesce("_block", "_before").alias("_from"), "_last", "_v", "_n").where("_from < _last")
+    ranked = sorted_slices(items, ["_grp", "_v", "_from"], store).withColumn("_bin", F.shiftright("_id", bits))
     cells = ranked.groupBy("_grp", "_bin", "_from", "_last").agg(F.sum("_n").alias("_n"))
     onward = Window.partitionBy("_grp", "_bin").orderBy("_from")
     held = cells.select("_grp", "_bin", F.sum("_n").over(onward).alias("_held"), F.sequence(
@@ -148,7 +147,7 @@ def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, size
     reached = bins.join(added, ["_grp", "_block"]).where(
         "_upto >= greatest(1, (_h + _b + 1) div 2 - _b) AND _upto - _held < least(_h, (_h + _b) div 2 + 1)")
     reached = reached.select("_grp", "_block", "_bin", (F.col("_upto") - F.col("_held")).alias("_below"), "_h")
-    return _spread_join(ranked, reached, ["_grp", "_bin"], "_i").where("_from < _block").select(
+    return _spread_join(ranked, reached, ["_grp", "_bin"], "_id").where("_from < _block").select(
         "_grp", "_block", F.col("_v").cast("string").alias("_v"), "_n", "_below", "_h")
 
 
@@ -174,12 +173,13 @@ def running_median(df: DataFrame, value: str, order_by, partition_by=(), out: st
     and returns it read back.
     """
     keyed = df.withColumn("_grp", group_text(_names(partition_by))).withColumn("_has", F.col(value).isNotNull())
-    rows = number_rows(keyed, ["_grp"], [F.col(c) for c in _names(order_by)], "_has", "_pos", "_m", store=store)
-    longest = rows.agg(F.max("_pos")).first()[0] or 0
-    size = max(block_rows, 2 * math.isqrt(longest))
-    rows = rows.withColumn("_block", F.expr(f"_pos div {size}"))
-    earlier = _earlier_values(rows, value, history, size, store)
-    text, _ = integral_as_text(rows.select(*df.columns, "_grp", "_block", "_pos"), keep=["_block", "_pos"])
+    rows = sorted_slices(keyed, ["_grp", *_names(order_by)], store)
+    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
+    total, longest = rows.agg(F.count("*"), F.coalesce(F.max(place), F.lit(0))).first()
+    bits = max((block_rows - 1).bit_length(), math.isqrt(total).bit_length())
+    rows = rows.withColumn("_block", F.shiftright("_id", PLACE_BITS) * ((longest >> bits) + 1) + F.shiftright(place, bits))
+    earlier = _earlier_values(rows, value, history, bits, store)
+    text, _ = integral_as_text(rows.select(*df.columns, "_grp", "_block", "_id"), keep=["_block", "_id"])
     schema = T.StructType([text.schema[c] for c in df.columns] + [T.StructField(out, T.DoubleType())])
     blocks = text.groupBy("_grp", "_block").cogroup(earlier.groupBy("_grp", "_block"))
     done = blocks.applyInPandas(_finish_block(value, out), schema)

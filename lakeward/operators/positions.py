@@ -83,9 +83,24 @@ def group_key(group_cols) -> "F.Column":
     return F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
 
 
+#: ``monotonically_increasing_id`` has the row's place within its slice in this many low bits.
+PLACE_BITS = 33
+
+
+def sorted_slices(df: DataFrame, order: list, store=cut_lineage) -> DataFrame:
+    """``df`` sorted over the whole cluster, with ``_id`` rising in that order.
+
+    Each task holds one slice, with a number of its own in the high bits of ``_id`` and the
+    rows' places from 0 in the low :data:`PLACE_BITS`.  The slices are written once, since a
+    second evaluation could draw other borders.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return store(ranged.withColumn("_id", F.monotonically_increasing_id()))
+
+
 def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | None = None,
-                index_col: str = "_idx", count_col: str = "_cnt", partitions: int | None = None,
-                store=cut_lineage) -> DataFrame:
+                index_col: str = "_idx", count_col: str = "_cnt", partitions: int | None = None) -> DataFrame:
     """Adds ``index_col`` (0-based position of the row within its group by ``order``) and
     ``count_col`` (the sum of ``flag_col`` -- a boolean or a non-negative integer weight --
     over the rows at or before it; without ``flag_col`` the 1-based position).
@@ -93,8 +108,8 @@ def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | No
     ``order`` must be unique within a group for positions to be deterministic.  The rows
     are range-partitioned on ``(group, order)``; each task numbers its slice in Arrow
     batches and per-slice totals (one row per task and group) become offsets.  The
-    numbered slices are written to the shared checkpoint folder once (by ``store``), so
-    reading the result again is a scan plus a broadcast join.
+    numbered slices are written to the shared checkpoint folder once, so reading the
+    result again is a scan plus a broadcast join.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,7 +119,7 @@ def number_rows(df: DataFrame, group_cols: list, order: list, flag_col: str | No
     schema = T.StructType(text.schema.fields + [T.StructField("_li", T.LongType()), T.StructField("_lc", T.LongType())])
     # The slices are written once: slice ids and local numbers then come from one range
     # exchange, whose sampled bounds a second evaluation would not be guaranteed to repeat.
-    local = store(restore(text.mapInPandas(_slice_numbers(list(group_cols), flag_col), schema)))
+    local = cut_lineage(restore(text.mapInPandas(_slice_numbers(list(group_cols), flag_col), schema)))
     local = local.withColumn("_gk", group_key(group_cols))
     totals = local.groupBy("_pid", "_gk").agg((F.max("_li") + 1).alias("_n"), F.max("_lc").alias("_c"))
     w = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

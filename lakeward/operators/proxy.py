@@ -88,6 +88,32 @@ def route_requests(log: DataFrame, host_map: DataFrame, raw: str = "raw",
     )
 
 
+def latest_version(routes: DataFrame, version: str = "version") -> DataFrame:
+    """The entries of a host map's newest version."""
+    return routes.join(routes.agg(F.max(version).alias(version)), version)
+
+
+def route_changes(log: DataFrame, host_map: DataFrame, next_map: DataFrame, raw: str = "raw",
+                  max_bytes: int = MAX_REQUEST_BYTES) -> DataFrame:
+    """The rows of ``log`` whose outcome differs between two maps, with ``hostport`` and the
+    status, host and port under each (``old_*``, ``new_*``).
+
+    The maps (outputs of :func:`effective_host_map`) are compared with each other first, so the
+    log meets only the origins that changed.
+    """
+    def outcomes(routes, name):
+        return routes.select("orig_hostport", F.lit("routed").alias(f"{name}_status"),
+                             F.col("dest_host").alias(f"{name}_dest_host"), F.col("dest_port").alias(f"{name}_dest_port"))
+
+    both = outcomes(host_map, "old").join(outcomes(next_map, "new"), "orig_hostport", "full").fillna(
+        "unmapped", ["old_status", "new_status"])
+    old, new = (F.struct(*[F.col(f"{name}_{c}").alias(c) for c in ("status", "dest_host", "dest_port")]) for name in ("old", "new"))
+    changed = both.where(~old.eqNullSafe(new))
+    parsed = parse_requests(log, raw, max_bytes)
+    return parsed.join(changed, parsed["hostport"] == changed["orig_hostport"]).select(
+        *[parsed[c] for c in log.columns], "hostport", *changed.columns[1:])
+
+
 def first_line(raw: Column) -> Column:
     """Text up to the first CRLF (all of it without one)."""
     return F.substring_index(raw, CRLF, 1)

@@ -7,7 +7,7 @@ between them.  ``to_long`` turns it into ``(entity, attribute, value, time)`` ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,3 +174,22 @@ def latest_values(long: DataFrame, entity: str, time_text: str) -> DataFrame:
         F.col("_m.value").alias("latest_value"),
         F.col("_m._at").alias("latest_at"),
     )
+
+
+def value_history(long: DataFrame, entity: str, time_text: str) -> DataFrame:
+    """Per (entity, attribute): which ``value`` held from ``valid_from`` to ``valid_to`` (null for
+    the last), and the number of distinct times at which it was read.
+
+    Times and ties follow :func:`latest_values`.  Times have whole seconds, so after the first
+    aggregate a busy entity has at most one row a second for each attribute in its window.
+    """
+    read = long.select(F.col(entity), "attribute", "value", parse_utc_wall_time(F.col(time_text)).alias("valid_from"))
+    each = read.where("valid_from IS NOT NULL AND value IS NOT NULL").groupBy(entity, "attribute", "valid_from").agg(
+        F.max("value").alias("value"))
+    series = Window.partitionBy(entity, "attribute")
+    order = series.orderBy("valid_from")
+    runs = each.select("*", F.lag("value").over(order).alias("_before"), F.row_number().over(order).alias("_nth"),
+                       F.count("*").over(series).alias("_all")).where("_before IS NULL OR _before <> value")
+    return runs.select(
+        entity, "attribute", "value", "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+        (F.coalesce(F.lead("_nth").over(order), F.col("_all") + 1) - F.col("_nth")).cast("long").alias("readings"))

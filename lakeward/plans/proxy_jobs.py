@@ -12,7 +12,7 @@ from lakeward.operators.ranking import top_k_per_group
 from lakeward.sources.tables import read_table
 from lakeward.workspace import new_output_dir
 
-LOG, ROUTES = "proxy_log", "host_routes"
+LOG, ROUTES, NEXT_ROUTES = "proxy_log", "host_routes", "host_routes_next"
 
 # one destination per origin, the last entry winning
 PROXY_HOST_MAP_EFFECTIVE_SQL = f"""
@@ -82,6 +82,17 @@ SELECT request_id, received_at, client_addr, status, strlen(raw) AS raw_bytes,
 FROM ({_ROUTED_SQL}) WHERE status IN ('oversize', 'malformed')
 """
 
+# requests with another outcome under the newest version of the next host map
+PROXY_ROUTE_CHANGES_SQL = f"""
+SELECT request_id, o.hostport, o.status AS old_status, o.dest_host AS old_dest_host, o.dest_port AS old_dest_port,
+       n.status AS new_status, n.dest_host AS new_dest_host, n.dest_port AS new_dest_port
+FROM ({PROXY_ROUTE_REQUESTS_SQL}) o JOIN ({PROXY_ROUTE_REQUESTS_SQL.replace(
+    f"FROM {ROUTES} ", f"FROM (SELECT * FROM {NEXT_ROUTES} WHERE version = (SELECT max(version) FROM {NEXT_ROUTES})) ")}) n
+USING (request_id)
+WHERE o.status IS DISTINCT FROM n.status OR o.dest_host IS DISTINCT FROM n.dest_host
+      OR o.dest_port IS DISTINCT FROM n.dest_port
+"""
+
 
 def host_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host map resolved to one destination per origin."""
@@ -163,3 +174,10 @@ def proxy_rejected_requests(spark: SparkSession, data_dir: str, quarantine: str
     )
     out.write.mode("errorifexists").parquet(quarantine or new_output_dir(spark, "proxy_quarantine"))
     return out
+
+
+def proxy_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests that the next host map would route otherwise, to review before it is deployed."""
+    next_map = P.effective_host_map(P.latest_version(read_table(spark, data_dir, NEXT_ROUTES)))
+    log = read_table(spark, data_dir, LOG, ["request_id", "raw"])
+    return P.route_changes(log, host_map(spark, data_dir), next_map).drop("raw")
