@@ -11,6 +11,7 @@ regular expression anchored at the start only) are copied to bucket ``dest`` und
 from __future__ import annotations
 
 import gzip
+import hashlib
 import logging
 import uuid
 
@@ -171,6 +172,16 @@ COPY_STATUS_SCHEMA = T.StructType(
 )
 
 
+def object_uri(spark: SparkSession, root: str) -> str:
+    """``root`` as executors open it: Hadoop's ``s3a`` is plain ``s3``, and a path without a scheme
+    lies in the session's default file system."""
+    if root.startswith("/"):
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString()
+        return root if default.startswith("file:") else default.rstrip("/") + root
+    return "s3://" + root.split("://", 1)[1] if root.startswith(("s3a://", "s3n://")) else root
+
+
 def _target(root_path, bucket, key):
     return f"{root_path.rstrip('/')}/{bucket}/{key}"
 
@@ -238,7 +249,38 @@ def copy_files(manifest: DataFrame, target_root: str, partitions: int | None = N
     )
     if partitions:
         rows = rows.repartition(int(partitions), "bucket", "object_key")
-    return rows.mapInPandas(_copy_batches(target_root), COPY_STATUS_SCHEMA)
+    return rows.mapInPandas(_copy_batches(object_uri(manifest.sparkSession, target_root)), COPY_STATUS_SCHEMA)
+
+
+def _digest_batches(target_root: str):
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, root_path = pafs.FileSystem.from_uri(target_root)
+
+        def digest(row):
+            if row.bucket is None or row.object_key is None:
+                return None
+            place = _target(root_path, row.bucket, row.object_key)
+            if filesystem.get_file_info(place).type != pafs.FileType.File:
+                return None
+            found = hashlib.md5()
+            with filesystem.open_input_stream(place, compression="gzip" if row.gzip else None) as source:
+                while part := source.read(1 << 20):
+                    found.update(part)
+            return found.hexdigest()
+
+        for pdf in batches:
+            yield pdf[["bucket", "object_key"]].assign(content_md5=[digest(row) for row in pdf.itertuples(index=False)])
+
+    return run
+
+
+def object_digests(plan: DataFrame, target_root: str) -> DataFrame:
+    """``(bucket, object_key, content_md5)``: the MD5 of what each planned object holds,
+    uncompressed, or null without one."""
+    return plan.select("bucket", "object_key", "gzip").distinct().mapInPandas(
+        _digest_batches(object_uri(plan.sparkSession, target_root)), "bucket string, object_key string, content_md5 string")
 
 
 def with_content(plan: DataFrame, listing: DataFrame) -> DataFrame:
