@@ -126,6 +126,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     more = scratch.write("more", _similar(candidates, sets))
     if not more.isEmpty():
         placed = components(close.unionByName(more), scratch)
+    scratch.discard("sets", "posts")
     smallest = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
     smallest = smallest.join(placed.withColumnRenamed("id", "set_id"), "set_id", "left")
     group = smallest.where("root is not null").groupBy("root").agg(F.min("low").alias("lowest"))
