@@ -1,9 +1,9 @@
 """Fuzzy line deduplication: of all lines that are nearly the same, one stays.
 
-A line's features are the eight-character shingles that begin at its words, or at each
-character in scripts without spaces.  Their smallest hashes are its MinHash signature.  Lines
-with three hashes in a row in common are candidates, an exact Jaccard similarity decides, and
-union-find groups the lines that links connect.
+A line's features are its shingles of eight characters, one from each character on, so every
+character counts.  Their smallest hashes are its MinHash signature.  Lines with three hashes in a
+row in common are candidates, the exact Jaccard similarity of all shingles decides, and union-find
+groups the lines that links connect.
 
 Only built-in column functions are used.
 """
@@ -19,12 +19,16 @@ from lakeward.workspace import Scratch
 SIMILAR_PERCENT = 80
 #: A signature has this many of a line's smallest hashes.
 SIGNATURE = 32
-#: A band starts at each hash of a signature with fewer than these, else at every third by value.
-FEW = 16
+#: In lines of fewer characters a band starts at each hash of the signature, else at every third by value.
+SHORT = 128
 
-_HASHES = r"""array_distinct(transform(regexp_extract_all(line,
-    r'(?s)(?=([0-9a-z\x{80}-\x{10FFFF}].{0,7}))(?:[\x{2E80}-\x{FFFF}]|[0-9a-z\x{80}-\x{2E7F}\x{10000}-\x{10FFFF}]++)', 1),
-    s -> xxhash64(s)))"""
+#: What a line needs to be compared at all: a letter or digit.
+_WORDED = r"[0-9a-z\x{80}-\x{10FFFF}]"
+
+
+def _hashes(line: str) -> str:
+    """SQL for the hashes of a line's shingles; a line of under eight characters is its own."""
+    return rf"array_distinct(transform(regexp_extract_all({line}, r'(?s)(?=(.{{8}}|\A.{{1,7}}\z)).', 1), s -> xxhash64(s)))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -35,9 +39,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _bands(lines: DataFrame) -> DataFrame:
     """``(key, id)``: the hashes under which each line meets its candidates."""
-    keys = f"""filter(transform(least, (x, i) -> if(size(least) < {FEW} OR x % 3 = 0,
+    keys = """filter(transform(least, (x, i) -> if(short OR x % 3 = 0,
         xxhash64(x, get(least, i + 1), get(least, i + 2)), null)), k -> k IS NOT NULL)"""
-    return lines.select("id", F.expr(f"slice(sort_array({_HASHES}), 1, {SIGNATURE})").alias("least")).select(
+    least = F.expr(f"slice(sort_array({_hashes('line')}), 1, {SIGNATURE})").alias("least")
+    return lines.where(F.col("line").rlike(_WORDED)).select("id", least, (F.char_length("line") < SHORT).alias("short")).select(
         F.explode(F.expr(keys)).alias("key"), "id")
 
 
@@ -47,12 +52,15 @@ def _shared(bands: DataFrame) -> DataFrame:
     return bands.join(several.select("key"), "key", "left_semi").distinct().withColumn("rank", F.lit(0))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    first = sets.select(F.col("id").alias("a"), F.col("hashes").alias("ha"))
-    second = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hb"))
-    both = F.size(F.array_intersect("ha", "hb"))
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose lines in ``texts`` (``id``, ``line``) are similar enough."""
+    first = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
+    second = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
+    # as an array's only element, the two sets are computed once for all their uses
+    sets = f"array(named_struct('a', {_hashes('line_a')}, 'b', {_hashes('line_b')}))"
+    both = "size(array_intersect(x.a, x.b))"
     return pairs.select("a", "b").join(first, "a").join(second, "b").where(
-        100 * both >= SIMILAR_PERCENT * (F.size("ha") + F.size("hb") - both)).select("a", "b")
+        f"exists({sets}, x -> {100 + SIMILAR_PERCENT} * {both} >= {SIMILAR_PERCENT} * (size(x.a) + size(x.b)))").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -67,14 +75,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs.select("doc_id", "text"))
     shared = scratch.write("shared", _shared(scratch.write("bands", _bands(lines))))
     scratch.discard("bands")
-    sets = scratch.write("sets", lines.select("id", "line").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(
-        ["id"]).select("id", F.expr(_HASHES).alias("hashes")))
-    close = scratch.write("links", _similar(pairs_through_centres(shared), sets))
+    texts = scratch.write("texts", lines.select("id", "line").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    close = scratch.write("links", _similar(pairs_through_centres(shared), texts))
     found = components(close, scratch)
-    more = scratch.write("more", _similar(pairs_across(shared, found).select("a", "b").distinct(), sets))
+    more = scratch.write("more", _similar(pairs_across(shared, found).select("a", "b").distinct(), texts))
     if not more.isEmpty():
         found = components(close.unionByName(more), scratch)
-    worded = F.col("line").rlike(r"[0-9a-z\x{80}-\x{10FFFF}]").alias("worded")
+    worded = F.col("line").rlike(_WORDED).alias("worded")
     places = scratch.write("places", lines.select("doc_id", "line_no", "id", worded))
     place = F.struct("doc_id", "line_no")
     equal = places.where("worded").groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(found, "id", "left")

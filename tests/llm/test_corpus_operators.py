@@ -41,6 +41,15 @@ def test_repeated_lines(spark):
     assert (cleaned[0], cleaned[1], cleaned[2], cleaned[5], cleaned[3]) == (line, "short", "", "--\n--", None)
 
 
+def test_repeated_lines_read_whole_words(spark):
+    # made-up identifiers: equal in the first characters of each word only, or in nearly all
+    r = random.Random(6)
+    code = "".join(r.choice("0123456789abcdef") for _ in range(400))
+    texts = ["id 1234567890123456", "id 1234567899999999", "andththwhwh.", "andththwhes.", code, "x" + code[1:], "key: " + code[:8] + code[::-1]]
+    found = {x.doc_id: x.kept for x in repeated_lines.repeated_lines(documents(spark, texts)).collect()}
+    assert [k for k, kept in sorted(found.items()) if not kept] == [5]
+
+
 def test_quality_on_held_out_texts(spark):
     r = random.Random(1)
 
