@@ -156,6 +156,25 @@ def test_chat_windows_read_back(spark):
         assert found[c].loss_sha256 == hashlib.sha256("".join(b for _, a, b in own if a == "assistant").encode()).hexdigest()
 
 
+def test_answers_follow_their_questions(spark):
+    # made-up chat turns: questions of all lengths, answers that cross or fill whole windows
+    r = random.Random(7)
+    rows = [(c, t, ("user", "assistant")[t % 2], f"{c}-{t}" + " word" * r.choice([5, 50, 280] if t % 2 == 0 else [20, 280, 1500 if c == 0 else 300]))
+            for c in (0, 1, None) for t in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    asked, sizes = 0, []
+    for x in chat.format_conversations(turns, budget=1000, history=100).collect():
+        said = re.findall(r"<\|im_start\|>(\w+)<\|im_sep\|>(\w+)-(\d+)(.*?)<\|im_end\|>", x.text)
+        numbers = [int(t) for _, _, t, _ in said]
+        assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+        new = said[x.n_repeated:]
+        asked += sum(role == "assistant" for role, *_ in new)
+        assert new and (x.n_repeated or new[0][0] == "user")
+        if x.conv_id != 0:
+            sizes.append(sum(len(words.split()) + 7 for *_, words in said))
+    assert asked == 60 and max(sizes) <= 1000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept int, root int")
     assert exact_copies.without_exact_copies(docs).count() == repeated_lines.repeated_lines(docs).count() == 0
