@@ -76,7 +76,10 @@ def _card(found: re.Match, p: Permutation, back: bool) -> str | None:
     digits = re.sub(r"\D", "", found[0])
     if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
         return None
+    # the same shifted check digit keeps the verdict on longer numbers that begin with this one
     new = p.text(digits[:-1], "card", back)
+    while luhn_digit(new + luhn_digit(new)) != luhn_digit(digits):
+        new = p.text(new, "card", back)
     new = iter(new + luhn_digit(new))
     return re.sub(r"\d", lambda _: next(new), found[0])
 
@@ -146,15 +149,53 @@ _KINDS = (
 _EXPRESSIONS = tuple((kind, re.compile(pattern, re.ASCII), change) for kind, pattern, change in _KINDS)
 
 
+#: How numbers are grouped that other digits or words may surround.
+_GROUPED = re.compile(r"(?:[A-Z0-9]{4,}[ -])*[A-Z0-9]+")
+
+
+def _values(text: str, pattern: re.Pattern, change, permutation: Permutation, back: bool, free):
+    """``(start, end, pseudonym)`` for the values of one kind at places that are ``free``.
+
+    Where the longest match fails its checks, its beginnings up to a space or hyphen are tried,
+    then matches that start later in it: a card number may have a date or code beside it.
+    """
+    at = failed = 0
+    refused: list[tuple[int, int]] = []
+    while found := pattern.search(text, at):
+        start, at = found.start(), found.start() + 1
+        ends = [found.end(), *(k for k in range(found.end() - 1, start, -1) if text[k] in " -")]
+        for end in ends:
+            piece = pattern.fullmatch(text, start, end)
+            if not piece or not free(start, end) or ((end < ends[0] or start < failed) and not _GROUPED.fullmatch(piece[0])):
+                continue
+            new = change(piece, permutation, back)
+            if new is None:
+                refused.append((start, end))
+                continue
+
+            def misread(new):
+                # what was refused must be refused again when the pseudonym is read back
+                for a, b in refused:
+                    if b > start:
+                        other = pattern.fullmatch((text[a:start] + new + text[end:b])[: b - a])
+                        if other and change(other, permutation, back) is not None:
+                            return True
+                return False
+
+            while misread(new):
+                new = change(pattern.fullmatch(new), permutation, back)
+            yield start, end, new
+            at = end
+            break
+        else:
+            failed = max(failed, found.end())
+
+
 def replace_personal_data(text: str, permutation: Permutation, back: bool = False) -> tuple[str, int]:
     """The text with a pseudonym for every value, and their number."""
     spans: list[tuple[int, int, str]] = []
     for _, pattern, change in _EXPRESSIONS:
-        for found in pattern.finditer(text):
-            if all(found.end() <= a or found.start() >= b for a, b, _ in spans):
-                new = change(found, permutation, back)
-                if new is not None:
-                    spans.append((found.start(), found.end(), new))
+        spans += list(_values(text, pattern, change, permutation, back, lambda start, end: all(end <= a or start >= b for a, b, _ in spans)))
     out, at = [], 0
     for start, end, new in sorted(spans):
         out += [text[at:start], new]

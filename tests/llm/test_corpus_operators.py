@@ -130,6 +130,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert {x.doc_id: x.text for x in back.collect()}[0] == text
 
 
+def test_pseudonyms_of_numbers_beside_others():
+    # made-up personal data: test card and account numbers
+    card, account = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
+    key = pseudonyms.Permutation(b"a key for the test")
+    alone = {value: pseudonyms.replace_personal_data(value, key)[0] for value in (card, account)}
+    beside = [f"{card} 12/27", f"12/27 {card}", *(f"{card} {code}" for code in range(100, 160)), f"{card}-123", f"{account} PAID", f"{account} 2024 OK"]
+    for text in beside:
+        changed, n = pseudonyms.replace_personal_data(text, key)
+        assert n == 1 and card not in changed and account not in changed
+        assert pseudonyms.replace_personal_data(changed, key, back=True) == (text, 1)
+    linked = [alone[card] in pseudonyms.replace_personal_data(f"{card} {code}", key)[0] for code in range(100, 160)]
+    assert sum(linked) == sum(pseudonyms.luhn_digit(f"4111111111111111{code}"[:-1]) != str(code)[-1] for code in range(100, 160))
+    assert pseudonyms.replace_personal_data(f"{account} PAID", key)[0] == alone[account] + " PAID"
+
+
 def test_secrets_equal_a_full_search(spark):
     # made-up credentials
     texts = ODD_TEXTS + ['PassWord = "abcDEF123" token:short', "AKIA" + "A1" * 8 + " AKIA12", "0123456789abcdef" * 2, "é api_key=zzzzzz secret : aaa.bbb/ccc"]
