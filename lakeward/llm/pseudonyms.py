@@ -203,13 +203,16 @@ def replace_personal_data(text: str, permutation: Permutation, back: bool = Fals
     return "".join([*out, text[at:]]), len(spans)
 
 
+#: What every text with a value has: an @, an IP address, the start of an account or five digits close together.
+_LIKELY = r"@|[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]|[A-Z]{2}[0-9]{2} ?[A-Z0-9]|(?:[0-9][^0-9]{0,3}){5}"
+
+
 def _replace(key: bytes, back: bool):
     def run(batches):
         permutation = Permutation(key)
         for batch in batches:
             column = batch.column("text")
-            # without five digits or an @ there is nothing to find
-            likely = pa.compute.match_substring_regex(column, r"@|(?:[0-9][^0-9]{0,3}){5}").fill_null(False).to_numpy(zero_copy_only=False)
+            likely = pa.compute.match_substring_regex(column, _LIKELY).fill_null(False).to_numpy(zero_copy_only=False)
             texts, counts = column.to_pylist(), np.zeros(len(column), np.int64)
             for k in np.flatnonzero(likely).tolist():
                 texts[k], counts[k] = replace_personal_data(texts[k], permutation, back)

@@ -130,6 +130,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert {x.doc_id: x.text for x in back.collect()}[0] == text
 
 
+def test_pseudonyms_in_texts_with_few_digits(spark):
+    # made-up texts around public addresses and one value of each other kind
+    texts = ["from 8.8.8.8", "1.1.1.1", "1.1.1.1 and 12345", "a@b.cc", "+1 (555) 010-0199", "001-01-0001", "2024-02-29", "GB82WEST12345698765432", "v1.2.3", "none"]
+    found = {x.doc_id: (x.text, x.n_replaced) for x in pseudonyms.pseudonymise(documents(spark, texts), b"k").collect()}
+    assert [found[k] for k in range(len(texts))] == [pseudonyms.replace_personal_data(t, pseudonyms.Permutation(b"k")) for t in texts]
+    assert [found[k][1] for k in range(len(texts))] == [1] * 8 + [0, 0]
+
+
 def test_pseudonyms_of_numbers_beside_others():
     # made-up personal data: test card and account numbers
     card, account = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
