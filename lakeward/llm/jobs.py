@@ -85,15 +85,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from models trained on three quarters of the known ones.
 
-    ``unusual`` marks texts that their language's model finds stranger than it finds nearly
-    all of its own."""
+    ``unusual`` marks texts that their language's model finds stranger than nearly all texts of
+    that language in the last quarter, which it did not learn from."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
-    known = docs.where((_part_of(F.col("doc_id"), 4) != 2) & F.col("lang").isNotNull())
-    models = languages.train_languages(known)
-    limits = languages.rejection_limits(known.limit(4000), models)
+    known, held_out = docs.where("lang is not null"), _part_of(F.col("doc_id"), 4) == 2
+    models = languages.train_languages(known.where(~held_out))
+    limits = languages.rejection_limits(known.where(held_out), models)
     most = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<string,double>")
     return languages.predict_languages(docs, models).select(
-        "doc_id", (_part_of(F.col("doc_id"), 4) == 2).alias("held_out"), F.coalesce("lang", F.lit("und")).alias("lang_pred"),
+        "doc_id", held_out.alias("held_out"), F.coalesce("lang", F.lit("und")).alias("lang_pred"),
         "score", (F.col("cross_entropy") > F.get(F.map_values(F.map_filter(most, lambda k, _: k == F.col("lang"))), F.lit(0))).alias("unusual"))
 
 

@@ -207,8 +207,10 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def rejection_limits(labelled: DataFrame, models: LanguageModels, keep: float = 0.995) -> dict[str, float]:
     """For each language the cross-entropy that the share ``keep`` of its own texts stays
-    within.  ``labelled`` is ``(doc_id, lang, text)``; a text beyond the limit of its predicted
-    language is probably in none of them."""
+    within.  ``labelled`` is ``(doc_id, lang, text)``, best of texts that the models did not learn
+    from; a language that none of them has gets the limit of all together.  A text beyond the
+    limit of its predicted language is probably in none of them."""
     found = predict_languages(labelled, models).where("lang is not null")
-    rows = found.groupBy("lang").agg(F.percentile_approx("cross_entropy", keep).alias("most")).collect()
-    return {r.lang: r.most for r in rows}
+    rows = found.rollup("lang").agg(F.percentile_approx("cross_entropy", keep).alias("most")).collect()
+    most = {r.lang: r.most for r in rows if r.most is not None}
+    return {lang: most.get(lang, most[None]) for lang in models.langs} if most else {}

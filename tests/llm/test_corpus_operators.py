@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from lakeward.llm import chat, exact_copies, languages, packing, pseudonyms, quality, repeated_lines, secrets
+from lakeward.llm import chat, exact_copies, jobs, languages, packing, pseudonyms, quality, repeated_lines, secrets
 
 ODD_TEXTS = [None, "", " \t\n", "é", "A b\nc", "x " * 3000, "don't... 12,5 “q” it’s", "ABC abc. Abc!", "<|endoftext|> <|ENDOFTEXT|>", "中文 字", "é İ ΣΑΣ."]
 
@@ -80,6 +80,15 @@ def test_languages_on_held_out_texts(spark):
     assert [odd[k] is None for k in range(4)] == [True, True, True, False]
 
 
+def test_every_language_has_a_rejection_limit(spark, scratch):
+    # sorted by language, the rare ones last; one has a single text
+    said = {"aa": "the thing is nothing", "bb": "schon für schönung", "cc": "ωμέγα άλφα"}
+    rows = [(k, lang, said[lang]) for k, lang in enumerate(["aa"] * 6000 + ["bb"] * 40 + ["cc"])]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.document_languages(spark, scratch).groupBy("lang_pred", "unusual").count().collect()
+    assert all(x.unusual is not None for x in found) and {"aa", "bb"} <= {x.lang_pred for x in found}
+
+
 def test_probabilities_of_a_context_sum_to_one():
     codes = np.array([[a, b, c, d] for a in (1, 2) for b in (1, 2) for c in (1, 3) for d in (1, 2, 3)]) @ (4096 ** np.arange(4)[::-1])
     models = languages.LanguageModels(["x"], np.zeros(len(codes), int), codes, np.arange(1, len(codes) + 1))
