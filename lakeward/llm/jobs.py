@@ -4,23 +4,27 @@ compared without their texts."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm import (
     decontamination,
     exact_copies,
     languages,
+    mixing,
     packing,
     pseudonyms,
     quality,
     repeated_lines,
     secrets,
     similar_documents,
+    vector_codes,
 )
 from lakeward.sources.tables import read_table
+from lakeward.workspace import Scratch
 
 
 def _part_of(doc_id: Column, parts: int) -> Column:
@@ -105,3 +109,26 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"replace this key") -> DataFrame:
     """Every document's text with pseudonyms for the personal data in it."""
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents", ["doc_id", "text"]), key)
+
+
+def vector_codes_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code with its error, that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
+    """Every document with how many words a mix takes of it, whose sources, in code-point order
+    and null last, have the ``weights`` in turn."""
+    scratch = Scratch(spark, "mixed-documents")
+    placed = mixing.word_places(read_table(spark, data_dir, "documents", ["doc_id", "source", "text"]), scratch)
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weight = F.get(F.array(*map(F.lit, weights)), (number - 1) % len(weights))
+    targets = scratch.write("targets", mixing.source_targets(placed, placed.select("source").distinct().withColumn("weight", weight)))
+    taken = mixing.mix_sources(placed, targets, scratch).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
+    named = targets.withColumnRenamed("source", "s")
+    return placed.join(named, F.col("source").eqNullSafe(F.col("s"))).join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
