@@ -30,7 +30,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
     """Listing of the files in ``folder`` as ``(path, modification_time, length, content)``.
 
     ``content`` is read only if a later step selects it.  Spark's file listing skips empty
-    files and names starting with ``_`` or ``.``.
+    files and names starting with ``_`` or ``.``; ``sources.folder`` lists them all.
     """
     reader = spark.read.format("binaryFile")
     if recursive:
@@ -260,27 +260,29 @@ def _digest_batches(target_root: str):
 
         def digest(row):
             if row.bucket is None or row.object_key is None:
-                return None
+                return None, None
             place = _target(root_path, row.bucket, row.object_key)
             if filesystem.get_file_info(place).type != pafs.FileType.File:
-                return None
-            found = hashlib.md5()
+                return None, None
+            found, length = hashlib.md5(), 0
             with filesystem.open_input_stream(place, compression="gzip" if row.gzip else None) as source:
                 while part := source.read(1 << 20):
                     found.update(part)
-            return found.hexdigest()
+                    length += len(part)
+            return found.hexdigest(), length
 
         for pdf in batches:
-            yield pdf[["bucket", "object_key"]].assign(content_md5=[digest(row) for row in pdf.itertuples(index=False)])
+            found = pd.DataFrame([digest(row) for row in pdf.itertuples(index=False)], columns=["content_md5", "content_length"])
+            yield pdf[["bucket", "object_key"]].reset_index(drop=True).join(found.astype({"content_length": "Int64"}))
 
     return run
 
 
 def object_digests(plan: DataFrame, target_root: str) -> DataFrame:
-    """``(bucket, object_key, content_md5)``: the MD5 of what each planned object holds,
-    uncompressed, or null without one."""
+    """``(bucket, object_key, content_md5, content_length)``: the MD5 and the number of bytes of
+    what each planned object holds, uncompressed, or null without one."""
     return plan.select("bucket", "object_key", "gzip").distinct().mapInPandas(
-        _digest_batches(object_uri(plan.sparkSession, target_root)), "bucket string, object_key string, content_md5 string")
+        _digest_batches(object_uri(plan.sparkSession, target_root)), "bucket string, object_key string, content_md5 string, content_length long")
 
 
 def with_content(plan: DataFrame, listing: DataFrame) -> DataFrame:

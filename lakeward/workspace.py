@@ -70,6 +70,10 @@ class Scratch:
         self._tables[name] = path
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def folder(self, name: str) -> str:
+        """A folder of this run for files that are no table."""
+        return f"{self._root}/{name}"
+
     def discard(self, *names: str) -> None:
         for name in names:
             self._delete(self._tables.pop(name))
