@@ -1,34 +1,35 @@
 """Fuzzy line deduplication: of all lines that are nearly the same, one stays.
 
-A line's features are its shingles of eight characters, one from each character on, so every
-character counts.  Their smallest hashes are its MinHash signature.  Lines with three hashes in a
-row in common are candidates, the exact Jaccard similarity of all shingles decides, and union-find
-groups the lines that links connect.
+A line's features are its shingles of eight characters, one from each character on.  To find
+candidates it is enough to hash some of them: those that begin with one of a few characters come
+first in every line's signature, the others only where these are too few.  Lines with three
+hashes in a row in common are candidates, the exact Jaccard similarity of all shingles decides,
+and union-find groups the lines that links connect.
 
 Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.graph import components, pairs_across, pairs_through_centres
+from lakeward.llm.graph import components, pairs_across
 from lakeward.workspace import Scratch
 
 SIMILAR_PERCENT = 80
-#: A signature has this many of a line's smallest hashes.
-SIGNATURE = 32
-#: In lines of fewer characters a band starts at each hash of the signature, else at every third by value.
-SHORT = 128
+#: A signature has this many hashes; a band starts at each one that two others follow.
+SIGNATURE = 12
+#: A band that more separate groups of lines share is not compared pair by pair.
+CROWDED = 32
 
 #: What a line needs to be compared at all: a letter or digit.
 _WORDED = r"[0-9a-z\x{80}-\x{10FFFF}]"
 
-
-def _hashes(line: str) -> str:
-    """SQL for the hashes of a line's shingles; a line of under eight characters is its own."""
-    return rf"array_distinct(transform(regexp_extract_all({line}, r'(?s)(?=(.{{8}}|\A.{{1,7}}\z)).', 1), s -> xxhash64(s)))"
+#: SQL for the hashes of a line's shingles; a line of under eight characters is its own.
+_HASHES = r"array_distinct(transform(regexp_extract_all({line}, r'(?s)(?=(.{{8}}|\A.{{1,7}}\z)).', 1), s -> xxhash64(s)))"
+#: The same for the shingles that begin with a character that about every seventh letter is.
+_SOME = r"array_distinct(transform(regexp_extract_all({line}, r'(?s)(?=([aou0-9\x{{250}}-\x{{10FFFF}}].{{7}}))', 1), s -> xxhash64(s)))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -39,28 +40,55 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _bands(lines: DataFrame) -> DataFrame:
     """``(key, id)``: the hashes under which each line meets its candidates."""
-    keys = """filter(transform(least, (x, i) -> if(short OR x % 3 = 0,
-        xxhash64(x, get(least, i + 1), get(least, i + 2)), null)), k -> k IS NOT NULL)"""
-    least = F.expr(f"slice(sort_array({_hashes('line')}), 1, {SIGNATURE})").alias("least")
-    return lines.where(F.col("line").rlike(_WORDED)).select("id", least, (F.char_length("line") < SHORT).alias("short")).select(
-        F.explode(F.expr(keys)).alias("key"), "id")
+    # as an array's only element, a value is computed once for all its uses
+    least = f"""transform(array({_SOME.format(line='line')}), x -> slice(concat(sort_array(x),
+        if(size(x) >= {SIGNATURE}, array(), sort_array(array_except({_HASHES.format(line='line')}, x)))), 1, {SIGNATURE}))"""
+    keys = f"""transform({least}, x -> transform(sequence(0, greatest(size(x), 3) - 3),
+        i -> xxhash64(get(x, i), get(x, i + 1), get(x, i + 2))))[0]"""
+    return lines.select(F.explode(F.expr(keys)).alias("key"), "id")
 
 
 def _shared(bands: DataFrame) -> DataFrame:
-    """The bands that more than one line has, each line once."""
-    several = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    return bands.join(several.select("key"), "key", "left_semi").distinct().withColumn("rank", F.lit(0))
+    """``(key, id, low)``: the bands of more than one line, with the smallest id among them."""
+    band = Window.partitionBy("key")
+    return bands.withColumns({"low": F.min("id").over(band), "high": F.max("id").over(band)}).where("low <> high").drop("high")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose lines in ``texts`` (``id``, ``line``) are similar enough."""
-    first = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
-    # as an array's only element, the two sets are computed once for all their uses
-    sets = f"array(named_struct('a', {_hashes('line_a')}, 'b', {_hashes('line_b')}))"
-    both = "size(array_intersect(x.a, x.b))"
+    """The pairs whose lines in ``texts`` (``id``, ``line``, ``some``) are similar enough.  Those
+    with less than half of some shingles in common are not compared on all."""
+    first = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("some").alias("some_a"))
+    second = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("some").alias("some_b"))
+
+    def alike(a: str, b: str, percent: int) -> str:
+        both = f"size(array_intersect({a}, {b}))"
+        return f"{100 + percent} * {both} >= {percent} * (size({a}) + size({b}))"
+
+    sets = f"array(named_struct('a', {_HASHES.format(line='line_a')}, 'b', {_HASHES.format(line='line_b')}))"
     return pairs.select("a", "b").join(first, "a").join(second, "b").where(
-        f"exists({sets}, x -> {100 + SIMILAR_PERCENT} * {both} >= {SIMILAR_PERCENT} * (size(x.a) + size(x.b)))").select("a", "b")
+        f"if({alike('some_a', 'some_b', 50)}, exists({sets}, x -> {alike('x.a', 'x.b', SIMILAR_PERCENT)}), false)").select("a", "b")
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``(key, id)``: of each line's shingles, rarest first, so many that a similar line has one of
+    them too.  Shingles of one line alone fill places but are no keys, so lines made from one
+    template meet under none of its shingles once their own parts are long enough."""
+    tokens = texts.select("id", F.expr(_HASHES.format(line="line")).alias("all")).select("id", F.size("all").alias("n"), F.explode("all").alias("key"))
+    holders = tokens.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    sets = tokens.join(holders, "key").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("held"))
+    room = f"greatest(0, size(held) - ({SIMILAR_PERCENT} * n + 99) div 100 + 1)"
+    return sets.select(F.explode(F.expr(f"slice(held, 1, int({room}))")).alias("x"), "id").select("x.key", "id")
+
+
+def _missed(shared: DataFrame, found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Candidate pairs in different groups of ``found``."""
+    placed = shared.join(found, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    groups = placed.select("key", "root").distinct().groupBy("key").agg(F.count("*").alias("groups")).where("groups > 1")
+    placed = scratch.write("open", placed.join(groups, "key"))
+    few = pairs_across(placed.where(F.col("groups") <= CROWDED).select("key", "id"), found)
+    crowded = placed.where(F.col("groups") > CROWDED).select("id").distinct()
+    rare = scratch.write("rare", _rare_shingles(texts.join(crowded, "id", "left_semi")))
+    return few.unionByName(pairs_across(rare, found)).select("a", "b").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -73,12 +101,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     lines = _lines(docs.select("doc_id", "text"))
-    shared = scratch.write("shared", _shared(scratch.write("bands", _bands(lines))))
-    scratch.discard("bands")
-    texts = scratch.write("texts", lines.select("id", "line").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    close = scratch.write("links", _similar(pairs_through_centres(shared), texts))
+    worded = lines.where(F.col("line").rlike(_WORDED)).select("id", "line")
+    shared = scratch.write("shared", _shared(_bands(worded.dropDuplicates(["id"]))))
+    texts = worded.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = scratch.write("texts", texts.withColumn("some", F.expr(_SOME.format(line="line"))))
+    centres = shared.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    close = scratch.write("links", _similar(centres, texts))
     found = components(close, scratch)
-    more = scratch.write("more", _similar(pairs_across(shared, found).select("a", "b").distinct(), texts))
+    more = scratch.write("more", _similar(_missed(shared, found, texts, scratch), texts))
     if not more.isEmpty():
         found = components(close.unionByName(more), scratch)
     worded = F.col("line").rlike(_WORDED).alias("worded")
@@ -94,8 +124,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with each text reduced to its lines that stay."""
-    gone = repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
-    rest = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(gone_lines, i)), '\n')")
-    return docs.join(gone, "doc_id", "left").withColumn(
-        "text", F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(rest)).select(docs.columns)
+    """``docs`` with each text reduced to its lines that stay; other columns may have any name."""
+    gone = repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    rest = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(lines, i)), '\n')")
+    packed = packed.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(rest))
+    return packed.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
