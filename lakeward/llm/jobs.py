@@ -90,11 +90,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from models trained on three quarters of the known ones.
 
     ``unusual`` marks texts that their language's model finds stranger than nearly all texts of
-    that language in the last quarter, which it did not learn from."""
+    that language in a tenth of those, which is kept out of the models to set these limits."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     known, held_out = docs.where("lang is not null"), _part_of(F.col("doc_id"), 4) == 2
-    models = languages.train_languages(known.where(~held_out))
-    limits = languages.rejection_limits(known.where(held_out), models)
+    known, measures = known.where(~held_out), F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    # every language's first text is learned, however few it has
+    first = known.groupBy("lang").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    models = languages.train_languages(known.where(~measures).unionByName(known.where(measures).join(first, "doc_id", "left_semi")))
+    limits = languages.rejection_limits(known.where(measures).join(first, "doc_id", "left_anti"), models)
     most = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.lit(None).cast("map<string,double>")
     return languages.predict_languages(docs, models).select(
         "doc_id", held_out.alias("held_out"), F.coalesce("lang", F.lit("und")).alias("lang_pred"),

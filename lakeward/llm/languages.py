@@ -7,13 +7,19 @@ length.  A text gets the language with the lowest cross-entropy per character.
 from __future__ import annotations
 
 import functools
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm import scan
+from lakeward.operators.file_ranges import opened
+from lakeward.operators.files import object_uri
+from lakeward.workspace import Scratch
 
 ORDER = 4
 _CHAR_BITS = 12
@@ -23,6 +29,8 @@ _DISCOUNT = 0.75
 _UNSEEN = 1 / 4096
 #: Distinct n-grams that a task counts before it sends them on.
 _HELD = 1 << 21
+#: N-grams that are scored at once, so that a very long text needs no more memory than others.
+_SCORED = 1 << 20
 
 
 @functools.cache
@@ -107,33 +115,12 @@ class _Array:
 class LanguageModels:
     """Log-probabilities of each n-gram's last character, for every language."""
 
-    def __init__(self, langs: list[str], lang: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-        """``counts`` of the n-grams ``grams`` in the languages ``langs[lang]``."""
+    def __init__(self, langs: list[str], grams: dict[int, tuple], contexts: dict[int, tuple]):
+        """For each length of n-grams their codes and a row of log-probabilities, and for each
+        length what their contexts leave to shorter ones."""
         self.langs = langs
-        codes, which = np.unique(grams, return_inverse=True)
-        levels = []
-        table = np.zeros((len(codes), len(langs)))
-        table[which, lang] = counts
-        for order in range(ORDER, 0, -1):
-            levels.append((order, codes, table))
-            # a shorter n-gram counts once for each character that comes before it
-            short, which = np.unique(codes & ((1 << _CHAR_BITS * (order - 1)) - 1), return_inverse=True)
-            fewer = np.zeros((len(short), len(langs)))
-            np.add.at(fewer, which, table > 0)
-            codes, table = short, fewer
-        self._grams, self._contexts = {}, {}
-        lower_codes, lower = np.zeros(1, np.int64), np.full((1, len(langs)), _UNSEEN)
-        for order, codes, table in reversed(levels):
-            contexts, which = np.unique(codes >> _CHAR_BITS, return_inverse=True)
-            total, kinds = np.zeros((len(contexts), len(langs))), np.zeros((len(contexts), len(langs)))
-            np.add.at(total, which, table)
-            np.add.at(kinds, which, table > 0)
-            left = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            short = lower[np.searchsorted(lower_codes, codes & ((1 << _CHAR_BITS * (order - 1)) - 1))]
-            p = np.maximum(table - _DISCOUNT, 0) / np.maximum(total, 1)[which] + left[which] * short
-            self._grams[order] = _Array(codes, np.log(p).astype(np.float32))
-            self._contexts[order] = _Array(contexts, np.log(left).astype(np.float32))
-            lower_codes, lower = codes, p
+        self._grams = {order: _Array(*found) for order, found in grams.items()}
+        self._contexts = {order: _Array(*found) for order, found in contexts.items()}
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         out = np.zeros((len(grams), len(self.langs)), np.float32)
@@ -151,29 +138,94 @@ class LanguageModels:
         return out
 
 
-def train_languages(labelled: DataFrame, max_grams: int = 2_000_000) -> LanguageModels:
+class StoredModels(NamedTuple):
+    """Where a corpus's language models lie; each worker process reads them once."""
+
+    langs: list[str]
+    folder: str
+    default: str
+
+    def load(self) -> LanguageModels:
+        if self not in _loaded:
+            _loaded.clear()
+            _loaded[self] = LanguageModels(self.langs, *(
+                {order: self._rows(f"{kind}-{order}") for order in range(1, ORDER + 1)} for kind in ("grams", "contexts")))
+        return _loaded[self]
+
+    def __hash__(self):
+        return hash(self.folder)
+
+    def _rows(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        files, place = opened(f"{self.folder}/{name}", self.default)
+        found = files.get_file_info(fs.FileSelector(place))
+        tables = [pq.read_table(f.path, filesystem=files) for f in found if f.base_name.startswith("part-")]
+        codes = np.concatenate([np.zeros(0, np.int64), *(t["code"].to_numpy() for t in tables)])
+        values = [t["logs"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.langs)) for t in tables if len(t)]
+        return codes, np.concatenate([np.zeros((0, len(self.langs)), np.float32), *values]).astype(np.float32)
+
+
+_loaded: dict[StoredModels, LanguageModels] = {}
+
+
+def train_languages(labelled: DataFrame) -> StoredModels:
     """Models from all of ``labelled`` (``lang``, ``text``); rows without a language are left out.
 
-    N-grams are counted over every text.  ``max_grams`` bounds the size of the models: beyond
-    it the rarest n-grams are left to the shorter ones.
+    Every n-gram of every text counts, and none is left out of the models.  Counts and
+    probabilities are computed by grouping and joining and are written to the shared folder;
+    only the names of the languages come to the driver.  What a worker loads grows with the number
+    of different n-grams.  Without any labelled text there is no language.
     """
+    spark = labelled.sparkSession
+    scratch = Scratch(spark, "languages")
     counted = labelled.where("lang is not null").select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = totals.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
-    langs = sorted(set(rows["lang"].unique().to_pylist()))
-    lang = np.searchsorted(np.array(langs, object), rows["lang"].to_numpy()) if langs else np.zeros(0, np.int64)
-    return LanguageModels(langs, lang, rows["gram"].to_numpy(), rows["n"].to_numpy())
-
-
-def _predict(shared):
+    level = scratch.write("counts", counted.groupBy("lang", F.col("gram").alias("code")).agg(F.sum("n").alias("n")))
+    langs = sorted(r.lang for r in level.select("lang").distinct().collect())
+    models = StoredModels(langs, object_uri(spark, scratch.folder("models")), object_uri(spark, "/"))
+    levels = {ORDER: level}
+    for order in range(ORDER - 1, 0, -1):
+        # a shorter n-gram counts once for each character that comes before it
+        short = F.col("code").bitwiseAND((1 << _CHAR_BITS * order) - 1)
+        levels[order] = scratch.write(f"counts-{order}", levels[order + 1].groupBy("lang", short.alias("code")).agg(F.count("*").alias("n")))
+    everywhere = F.explode(F.array(*map(F.lit, langs)) if langs else F.array().cast("array<string>")).alias("lang")
+
+    def store(name: str, rows: DataFrame, value: Column) -> None:
+        """A row of logarithms for each code, in the order of the languages."""
+        logs = F.sort_array(F.collect_list(F.struct("lang", F.log(value).cast("float").alias("log"))))["log"]
+        rows.groupBy("code").agg(logs.alias("logs")).write.parquet(scratch.folder(f"models/{name}"))
+
+    lower = None
+    for order, level in sorted(levels.items()):
+        context = F.shiftright("code", _CHAR_BITS).alias("code")
+        used = level.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        left = scratch.write(f"left-{order}", used.select("code").distinct().select("code", everywhere).join(used, ["code", "lang"], "left").select(
+            "code", "lang", "total", F.coalesce(_DISCOUNT * F.col("kinds") / F.col("total"), F.lit(1.0)).alias("left")))
+        store(f"contexts-{order}", left, F.col("left"))
+        grams = level.select("code").distinct().select("code", everywhere).join(level, ["code", "lang"], "left")
+        grams = grams.withColumn("context", F.shiftright("code", _CHAR_BITS)).join(
+            left.withColumnRenamed("code", "context"), ["context", "lang"])
+        if lower is None:
+            grams = grams.withColumn("short_p", F.lit(_UNSEEN))
+        else:
+            grams = grams.withColumn("short", F.col("code").bitwiseAND((1 << _CHAR_BITS * (order - 1)) - 1)).join(
+                lower.select(F.col("code").alias("short"), "lang", F.col("p").alias("short_p")), ["short", "lang"])
+        own = F.greatest(F.coalesce("n", F.lit(0)) - _DISCOUNT, F.lit(0.0)) / F.coalesce("total", F.lit(1))
+        lower = scratch.write(f"p-{order}", grams.select("code", "lang", (own + F.col("left") * F.col("short_p")).alias("p")))
+        store(f"grams-{order}", lower, F.col("p"))
+    return models
+
+
+def _predict(stored: StoredModels):
     def run(batches):
-        models: LanguageModels = shared.value
+        models = stored.load()
         for batch in batches:
             names, scores, costs = [], [], []
             for _, grams, offsets in _grams(batch.column("text")):
-                total = np.zeros((len(grams) + 1, len(models.langs)))
-                np.cumsum(models.log_probabilities(grams), axis=0, dtype=np.float64, out=total[1:])
-                total = total[offsets[1:]] - total[offsets[:-1]]
+                total = np.zeros((len(offsets) - 1, len(models.langs)))
+                for low in range(0, len(grams), _SCORED):
+                    logs = np.zeros((min(_SCORED, len(grams) - low) + 1, len(models.langs)))
+                    np.cumsum(models.log_probabilities(grams[low : low + _SCORED]), axis=0, dtype=np.float64, out=logs[1:])
+                    ends = np.clip(offsets - low, 0, len(logs) - 1)
+                    total += logs[ends[1:]] - logs[ends[:-1]]
                 sizes = np.diff(offsets)
                 if not models.langs:
                     names += [None] * len(sizes)
@@ -194,18 +246,17 @@ def _predict(shared):
     return run
 
 
-def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def predict_languages(docs: DataFrame, models: StoredModels) -> DataFrame:
     """``(doc_id, lang, score, cross_entropy)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``lang`` is null for a text that is null or has no letter.  ``score`` compares the
     language with the others, from 0 to 1.  ``cross_entropy`` is per character, in nats.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
     return docs.select("doc_id", "text").mapInArrow(
-        _predict(shared), "doc_id long, lang string, score double, cross_entropy double")
+        _predict(models), "doc_id long, lang string, score double, cross_entropy double")
 
 
-def rejection_limits(labelled: DataFrame, models: LanguageModels, keep: float = 0.995) -> dict[str, float]:
+def rejection_limits(labelled: DataFrame, models: StoredModels, keep: float = 0.995) -> dict[str, float]:
     """For each language the cross-entropy that the share ``keep`` of its own texts stays
     within.  ``labelled`` is ``(doc_id, lang, text)``, best of texts that the models did not learn
     from; a language that none of them has gets the limit of all together.  A text beyond the

@@ -89,12 +89,48 @@ def test_every_language_has_a_rejection_limit(spark, scratch):
     assert all(x.unusual is not None for x in found) and {"aa", "bb"} <= {x.lang_pred for x in found}
 
 
-def test_probabilities_of_a_context_sum_to_one():
-    codes = np.array([[a, b, c, d] for a in (1, 2) for b in (1, 2) for c in (1, 3) for d in (1, 2, 3)]) @ (4096 ** np.arange(4)[::-1])
-    models = languages.LanguageModels(["x"], np.zeros(len(codes), int), codes, np.arange(1, len(codes) + 1))
-    context = (1 << 24 | 2 << 12 | 3) << 12
-    total = np.exp(models.log_probabilities(context + np.arange(4096))).sum()
-    assert total == pytest.approx(1, abs=0.01)
+def plain_kneser_ney(texts):
+    """A function for the probability of an n-gram's last letter, by the textbook recursion."""
+    counts = [collections.Counter() for _ in range(5)]
+    for text in texts:
+        letters = "".join(c if c.isalpha() else " " for c in " ".join(text.split()))
+        for k in range(len(letters)):
+            counts[4][letters[max(k - 3, 0) : k + 1].rjust(4)] += 1
+    for n in (3, 2, 1):
+        counts[n].update(gram[1:] for gram in counts[n + 1])
+
+    def probability(gram):
+        if not gram:
+            return 1 / 4096
+        after = [n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        return (max(counts[len(gram)][gram] - 0.75, 0) + 0.75 * len(after) * probability(gram[1:])) / sum(after)
+
+    return probability
+
+
+def test_models_equal_plain_kneser_ney(spark):
+    texts = {"aa": ["the thing", "then the ring", "a"], "bb": ["schon für", "ring ring"]}
+    models = languages.train_languages(spark.createDataFrame([(k, t) for k, v in texts.items() for t in v], "lang string, text string")).load()
+    grams = ["the ", " the", "   t", "ring", "xyzr", "thex", "für ", "  zz", "hing", "ngth"]
+    codes = np.array([sum((ord(c) if c != " " else 0) << 12 * (3 - k) for k, c in enumerate(g)) for g in grams])
+    found = np.exp(models.log_probabilities(codes))
+    for column, lang in enumerate(models.langs):
+        plain = plain_kneser_ney(texts[lang])
+        assert found[:, column] == pytest.approx([plain(g) for g in grams], rel=1e-4)
+        context = sum(ord(c) << 12 * (3 - k) for k, c in enumerate("rin"))
+        assert np.exp(models.log_probabilities(context + np.arange(4096)))[:, column].sum() == pytest.approx(1, abs=0.01)
+
+
+def test_languages_without_texts_and_with_a_long_one(spark, monkeypatch):
+    none = spark.createDataFrame([], "doc_id long, lang string, text string")
+    docs = documents(spark, ["the thing " * 40_000, "the thing ", None])
+    assert {x.lang for x in languages.predict_languages(docs, languages.train_languages(none)).collect()} == {None}
+    models = languages.train_languages(spark.createDataFrame([("aa", "the thing"), ("bb", "schon für")], "lang string, text string"))
+    assert languages.predict_languages(none, models).count() == 0
+    costs = {x.doc_id: x.cross_entropy for x in languages.predict_languages(docs, models).collect()}
+    assert costs[0] == pytest.approx(costs[1], rel=0.2) and costs[2] is None
 
 
 def test_packing_restores_every_token(spark):
