@@ -47,12 +47,17 @@ def exact_copies(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     if not all_digests:
         again = alike.select("doc_id").distinct()
         alike = scratch.write("alike", read.join(again, "doc_id", "left_semi").select("doc_id", "chars", digest))
-        keys = keys.join(alike.groupBy("doc_id").agg(F.first("text_sha256").alias("text_sha256")), "doc_id", "left")
+        digests = alike.groupBy("doc_id").agg(F.first("text_sha256").alias("text_sha256"))
+        keys = keys.join(digests, "doc_id", "left")
     first = F.min(F.struct((-F.col("chars")).alias("order"), "doc_id"))["doc_id"]
     groups = alike.groupBy("text_sha256").agg(first.alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    return keys.join(groups, "text_sha256", "left").select(
-        "doc_id", F.coalesce("first_id", "doc_id").alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("first_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "text_sha256")
+    # as a stored table the groups are small enough to be sent to every task, or adaptive execution
+    # splits the many copies of one text; behind an aggregate it could not
+    groups = scratch.write("groups", groups)
+    found = ["doc_id", F.coalesce("first_id", "doc_id").alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
+             F.coalesce(F.col("first_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "text_sha256"]
+    alone = keys.where("text_sha256 is null").select("*", *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("first_id", "copies")])
+    return keys.where("text_sha256 is not null").join(groups, "text_sha256", "left").select(*found).unionByName(alone.select(*found))
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
