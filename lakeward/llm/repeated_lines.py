@@ -22,6 +22,8 @@ SIMILAR_PERCENT = 80
 SIGNATURE = 12
 #: A band that more separate groups of lines share is not compared pair by pair.
 CROWDED = 32
+#: After its first line, each band's lines are compared with so many others drawn from it.
+TURNS = 2
 
 #: What a line needs to be compared at all: a letter or digit.
 _WORDED = r"[0-9a-z\x{80}-\x{10FFFF}]"
@@ -57,16 +59,17 @@ def _shared(bands: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose lines in ``texts`` (``id``, ``line``, ``some``) are similar enough.  Those
     with less than half of some shingles in common are not compared on all."""
-    first = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("some").alias("some_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("some").alias("some_b"))
-
     def alike(a: str, b: str, percent: int) -> str:
         both = f"size(array_intersect({a}, {b}))"
         return f"{100 + percent} * {both} >= {percent} * (size({a}) + size({b}))"
 
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        first, second = (texts.select(F.col("id").alias(x), F.col(column).alias(f"{column}_{x}")) for x in "ab")
+        return pairs.join(first, "a").join(second, "b")
+
+    near = with_both(pairs.select("a", "b"), "some").where(alike("some_a", "some_b", 50)).select("a", "b")
     sets = f"array(named_struct('a', {_HASHES.format(line='line_a')}, 'b', {_HASHES.format(line='line_b')}))"
-    return pairs.select("a", "b").join(first, "a").join(second, "b").where(
-        f"if({alike('some_a', 'some_b', 50)}, exists({sets}, x -> {alike('x.a', 'x.b', SIMILAR_PERCENT)}), false)").select("a", "b")
+    return with_both(near, "line").where(f"exists({sets}, x -> {alike('x.a', 'x.b', SIMILAR_PERCENT)})").select("a", "b")
 
 
 def _rare_shingles(texts: DataFrame) -> DataFrame:
@@ -80,6 +83,16 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
     return sets.select(F.explode(F.expr(f"slice(held, 1, int({room}))")).alias("x"), "id").select("x.key", "id")
 
 
+def _through_other_centres(shared: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each band's lines with one drawn for this ``turn``, where ``found`` has them in
+    different groups; so a large family of similar lines grows together without all its pairs."""
+    placed = shared.join(found, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    drawn = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "root")).alias("centre")
+    centres = placed.groupBy("key").agg(drawn, F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+    return placed.join(centres.where("n > 2 and least <> most"), "key").where("root <> centre.root").select(
+        F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
 def _missed(shared: DataFrame, found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Candidate pairs in different groups of ``found``."""
     placed = shared.join(found, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
@@ -108,6 +121,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     centres = shared.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     close = scratch.write("links", _similar(centres, texts))
     found = components(close, scratch)
+    for turn in range(TURNS):
+        drawn = _through_other_centres(shared, found, turn).join(centres, ["a", "b"], "left_anti")
+        close = close.unionByName(scratch.write(f"links-{turn}", _similar(drawn, texts)))
+        found = components(close, scratch)
     more = scratch.write("more", _similar(_missed(shared, found, texts, scratch), texts))
     if not more.isEmpty():
         found = components(close.unionByName(more), scratch)
