@@ -214,8 +214,20 @@ def links_of(parsed: DataFrame) -> DataFrame:
 
 
 def filter_domains(df: DataFrame, url_col: str, domains) -> DataFrame:
-    """Rows whose URL host equals an allowed domain or is a subdomain of one."""
-    return df.where(in_domains(url_host(F.col(url_col)), list(domains)))
+    """Rows whose URL host equals an allowed domain or is a subdomain of one.
+
+    ``domains`` is a short list, or a DataFrame whose first column names domains, of any number.
+    Then the parts of every distinct host that follow a dot are joined with the domains, and
+    the allowed hosts with the rows; null domains allow nothing.
+    """
+    if not isinstance(domains, DataFrame):
+        return df.where(in_domains(url_host(F.col(url_col)), list(domains)))
+    host = F.lower(url_host(F.col(url_col)))
+    ends = F.expr("transform(split(host, '[.]'), (x, i) -> array_join(slice(split(host, '[.]'), i + 1, size(split(host, '[.]'))), '.'))")
+    allowed = domains.select(F.lower(F.col(domains.columns[0])).alias("domain")).distinct()
+    hosts = df.select(host.alias("host")).distinct().select("host", F.explode(ends).alias("domain")).join(allowed, "domain", "left_semi")
+    hosts = hosts.select(F.col("host").alias("_allowed_host")).distinct()
+    return df.join(hosts, host == F.col("_allowed_host"), "left_semi")
 
 
 def filter_robots(df: DataFrame, rules: DataFrame, url_col: str = "dst") -> DataFrame:
