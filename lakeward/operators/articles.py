@@ -9,14 +9,19 @@ The store adds ``published_month`` ('YYYY-MM' of the UTC date), its partition co
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.functions.times import parse_day_bound, parse_iso_offset, utc_month
+from lakeward.sources.tables import is_folder
 
+#: Folder of the tag index within a store; scans of the store pass over names like this.
+TAG_INDEX = "_tags"
 ARTICLE_FIELDS = ["url", "headline", "author", "published", "tags"]
 
 ARTICLE_SCHEMA = T.StructType(
@@ -64,11 +69,15 @@ def append_articles(articles: DataFrame, path: str, load: str | None = None) ->
 
     There is no upsert: loading the same rows twice stores them twice.  Every load has a
     folder of its own; repeating a named ``load`` replaces it, which makes a replayed
-    stream batch harmless.  Returns the rows as stored.
+    stream batch harmless.  An index of the load's tags is written after it (see
+    :func:`stored_with_tag`).  Returns the rows as stored.
     """
-    folder = f"{path}/load={load or 'batch-' + uuid.uuid4().hex}"
-    rows_to_store(articles).write.mode("overwrite").partitionBy("published_month").parquet(folder)
-    return articles.sparkSession.read.schema(STORE_SCHEMA).parquet(folder)
+    name = f"load={load or 'batch-' + uuid.uuid4().hex}"
+    rows_to_store(articles).write.mode("overwrite").partitionBy("published_month").parquet(f"{path}/{name}")
+    stored = articles.sparkSession.read.schema(STORE_SCHEMA).parquet(f"{path}/{name}")
+    held = stored.select(F.explode_outer("tags").alias("tag"), F.col("_metadata.file_path").alias("file")).distinct()
+    held.repartitionByRange("tag").sortWithinPartitions("tag").write.mode("overwrite").parquet(f"{path}/{TAG_INDEX}/{name}")
+    return stored
 
 
 def read_articles(spark: SparkSession, path: str, keep_partitions: bool = False) -> DataFrame:
@@ -89,6 +98,35 @@ def with_tag(articles: DataFrame, tag) -> DataFrame:
     return articles.where(F.coalesce(F.array_contains("tags", F.lit(str(tag))), F.lit(False)))
 
 
+def _plain(file: str) -> str:
+    """One spelling for a file's name; Spark gives local files one or three slashes."""
+    return re.sub("^file:/+", "file:/", unquote(file))
+
+
+def stored_with_tag(spark: SparkSession, path: str, tag, most_files: int = 10_000) -> DataFrame:
+    """The rows of ``with_tag(read_articles(spark, path, keep_partitions=True), tag)``, read only from
+    the data files that hold the tag.
+
+    The index has the tags of every file.  Files that it lacks, as after a load that broke off
+    before its index, are read too, and its entries for replaced files are passed over.  Only file
+    names come to the driver; a tag in more than ``most_files`` files is searched in all of them.
+    """
+    everything = read_articles(spark, path, keep_partitions=True)
+    if tag is None or not is_folder(spark, f"{path}/{TAG_INDEX}"):
+        return with_tag(everything, tag)
+    index = spark.read.schema("tag string, file string").parquet(f"{path}/{TAG_INDEX}")
+    there = {_plain(f) for f in everything.inputFiles()}
+    holding = index.where(F.col("tag") == F.lit(str(tag))).select("file").distinct().limit(most_files + 1).collect()
+    if len(holding) > most_files:
+        return with_tag(everything, tag)
+    known = {_plain(r.file) for r in index.select("file").distinct().toLocalIterator()}
+    files = sorted({_plain(r.file) for r in holding} & there | there - known)
+    if not files:
+        return everything.where(F.lit(False))
+    found = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(*files)
+    return with_tag(found.select(everything.columns), tag)
+
+
 def date_range(start: str, end: str, whole_end_day: bool = False):
     """Validated UTC bounds ``(lo, hi, hi_inclusive)`` for :func:`published_between`."""
     lo = parse_day_bound(start)
