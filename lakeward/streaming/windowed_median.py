@@ -1,15 +1,13 @@
 """Exact running medians of a stream, per key or over the whole stream, without a state
 that holds a key's whole history in one task.
 
-History is a histogram table ``(keys, v, n)`` on shared storage: one delta partition per
-micro-batch, and every ``compact_every`` batches a snapshot aggregating everything so far,
-so a batch reads the latest snapshot plus the few deltas after it.  A micro-batch is then
-an ordinary running median whose sequences begin with that history: it is cut into blocks,
-and each block's task holds only the earlier values that its medians can reach
-(:mod:`lakeward.operators.median`).
+The history lies in an index of value ranges with counts (:mod:`lakeward.streaming.rank_index`).
+A micro-batch reads from it only the ranges that its medians can reach, so its cost follows the
+batch and not the history.  It is then an ordinary running median whose sequences begin with
+that history (:mod:`lakeward.operators.median`).
 
-Outputs and histogram rows are written per batch id with overwrite, so a batch replayed
-after a failure replaces its own files; the stream's checkpoint keeps the source offsets.
+Outputs and index are written per batch id with overwrite, so a batch replayed after a
+failure replaces its own files; the stream's checkpoint keeps the source offsets.
 """
 
 from __future__ import annotations
@@ -19,70 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.operators.median import BLOCK_ROWS, group_text, running_median
+from lakeward.streaming.rank_index import RANGE_ROWS, RankIndex
 from lakeward.streaming.sinks import trigger_of
 from lakeward.workspace import Scratch
 
 
-def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, hist_dir: str,
-                 out_dir: str, compact_every: int = 64, block_rows: int = BLOCK_ROWS) -> None:
-    """Emit the running medians of one micro-batch and record its histogram rows."""
-    spark = batch.sparkSession
-    scratch = Scratch(spark, "median-batch")
-    keyed = batch.withColumn("_k", group_text(keys))
-    history = _history(spark, hist_dir, batch_id).join(keyed.select("_k").distinct(), "_k", "left_semi")
-    history = history.groupBy(F.col("_k").alias("_grp"), F.col("v").alias("_v")).agg(F.sum("n").alias("_n"))
+def median_batch(batch: DataFrame, batch_id: int, value: str, order_by: list, keys: list, index: RankIndex,
+                 out_dir: str, block_rows: int = BLOCK_ROWS) -> None:
+    """Emit the running medians of one micro-batch and add its values to the index."""
+    scratch = Scratch(batch.sparkSession, "median-batch")
+    keyed = batch.select(group_text(keys).alias("_k"), F.col(value).cast("long").alias("v"))
+    history = index.around_middle(keyed.groupBy("_k").agg(F.count("v").alias("b")), batch_id, scratch)
+    history = history.select(F.col("_k").alias("_grp"), F.col("v").alias("_v"), F.col("n").alias("_n"))
     done = running_median(batch, value, order_by, keys, block_rows=block_rows, history=history,
                           store=lambda df: scratch.write("numbered", df))
     done.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    delta = keyed.where(F.col(value).isNotNull()).groupBy("_k", F.col(value).alias("v")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    delta.write.mode("overwrite").parquet(f"{hist_dir}/deltas/batch={batch_id}")
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        everything = _history(spark, hist_dir, batch_id + 1)
-        everything.groupBy("_k", "v").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
-            f"{hist_dir}/snapshots/upto={batch_id}"
-        )
+    index.add(keyed.where("v IS NOT NULL").groupBy("_k", "v").agg(F.count("*").alias("n")), batch_id)
     scratch.clear()
 
 
-HIST_FIELDS = [
-    T.StructField("_k", T.StringType()),
-    T.StructField("v", T.LongType()),
-    T.StructField("n", T.LongType()),
-]
-
-
-def _history(spark: SparkSession, hist_dir: str, before: int) -> DataFrame:
-    """Histogram rows ``(_k, v, n)`` of all batches before ``before``: the latest snapshot
-    taken before it plus the deltas written after that snapshot."""
-    snaps = spark.read.schema(T.StructType(HIST_FIELDS + [T.StructField("upto", T.LongType())])).parquet(
-        f"{hist_dir}/snapshots"
-    )
-    upto = snaps.where(F.col("upto") < before).select("upto").distinct().agg(F.max("upto")).collect()[0][0]
-    upto = -1 if upto is None else upto
-    deltas = spark.read.schema(T.StructType(HIST_FIELDS + [T.StructField("batch", T.LongType())])).parquet(
-        f"{hist_dir}/deltas"
-    ).where((F.col("batch") > upto) & (F.col("batch") < before))
-    return snaps.where(F.col("upto") == upto).drop("upto").unionByName(deltas.drop("batch"))
-
-
 def start_windowed_running_median(sdf: DataFrame, value: str, order_by, keys, out_dir: str, hist_dir: str,
-                                  checkpoint: str, every: str | None = None, compact_every: int = 64):
+                                  checkpoint: str, every: str | None = None, range_rows: int = RANGE_ROWS):
     """Start the stream; each row is emitted once, on arrival, with its key's median so far
-    (one sequence for the whole stream when ``keys`` is empty)."""
+    (one sequence for the whole stream when ``keys`` is empty).  ``hist_dir`` keeps the index and
+    belongs to the ``checkpoint``: both are new, or both from the same stream."""
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = sdf.sparkSession
-    seed = T.StructType(HIST_FIELDS)
-    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/deltas/batch=-1")
-    spark.createDataFrame([], seed).write.mode("ignore").parquet(f"{hist_dir}/snapshots/upto=-1")
+    index = RankIndex(sdf.sparkSession, hist_dir, range_rows)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # one micro-batch is read several times; keep it for the batch's duration only
         batch.persist()
         try:
-            median_batch(batch, batch_id, value, order_by, keys, hist_dir, out_dir, compact_every)
+            median_batch(batch, batch_id, value, order_by, keys, index, out_dir)
         finally:
             batch.unpersist()
 

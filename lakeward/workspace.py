@@ -50,6 +50,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job has written itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Scratch:
     """Tables that one run of a job writes under the shared folder and reads again.
 
@@ -76,13 +82,9 @@ class Scratch:
 
     def discard(self, *names: str) -> None:
         for name in names:
-            self._delete(self._tables.pop(name))
+            remove_folder(self._spark, self._tables.pop(name))
 
     def clear(self) -> None:
         """Remove all tables of this run."""
         self._tables.clear()
-        self._delete(self._root)
-
-    def _delete(self, folder: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(self._spark, self._root)

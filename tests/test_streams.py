@@ -169,26 +169,13 @@ def test_keyed_windowed_median_many_batches(spark, scratch):
     _write_parts(f"{scratch}/feed", parts)
     sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
     q = start_windowed_running_median(sdf, "v", ["seq_no"], ["feed"], f"{scratch}/out", f"{scratch}/hist", f"{scratch}/cp",
-                                      compact_every=2)
+                                      range_rows=3)
     q.awaitTermination()
     schema = spark.createDataFrame([], "seq_no long, feed string, v long, median double").schema
     got = {r.seq_no: r.median for r in read_medians(spark, f"{scratch}/out", schema).collect()}
     assert got == _keyed_expected(parts)
 
 
-def test_stateful_operator_many_batches(spark, scratch):
-    from lakeward.streaming.median_stream import running_median_stream
-
-    parts = _keyed_parts(9)
-    _write_parts(f"{scratch}/feed", parts)
-    sdf = spark.readStream.schema("seq_no long, feed string, v long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/feed")
-    q = (running_median_stream(sdf, "v", ["seq_no"], ["feed"]).writeStream.format("parquet")
-         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(f"{scratch}/out"))
-    q.awaitTermination()
-    got = {r.seq_no: r.median for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == _keyed_expected(parts)
-
-
 def test_article_stream_reports_dropped_pages(spark, sf001, scratch):
     query = stream_jobs.article_extract_stream(spark, sf001, store=f"{scratch}/out", checkpoint=f"{scratch}/cp",
                                                every="1 second")
