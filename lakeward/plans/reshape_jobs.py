@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import reshape
+from lakeward.operators.large_csv import read_large_csv
 from lakeward.sources.tables import read_table
 from lakeward.workspace import new_output_dir
 
@@ -104,12 +105,12 @@ def device_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.value_history(reshape.to_long(wide_table(spark, data_dir)), "device", "recorded_at")
 
 
-def csv_files_to_long_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_files_to_long_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None, large_files: bool = False) -> DataFrame:
     """Headered CSV files of wide rows to long rows in header-less CSV, empty cells as nulls.
 
-    Fails if ``out_dir`` exists.  Returns the long rows as the written files hold them.
+    With ``large_files`` many tasks read each file (:mod:`lakeward.operators.large_csv`).  Fails if ``out_dir`` exists.  Returns the long rows as the written files hold them.
     """
-    wide = reshape.read_wide_csv(spark, csv_dir)
+    wide = read_large_csv(spark, csv_dir) if large_files else reshape.read_wide_csv(spark, csv_dir)
     wide = wide.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in wide.columns])
     long = reshape.to_long(wide)
     out_dir = out_dir or new_output_dir(spark, "csv_files_to_long_csv")
