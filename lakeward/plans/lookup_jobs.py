@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from lakeward.functions.times import utc_date
 from lakeward.operators.distinct import distinct_estimate
 from lakeward.operators.lookup import lookup_many, lookup_one
 from lakeward.operators.ranking import top_k
+from lakeward.sources.record_store import store_records, stored_records
 from lakeward.sources.tables import read_table
+from lakeward.workspace import new_output_dir
 
 ITEMS, GETS = "user_items", "user_gets"
 RECORD_COLUMNS = ["display_name", "email", "plan", "created_at", "credit", "attributes"]
@@ -59,6 +63,19 @@ def user_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests_with_records(spark, data_dir).select("get_id", "userId", "found", *RECORD_COLUMNS)
 
 
+def user_lookup_stored(spark: SparkSession, data_dir: str, table: str | None = None, buckets: int = 16) -> DataFrame:
+    """:func:`user_lookup_batch` from records that lie in buckets of their key.
+
+    ``table`` names a catalog table that :func:`~lakeward.sources.record_store.store_records` wrote
+    before, so that many batches of requests share it; without one the records are stored first.
+    """
+    if table is None:
+        table = f"user_records_{uuid.uuid4().hex}"
+        store_records(read_table(spark, data_dir, ITEMS), table, "userId", buckets, new_output_dir(spark, "user_records"))
+    gets = read_table(spark, data_dir, GETS, ["get_id", "userId"])
+    return stored_records(gets, table, "userId", RECORD_COLUMNS).select("get_id", "userId", "found", *RECORD_COLUMNS)
+
+
 def lookup_hit_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day split into found, missing and null-key lookups."""
     gets = read_table(spark, data_dir, GETS, ["userId", "requested_at"])
