@@ -97,12 +97,15 @@ def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return which, np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
 
 
-def _by_document(keys, word, row, tests: list, rows: int) -> dict:
-    """Search one suffix array for all test suffixes and sum up what each row shares."""
+def _by_document(keys, word, row, tests: list, first) -> dict:
+    """Search one suffix array for all test suffixes and sum up what each row shares; ``first`` has
+    the number of each row's first word."""
+    rows = len(first)
     order = np.argsort(keys)
     keys, word, row = keys[order], word[order], row[order]
     starts, ends, owners, chains = [], [], [], []
     names: list[set] = [set() for _ in range(rows)]
+    matches: list[set] = [set() for _ in range(rows)]
     longest = np.zeros(rows, np.int64)
     for handle in tests:
         test = handle.value
@@ -122,24 +125,33 @@ def _by_document(keys, word, row, tests: list, rows: int) -> dict:
         new = np.ones(len(chain), bool)
         new[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (at_word[1:] != at_word[:-1] + 1)
         begin = np.flatnonzero(new)
-        np.maximum.at(longest, at_row[begin], np.diff(np.append(begin, len(chain))) - 1 + size[begin])
+        words = np.diff(np.append(begin, len(chain))) - 1 + size[begin]
+        np.maximum.at(longest, at_row[begin], words)
+        begin_row = at_row[begin]
+        for r, i, start, n in zip(*(x.tolist() for x in (begin_row, item[begin], at_word[begin] - first[begin_row], words))):
+            matches[r].add((start, n, test.names[i]))
     starts, ends, owners = (np.concatenate(x) for x in (starts, ends, owners))
     order = np.lexsort((ends, starts))
     starts, ends, owners = starts[order], ends[order], owners[order]
     covered = np.concatenate([[0], np.maximum.accumulate(ends)[:-1]]) if len(ends) else ends
     fresh = np.maximum(ends - np.maximum(starts, covered), 0)
-    return {"n_hit": np.bincount(owners, fresh, rows).astype(np.int64), "items": [sorted(x) for x in names], "longest_match": longest}
+    return {"n_hit": np.bincount(owners, fresh, rows).astype(np.int64), "items": [sorted(x) for x in names],
+            "longest_match": longest, "matches": [sorted(x) for x in matches]}
+
+
+_MATCHES = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("item", pa.string())]))
 
 
 def _search(tests: list):
     def run(batches):
-        ids, sizes, keys, places, rows, held, base, row = [], [], [], [], [], 0, 0, 0
+        ids, sizes, firsts, keys, places, rows, held, base, row = [], [], [], [], [], [], 0, 0, 0
 
         def result():
-            found = _by_document(np.concatenate(keys), np.concatenate(places), np.concatenate(rows), tests, row)
+            found = _by_document(np.concatenate(keys), np.concatenate(places), np.concatenate(rows), tests, np.concatenate(firsts))
             return pa.record_batch({
                 "doc_id": pa.concat_arrays(ids), "n_words": np.concatenate(sizes), "n_hit": found["n_hit"],
-                "items": pa.array(found["items"], pa.list_(pa.string())), "longest_match": found["longest_match"]})
+                "items": pa.array(found["items"], pa.list_(pa.string())), "longest_match": found["longest_match"],
+                "matches": pa.array(found["matches"], _MATCHES)})
 
         for batch in batches:
             for first_row, data, offsets in scan.text_slices(batch.column("text")):
@@ -153,10 +165,11 @@ def _search(tests: list):
                 n = len(offsets) - 1
                 ids.append(batch.column("doc_id").slice(first_row, n))
                 sizes.append(np.diff(found.first))
+                firsts.append(found.first[:-1] + base)
                 base, row, held = base + len(found.hashes), row + n, held + len(at)
                 if held >= _ARRAY:
                     yield result()
-                    ids, sizes, keys, places, rows, held, base, row = [], [], [], [], [], 0, 0, 0
+                    ids, sizes, firsts, keys, places, rows, held, base, row = [], [], [], [], [], [], 0, 0, 0
         if row:
             yield result()
 
@@ -164,13 +177,15 @@ def _search(tests: list):
 
 
 def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items, longest_match, contaminated)`` for every row of
-    ``docs`` (``doc_id``, ``text``) against ``benchmark`` (``item_id``, ``text``).
+    """``(doc_id, n_words, n_hit, items, longest_match, matches, contaminated)`` for every row
+    of ``docs`` (``doc_id``, ``text``) against ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.  Thirteen
     consecutive words of an item, or all words of a shorter one, are shared where they occur
     verbatim.  ``n_hit`` counts the document's shared words, ``items`` has the sorted ids of
-    the items they come from, ``longest_match`` the words of the longest verbatim match.
+    the items they come from, ``longest_match`` the words of the longest verbatim match, 0 if nothing
+    is shared.  ``matches`` has the place of each match, as long as it goes on: its first word,
+    counted from 0, its number of words and its item.
     Null texts have no words; an item without an id has the empty one; items of one id are
     one item.  The benchmark is sent to the tasks in blocks of bounded size.
     """
@@ -181,7 +196,8 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     tests = [context.broadcast(_test_suffixes(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()))
              for k in range(blocks)]
     found = docs.select("doc_id", "text").mapInArrow(
-        _search(tests), "doc_id long, n_words long, n_hit long, items array<string>, longest_match long")
+        _search(tests), "doc_id long, n_words long, n_hit long, items array<string>, longest_match long, "
+        "matches array<struct<start: long, words: long, item: string>>")
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 and {SHARED_ONE_IN} * n_hit >= n_words"))
 
 

@@ -109,8 +109,11 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_lines.repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = b"replace this key") -> DataFrame:
-    """Every document's text with pseudonyms for the personal data in it."""
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document's text with pseudonyms for the personal data in it.
+
+    The secret ``key`` is by default the environment variable ``PSEUDONYM_KEY``; without one the job fails."""
+    key = key or os.environ["PSEUDONYM_KEY"].encode()
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents", ["doc_id", "text"]), key)
 
 

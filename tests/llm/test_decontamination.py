@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from lakeward.llm.decontamination import shared_passages, without_contaminated
 
 
@@ -72,3 +74,20 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert without_contaminated(docs, none).collect() == [(1, "a b", 2)]
     assert shared_passages(docs.limit(0), none).count() == 0
+
+
+def test_places_of_matches(spark):
+    item, other = [f"w{i}" for i in range(40)], [f"v{i}" for i in range(13)]
+    texts = {1: ["a", "b", *item[5:25], "c", *item[:13]], 2: item[:12], 3: ["x", *other, *item[20:40]], 4: None}
+    docs = spark.createDataFrame([(i, w and " ".join(w)) for i, w in texts.items()], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("long", " ".join(item)), ("short", " ".join(other))], "item_id string, text string")
+    found = {r.doc_id: [tuple(m) for m in r.matches] for r in shared_passages(docs, items).collect()}
+    assert found == {1: [(2, 20, "long"), (23, 13, "long")], 2: [], 3: [(1, 13, "short"), (14, 20, "long")], 4: []}
+
+
+def test_pseudonyms_need_a_key(spark, monkeypatch):
+    from lakeward.llm.jobs import pseudonymised_documents
+
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.raises(KeyError):
+        pseudonymised_documents(spark, "unread")
