@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from lakeward.llm.repeated_lines import _missed, repeated_lines, without_repeated_lines
+from lakeward.llm.repeated_lines import _missed, _similar, repeated_lines, without_repeated_lines
 from tests.helpers import plan_text
 
 
@@ -80,6 +80,21 @@ def test_template_lines_do_not_meet_in_pairs(spark, monkeypatch):
     assert seen[1] < 3 * seen[0] + 600
 
 
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    r = random.Random(5)
+    template = made_up_line(r, 120)
+    compared = []
+
+    def watched(pairs, texts):
+        compared.extend((x.a, x.b) for x in pairs.select("a", "b").collect())
+        return _similar(pairs, texts)
+
+    monkeypatch.setattr("lakeward.llm.repeated_lines._similar", watched)
+    lines = [template + made_up_line(r, 50) for _ in range(12)]
+    assert repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("not kept").count() == 0
+    assert compared and len(compared) == len(set(compared))
+
+
 def test_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "one line of text\nanother one", 1, "x"), (2, "One line of text ", 2, None)],
                                  "doc_id long, text string, gone_lines int, lines string")
