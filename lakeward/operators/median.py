@@ -124,14 +124,31 @@ def _spread_join(large: DataFrame, small: DataFrame, keys: list, index: str) ->
     return dealt.join(copies, [*keys, "_deal"]).drop("_deal")
 
 
-def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, bits: int, store) -> DataFrame:
+def _in_blocks(rows: DataFrame, value: str, block_rows: int, store) -> tuple:
+    """``rows`` with their ``_block``; ``(_grp, _block, _b)``, the number of values in each part of a
+    block; and the bits of a block's length.
+
+    One pass over the rows counts parts of ``block_rows`` rows.  Only then is it known how long
+    the blocks must be, and each is a number of whole parts.
+    """
+    least = (block_rows - 1).bit_length()
+    parts = store(rows.groupBy("_grp", F.shiftright("_id", least).alias("_part")).agg(
+        F.min("_id").alias("_id"), F.count("*").alias("_rows"), F.count(value).alias("_b")))
+    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
+    total, longest = parts.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.coalesce(F.max(place), F.lit(0))).first()
+    bits = max(least, math.isqrt(total).bit_length())
+    block = F.shiftright("_id", PLACE_BITS) * ((longest >> bits) + 1) + F.shiftright(place, bits)
+    return rows.withColumn("_block", block), parts.select("_grp", block.alias("_block"), "_b"), bits
+
+
+def _earlier_values(rows: DataFrame, parts: DataFrame, value: str, history: DataFrame | None, bits: int, store) -> DataFrame:
     """``(_grp, _block, _v, _n, _below, _h)``: for each block with earlier values, those of the
     bins that its medians can reach, the number of values below these bins and of all."""
     counts = rows.where("_has").groupBy("_grp", "_block", F.col(value).cast("long").alias("_v")).agg(
         F.count("*").alias("_n"))
     if history is not None:
         counts = counts.unionByName(history.select("_grp", F.lit(None).cast("long").alias("_block"), "_v", "_n"))
-    ends = rows.groupBy("_grp").agg((F.min("_block") - 1).alias("_before"), F.max("_block").alias("_last"))
+    ends = parts.groupBy("_grp").agg((F.min("_block") - 1).alias("_before"), F.max("_block").alias("_last"))
     # nothing comes after a last block; short sequences drop out here
     items = counts.join(ends, "_grp").select(
         "_grp", F.coalesce("_block", "_before").alias("_from"), "_last", "_v", "_n").where("_from < _last")
@@ -143,7 +160,7 @@ def _earlier_values(rows: DataFrame, value: str, history: DataFrame | None, bits
     block = Window.partitionBy("_grp", "_block")
     bins = held.select("_grp", "_bin", "_held", F.explode("_blocks").alias("_block")).select(
         "*", F.sum("_held").over(block.orderBy("_bin")).alias("_upto"), F.sum("_held").over(block).alias("_h"))
-    added = rows.groupBy("_grp", "_block").agg(F.count(value).alias("_b"))
+    added = parts.groupBy("_grp", "_block").agg(F.sum("_b").alias("_b"))
     reached = bins.join(added, ["_grp", "_block"]).where(
         "_upto >= greatest(1, (_h + _b + 1) div 2 - _b) AND _upto - _held < least(_h, (_h + _b) div 2 + 1)")
     reached = reached.select("_grp", "_block", "_bin", (F.col("_upto") - F.col("_held")).alias("_below"), "_h")
@@ -174,11 +191,8 @@ def running_median(df: DataFrame, value: str, order_by, partition_by=(), out: st
     """
     keyed = df.withColumn("_grp", group_text(_names(partition_by))).withColumn("_has", F.col(value).isNotNull())
     rows = sorted_slices(keyed, ["_grp", *_names(order_by)], store)
-    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
-    total, longest = rows.agg(F.count("*"), F.coalesce(F.max(place), F.lit(0))).first()
-    bits = max((block_rows - 1).bit_length(), math.isqrt(total).bit_length())
-    rows = rows.withColumn("_block", F.shiftright("_id", PLACE_BITS) * ((longest >> bits) + 1) + F.shiftright(place, bits))
-    earlier = _earlier_values(rows, value, history, bits, store)
+    rows, parts, bits = _in_blocks(rows, value, block_rows, store)
+    earlier = _earlier_values(rows, parts, value, history, bits, store)
     text, _ = integral_as_text(rows.select(*df.columns, "_grp", "_block", "_id"), keep=["_block", "_id"])
     schema = T.StructType([text.schema[c] for c in df.columns] + [T.StructField(out, T.DoubleType())])
     blocks = text.groupBy("_grp", "_block").cogroup(earlier.groupBy("_grp", "_block"))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from lakeward.operators import median as M
 from lakeward.plans import median_jobs as MJ
+from lakeward.workspace import cut_lineage
 from tests.helpers import duck
 
 
@@ -173,6 +174,24 @@ def test_groups_of_one_and_of_many_blocks(spark):
     assert {r.seq: r.median for r in got.collect()} == _expected(rows, True)
 
 
+def test_numbered_rows_are_read_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def store(df):
+        stored = cut_lineage(df)
+        return stored.mapInArrow(counted, stored.schema) if "_has" in df.columns else stored
+
+    rows = _random_rows(5, n=1000)
+    got = M.running_median(_frame(spark, rows), "v", "seq", ["g"], block_rows=100, store=store).collect()
+    assert {r.seq: r.median for r in got} == _expected(rows, True)
+    assert read.value == 3 * len(rows)  # for the sizes of blocks, for earlier values and for the medians
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_checkpoints_match_sql(spark, scale):
     from tests.conftest import data_root
