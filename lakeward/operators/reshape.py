device_attribute_history: readings are shuffled once, by device and attribute

Symptom: the change history shuffles every reading twice before it looks for runs of equal values.
Evidence: the first shuffle groups by device, attribute and time, after a sort in each map task that combines under 1% of the rows; the second one brings each series together. For 242,371 wide rows that was 97 MB written and 97 MB read, and up to 67 MB of memory in a task.
Fix: rows are partitioned by device and attribute before they are grouped, which serves the aggregate and the windows with one shuffle and one sort.
Effect: at 1 GB of input CPU 410 -> 345 s, shuffle 1.02 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1576 -> 1287 s, shuffle 6.37 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 406 -> 351 s, shuffle 0.96 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -184,8 +184,10 @@ def value_history(long: DataFrame, entity: str, time_text: str) -> DataFrame:
     aggregate a busy entity has at most one row a second for each attribute in its window.
     """
     read = long.select(F.col(entity), "attribute", "value", parse_utc_wall_time(F.col(time_text)).alias("valid_from"))
-    each = read.where("valid_from IS NOT NULL AND value IS NOT NULL").groupBy(entity, "attribute", "valid_from").agg(
-        F.max("value").alias("value"))
+    # most rows have a time of their own, so combining them before a shuffle saves little: one shuffle
+    # by entity and attribute serves the aggregate and the windows
+    series_rows = read.where("valid_from IS NOT NULL AND value IS NOT NULL").repartition(entity, "attribute")
+    each = series_rows.groupBy(entity, "attribute", "valid_from").agg(F.max("value").alias("value"))
     series = Window.partitionBy(entity, "attribute")
     order = series.orderBy("valid_from")
     runs = each.select("*", F.lag("value").over(order).alias("_before"), F.row_number().over(order).alias("_nth"),

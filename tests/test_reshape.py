@@ -94,3 +94,17 @@ def test_job_level_errors(spark, sf001, scratch):
     R.wide_csv_to_long_csv(spark, sf001, out_dir=out)
     with pytest.raises(Exception):
         R.wide_csv_to_long_csv(spark, sf001, out_dir=out)
+
+
+def test_value_history_shuffles_once(spark):
+    # invented readings: repeated, tied, empty, null and with unreadable times
+    times = [f"2026-03-01 00:00:0{i}" for i in range(5)]
+    rows = [("d", "a", "x", times[0]), ("d", "a", "x", times[0]), ("d", "a", "w", times[0]), ("d", "a", "x", "2026-03-01T00:00:01Z"),
+            ("d", "a", "", times[2]), ("d", "a", None, times[3]), ("d", "a", "x", times[4]), ("d", "b", "x", times[1]),
+            ("d", "a", "y", None), ("d", "a", "y", "soon"), (None, "a", "z", times[1]), (None, "a", "z", times[2])]
+    found = reshape.value_history(spark.createDataFrame(rows, "device string, attribute string, value string, at string"), "device", "at")
+    text = found.selectExpr("device", "attribute", "value", "string(valid_from)", "string(valid_to)", "readings")
+    assert_same_rows(text.collect(), [
+        ("d", "a", "x", times[0], times[2], 2), ("d", "a", "", times[2], times[4], 1), ("d", "a", "x", times[4], None, 1),
+        ("d", "b", "x", times[1], None, 1), (None, "a", "z", times[1], None, 2)])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
