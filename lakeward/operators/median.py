@@ -144,14 +144,14 @@ def _in_blocks(rows: DataFrame, value: str, block_rows: int, store) -> tuple:
 def _earlier_values(rows: DataFrame, parts: DataFrame, value: str, history: DataFrame | None, bits: int, store) -> DataFrame:
     """``(_grp, _block, _v, _n, _below, _h)``: for each block with earlier values, those of the
     bins that its medians can reach, the number of values below these bins and of all."""
-    counts = rows.where("_has").groupBy("_grp", "_block", F.col(value).cast("long").alias("_v")).agg(
-        F.count("*").alias("_n"))
-    if history is not None:
-        counts = counts.unionByName(history.select("_grp", F.lit(None).cast("long").alias("_block"), "_v", "_n"))
     ends = parts.groupBy("_grp").agg((F.min("_block") - 1).alias("_before"), F.max("_block").alias("_last"))
-    # nothing comes after a last block; short sequences drop out here
-    items = counts.join(ends, "_grp").select(
-        "_grp", F.coalesce("_block", "_before").alias("_from"), "_last", "_v", "_n").where("_from < _last")
+    # nothing comes after a last block; short sequences drop out here.  Only one sequence can go on
+    # after a block, so this table has at most a row for each block and stays small
+    continued = parts.join(ends, "_grp").where("_block < _last").select("_grp", "_block", "_last").distinct()
+    items = rows.where("_has").join(F.broadcast(continued), ["_grp", "_block"]).groupBy(
+        "_grp", F.col("_block").alias("_from"), "_last", F.col(value).cast("long").alias("_v")).agg(F.count("*").alias("_n"))
+    if history is not None:
+        items = items.unionByName(history.join(ends, "_grp").select("_grp", F.col("_before").alias("_from"), "_last", "_v", "_n"))
     ranked = sorted_slices(items, ["_grp", "_v", "_from"], store).withColumn("_bin", F.shiftright("_id", bits))
     cells = ranked.groupBy("_grp", "_bin", "_from", "_last").agg(F.sum("_n").alias("_n"))
     onward = Window.partitionBy("_grp", "_bin").orderBy("_from")

@@ -192,6 +192,20 @@ def test_numbered_rows_are_read_three_times(spark):
     assert read.value == 3 * len(rows)  # for the sizes of blocks, for earlier values and for the medians
 
 
+def test_values_that_no_later_block_needs_are_not_counted(spark):
+    plans = []
+
+    def store(df):
+        if "_last" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(df)
+
+    rows = _random_rows(6, n=600)
+    got = M.running_median(_frame(spark, rows), "v", "seq", ["g"], block_rows=60, store=store).collect()
+    assert {r.seq: r.median for r in got} == _expected(rows, True)
+    assert len(plans) == 1 and plans[0].index("Aggregate") < plans[0].index("Join")  # left out first, then counted
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_checkpoints_match_sql(spark, scale):
     from tests.conftest import data_root
